@@ -3,8 +3,8 @@
 The taxonomy is a fixed dimension (one row per node).  Lineages are found by
 pointer doubling: each round a node appends the path already known for its
 current top ancestor, so paths double in length per round and a tree of
-depth ``h`` needs about ``log2(h)`` rounds, whatever its shape.  Each round is
-checkpointed to keep the plan short.
+depth ``h`` needs about ``log2(h)`` rounds, whatever its shape.  Each round's state
+is written to the checkpoint folder, which keeps the plan short.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metacohort.functions.joins import bounded_broadcast
+from metacohort.sources.scratch import materialize
 
 ROOT = 1
 MAIN_RANKS = ["species", "genus", "family", "order", "class", "phylum"]
@@ -42,7 +43,7 @@ def lineage_paths(taxonomy: DataFrame, max_rounds: int | None = None) -> DataFra
     )
     if max_rounds is None:
         max_rounds = 64
-    state = state.checkpoint()
+    state = materialize(state, "lineage")
     for _ in range(max_rounds):
         pending = state.where(~F.col("done") & ~F.col("broken"))
         if pending.limit(1).count() == 0:
@@ -63,7 +64,7 @@ def lineage_paths(taxonomy: DataFrame, max_rounds: int | None = None) -> DataFra
             (missing | F.coalesce(F.col("u_broken"), F.lit(False)) | cycle).alias("broken"),
         )
         settled = state.where(F.col("done") | F.col("broken"))
-        state = settled.unionByName(advanced).checkpoint()
+        state = materialize(settled.unionByName(advanced), "lineage")
     return state.select("taxid", F.when(F.col("done"), F.col("path")).alias("path"))
 
 
