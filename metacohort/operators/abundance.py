@@ -51,6 +51,14 @@ def drug_class_abundance(calls: DataFrame, catalogue: DataFrame) -> DataFrame:
     return _per_contig_counts(per_call, "drug_class")
 
 
+def class_calls(calls: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One row per call and drug class it counts for: ``(sample, contig, query, drug_class)``."""
+    classes = bounded_broadcast(counted_classes(catalogue).select(F.col("aro_id").alias("_aro"), "drug_class"))
+    return calls.select("sample", "contig", "query", "ARO_ID").join(classes, F.col("ARO_ID") == F.col("_aro")).select(
+        "sample", "contig", "query", "drug_class"
+    )
+
+
 def gene_abundance(calls: DataFrame) -> DataFrame:
     """Per contig with calls: ``n_args`` and, per gene name, the number of calls naming it.
 

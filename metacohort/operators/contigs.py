@@ -84,3 +84,17 @@ def mapped_read_count(alignments: DataFrame) -> DataFrame:
 
 def contig_length_col(seq: Column) -> Column:
     return F.length(seq).cast("long")
+
+
+def ingest_alignments(alignments: DataFrame) -> DataFrame:
+    """Distinct alignment records with decoded flag bits and the reference span of the CIGAR."""
+    from metacohort.functions.sam import FIRST_MATE, SECOND_MATE, SECONDARY, SUPPLEMENTARY, has_all, ref_span
+
+    flag = F.col("flag")
+    return alignments.distinct().select(
+        "sample", "ref_set", "read_id", "flag", "target", "pos", "mapq", "cigar",
+        F.when(has_all(flag, FIRST_MATE), F.lit(1)).when(has_all(flag, SECOND_MATE), F.lit(2)).cast("int").alias("mate"),
+        has_none(flag, UNMAPPED).alias("is_mapped"),
+        has_none(flag, SECONDARY | SUPPLEMENTARY).alias("is_primary"),
+        ref_span(F.col("cigar")).alias("ref_span"),
+    )
