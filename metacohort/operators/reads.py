@@ -128,12 +128,8 @@ def _q30(qual: Column) -> Column:
     return count_matches(qual, _phred_at_least(30))
 
 
-def pair_metrics(read_pairs: DataFrame) -> DataFrame:
-    """Per distinct pair: validity, bases and Q30 bases before and after trimming, and the filter verdict.
-
-    The numbers are derived before de-duplication, so the de-duplicating
-    shuffle moves only this narrow row.
-    """
+def pair_metric_rows(read_pairs: DataFrame) -> DataFrame:
+    """Per pair record: validity, bases and Q30 bases before and after trimming, and the filter verdict."""
     cut1 = trim_point(F.col("seq1"))
     cut2 = trim_point(F.col("seq2"))
     t = read_pairs.select(
@@ -149,10 +145,19 @@ def pair_metrics(read_pairs: DataFrame) -> DataFrame:
         (F.length("t1") + F.length("t2")).cast("long").alias("bases_after"),
         (_q30(F.col("tq1")) + _q30(F.col("tq2"))).alias("q30_after"),
     )
-    return metrics.dropDuplicates(["sample", "read_id"])
+    return metrics
+
+
+def pair_metrics(read_pairs: DataFrame) -> DataFrame:
+    """:func:`pair_metric_rows` of distinct pairs.
 
+    The numbers are derived before de-duplication, so the de-duplicating
+    shuffle moves only this narrow row.
+    """
+    return pair_metric_rows(read_pairs).dropDuplicates(["sample", "read_id"])
 
-def _stats_aggs() -> list[Column]:
+
+def stats_aggs() -> list[Column]:
     valid, kept = F.col("valid"), F.col("valid") & F.col("kept")
     return [
         (F.count_if(valid) * 2).alias("reads_before"),
@@ -166,7 +171,11 @@ def _stats_aggs() -> list[Column]:
 
 def read_stats(read_pairs: DataFrame) -> DataFrame:
     """Per sample with a valid pair: mates, bases and Q30 rate before and after filtering, and the pass rate."""
-    agg = pair_metrics(read_pairs).groupBy("sample").agg(*_stats_aggs())
+    return stats_from_sums(pair_metrics(read_pairs).groupBy("sample").agg(*stats_aggs()))
+
+
+def stats_from_sums(agg: DataFrame) -> DataFrame:
+    """Rates of :func:`read_stats` from the per-sample sums of :func:`stats_aggs`."""
     return agg.where(F.col("reads_before") > 0).select(
         "sample", "reads_before", "bases_before", ratio(F.col("_q30_before"), F.col("bases_before")).alias("q30_rate_before"),
         "reads_after", "bases_after", ratio(F.col("_q30_after"), F.col("bases_after")).alias("q30_rate_after"),
@@ -184,7 +193,7 @@ def quality_summary(read_pairs: DataFrame, alignments: DataFrame) -> DataFrame:
     free = host_free_pairs(alignments).withColumn("_free", F.lit(True))
     joined = metrics.join(free, ["sample", "read_id"], "left")
     clean = F.col("valid") & F.col("kept") & F.coalesce(F.col("_free"), F.lit(False))
-    agg = joined.groupBy("sample").agg(*_stats_aggs(), (F.count_if(clean) * 2).alias("U"))
+    agg = joined.groupBy("sample").agg(*stats_aggs(), (F.count_if(clean) * 2).alias("U"))
     B, A, U = F.col("reads_before"), F.col("reads_after"), F.col("U")
     one, hundred = F.lit(1.0), F.lit(100.0)
     return agg.select(

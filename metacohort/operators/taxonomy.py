@@ -114,12 +114,8 @@ def distinct_calls(calls: DataFrame, seq_kind: str) -> DataFrame:
     return calls.where(F.col("seq_kind") == seq_kind).dropDuplicates(["sample", "seq_kind", "seq_id"])
 
 
-def taxon_abundance(calls: DataFrame, features: DataFrame) -> DataFrame:
-    """Per sample, rank and taxon: counts and percent of the sample's calls, with the three special rows.
-
-    ``calls`` are distinct calls of one kind; ``features`` comes from :func:`rank_features`.
-    Counting is a partial-then-final aggregate, so a dominant taxon costs no more than any other.
-    """
+def classify_by_rank(calls: DataFrame, features: DataFrame) -> DataFrame:
+    """One row per call and main rank: the taxon it counts for, or one of the three special rows."""
     dim = bounded_broadcast(features)
     classified = F.col("status") == "C"
     joined = calls.select("sample", "status", "taxid").join(dim, "taxid", "left")
@@ -135,12 +131,27 @@ def taxon_abundance(calls: DataFrame, features: DataFrame) -> DataFrame:
             .otherwise(taxon["name"])
         )
         per_rank.append(F.struct(F.lit(r).alias("rank"), tid.alias("taxon_id"), tname.alias("taxon_name")))
-    exploded = joined.select("sample", F.inline(F.array(*per_rank)))
-    counts = exploded.groupBy("sample", "rank", "taxon_id", "taxon_name").agg(F.count(F.lit(1)).alias("reads"))
-    totals = calls.groupBy("sample").agg(F.count(F.lit(1)).alias("_total"))
-    return counts.join(totals, "sample").select(
-        "sample", "rank", "taxon_id", "taxon_name", "reads", (F.col("reads") / F.col("_total") * F.lit(100.0)).alias("percent")
+    return joined.select("sample", F.inline(F.array(*per_rank)))
+
+
+def with_percent(counts: DataFrame) -> DataFrame:
+    """Add ``percent`` of the sample's calls; every call counts once per rank, so a rank's rows sum to them."""
+    total = F.sum("reads").over(Window.partitionBy("sample", "rank"))
+    return counts.select(
+        "sample", "rank", "taxon_id", "taxon_name", "reads", (F.col("reads") / total * F.lit(100.0)).alias("percent")
+    )
+
+
+def taxon_abundance(calls: DataFrame, features: DataFrame) -> DataFrame:
+    """Per sample, rank and taxon: counts and percent of the sample's calls, with the three special rows.
+
+    ``calls`` are distinct calls of one kind; ``features`` comes from :func:`rank_features`.
+    Counting is a partial-then-final aggregate, so a dominant taxon costs no more than any other.
+    """
+    counts = classify_by_rank(calls, features).groupBy("sample", "rank", "taxon_id", "taxon_name").agg(
+        F.count(F.lit(1)).alias("reads")
     )
+    return with_percent(counts)
 
 
 def lineage_counts(calls: DataFrame, features: DataFrame) -> DataFrame:
