@@ -1,19 +1,18 @@
-"""Joins against dimension tables."""
+"""Joins against dimension tables.
+
+Dimensions (the catalogue, the taxonomy and what is derived from them) are
+joined without broadcast hints.  Spark broadcasts a side only when its
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and, with
+adaptive execution, re-checks the measured size at run time; a larger side
+(a full NCBI taxonomy with lineages, say) is joined by shuffle instead.  A
+hint would skip that check, so none is given.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Dimensions up to this many rows are shipped to every task; beyond it the join shuffles.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked, so the planner (and adaptive execution) picks a shuffle join.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+def dimension(dim: DataFrame) -> DataFrame:
+    """A dimension side of a join: left to Spark's size-checked broadcast decision."""
+    return dim

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metacohort.functions.joins import bounded_broadcast
+from metacohort.functions.joins import dimension
 from metacohort.operators.catalogue import catalogue_vocabulary, counted_classes
 
 LABEL_COLUMNS = ["contig_len", "level", "classification"]
@@ -21,65 +21,71 @@ def _whole_contig():
     return Window.partitionBy("sample", "contig").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _per_contig_counts(pairs: DataFrame, feature: str) -> DataFrame:
-    """From one row per call (``feature`` NULL when the call counts for none), count per contig and feature.
+def contig_feature_counts(calls: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per contig with calls: ``n_args`` and, per drug class and per gene name, the calls counting for it.
 
-    ``n_args`` counts calls; ``hits`` counts calls per feature; a contig with
-    no feature keeps one row with a NULL feature and 0 hits.  Everything runs
-    in one partitioning by ``(sample, contig)``.
+    One pass over the calls serves both kinds: each call becomes one row
+    per drug class it counts for and one for its gene name (a NULL feature
+    when it has none of a kind), rows are counted per contig and feature, and
+    a contig keeps a NULL row of a kind only when it has no feature of that
+    kind.  Everything after the shuffle by ``(sample, contig)`` reuses it.
     """
-    grouped = pairs.groupBy("sample", "contig", "n_args", feature).agg(F.count(feature).alias("hits"))
-    has_any = F.max(F.col(feature).isNotNull()).over(_whole_contig())
-    return (
-        grouped.withColumn("_any", has_any)
-        .where(F.col(feature).isNotNull() | ~F.col("_any"))
-        .select("sample", "contig", F.col("n_args").cast("long"), feature, F.col("hits").cast("long"))
-    )
-
-
-def drug_class_abundance(calls: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per contig with calls: ``n_args`` and, per drug class, the number of calls counting for it."""
-    classes = bounded_broadcast(
+    classes = dimension(
         counted_classes(catalogue).groupBy(F.col("aro_id").alias("_aro")).agg(F.collect_list("drug_class").alias("_classes"))
     )
     per_call = (
-        calls.select("sample", "contig", "query", "ARO_ID")
+        calls.select("sample", "contig", "ARO_ID", "ARO_name")
         .withColumn("n_args", F.count(F.lit(1)).over(_whole_contig()))
         .join(classes, F.col("ARO_ID") == F.col("_aro"), "left")
-        .select("sample", "contig", "n_args", F.explode_outer("_classes").alias("drug_class"))
     )
-    return _per_contig_counts(per_call, "drug_class")
+    def feat(kind, value):
+        return F.struct(F.lit(kind).alias("feature_kind"), value.alias("feature"))
+    class_list = F.coalesce(F.col("_classes"), F.array().cast("array<string>"))
+    class_feats = F.when(
+        F.size(class_list) > 0, F.transform(class_list, lambda c: feat("drug_class", c))
+    ).otherwise(F.array(feat("drug_class", F.lit(None).cast("string"))))
+    feats = F.concat(class_feats, F.array(feat("gene", F.col("ARO_name"))))
+    rows = per_call.select("sample", "contig", "n_args", F.inline(feats))
+    grouped = rows.groupBy("sample", "contig", "n_args", "feature_kind", "feature").agg(F.count("feature").alias("hits"))
+    named = F.col("feature").isNotNull()
+    flagged = grouped.withColumn(
+        "_any_class", F.max((F.col("feature_kind") == "drug_class") & named).over(_whole_contig())
+    ).withColumn("_any_gene", F.max((F.col("feature_kind") == "gene") & named).over(_whole_contig()))
+    keep = (
+        named | ((F.col("feature_kind") == "drug_class") & ~F.col("_any_class"))
+        | ((F.col("feature_kind") == "gene") & ~F.col("_any_gene"))
+    )
+    return flagged.where(keep).select(
+        "sample", "contig", F.col("n_args").cast("long"), "feature_kind", "feature", F.col("hits").cast("long")
+    )
+
+
+def drug_class_abundance(calls: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per contig with calls: ``n_args`` and, per drug class, the number of calls counting for it."""
+    counts = contig_feature_counts(calls, catalogue).where(F.col("feature_kind") == "drug_class")
+    return counts.select("sample", "contig", "n_args", F.col("feature").alias("drug_class"), "hits")
 
 
 def class_calls(calls: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per call and drug class it counts for: ``(sample, contig, query, drug_class)``."""
-    classes = bounded_broadcast(counted_classes(catalogue).select(F.col("aro_id").alias("_aro"), "drug_class"))
+    classes = dimension(counted_classes(catalogue).select(F.col("aro_id").alias("_aro"), "drug_class"))
     return calls.select("sample", "contig", "query", "ARO_ID").join(classes, F.col("ARO_ID") == F.col("_aro")).select(
         "sample", "contig", "query", "drug_class"
     )
 
 
-def gene_abundance(calls: DataFrame) -> DataFrame:
+def gene_abundance(calls: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per contig with calls: ``n_args`` and, per gene name, the number of calls naming it.
 
     Calls whose id is missing from the catalogue count only in ``n_args``.
     """
-    per_call = calls.select(
-        "sample", "contig", F.count(F.lit(1)).over(_whole_contig()).alias("n_args"), F.col("ARO_name").alias("gene")
-    )
-    return _per_contig_counts(per_call, "gene")
+    counts = contig_feature_counts(calls, catalogue).where(F.col("feature_kind") == "gene")
+    return counts.select("sample", "contig", "n_args", F.col("feature").alias("gene"), "hits")
 
 
-def cohort_matrix(labels: DataFrame, class_counts: DataFrame, gene_counts: DataFrame) -> DataFrame:
-    """Inner join of contig labels with both kinds of counts: the cohort table in long form."""
-    kinds = class_counts.select(
-        "sample", "contig", "n_args", F.lit("drug_class").alias("feature_kind"), F.col("drug_class").alias("feature"), "hits"
-    ).unionByName(
-        gene_counts.select(
-            "sample", "contig", "n_args", F.lit("gene").alias("feature_kind"), F.col("gene").alias("feature"), "hits"
-        )
-    )
-    return kinds.join(labels.select("sample", "contig", *LABEL_COLUMNS), ["sample", "contig"], "inner").select(MATRIX_COLUMNS)
+def cohort_matrix(labels: DataFrame, counts: DataFrame) -> DataFrame:
+    """Inner join of contig labels with the per-contig counts of both kinds: the cohort table in long form."""
+    return counts.join(labels.select("sample", "contig", *LABEL_COLUMNS), ["sample", "contig"], "inner").select(MATRIX_COLUMNS)
 
 
 def feature_vocabulary(catalogue: DataFrame) -> DataFrame:
@@ -102,7 +108,7 @@ def possible_matrix(matrix: DataFrame, catalogue: DataFrame) -> DataFrame:
             F.collect_list(F.when(F.col("feature").isNotNull(), F.struct("feature", "hits")))
         ).alias("_hits")
     )
-    vocab = bounded_broadcast(feature_vocabulary(catalogue))
+    vocab = dimension(feature_vocabulary(catalogue))
     return per_kind.join(vocab, "feature_kind").select(
         "sample", "contig", *LABEL_COLUMNS, "n_args", "feature_kind", "feature",
         F.coalesce(F.try_element_at(F.col("_hits"), F.col("feature")), F.lit(0).cast("long")).alias("hits"),

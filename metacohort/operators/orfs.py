@@ -1,7 +1,7 @@
 """Six-frame open reading frames on contigs, translated with the standard genetic code.
 
-Each contig expands to six rows (strand x frame); a frame is translated
-codon by codon with built-in array functions and split at stop codons.
+Each contig is translated in six frames at once (a vectorised lookup),
+expanded to six rows (strand x frame), and each frame is split at stop codons.
 Every segment but the last ends in a stop; its ORF starts at the segment's
 first ``M`` (ATG is the only codon for M).  Segment offsets come from a
 running sum over the segments of one frame, a group bounded by the contig's
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metacohort.functions.seq import revcomp, translate_frame
+from metacohort.functions.seq import six_frame_translations
 
 MIN_CODONS = 100
 
@@ -25,20 +25,13 @@ def find_orfs(contigs: DataFrame, min_codons: int = MIN_CODONS) -> DataFrame:
     genes are named ``<contig>_<n>``, numbered by start, ``+`` first.
     """
     ctg = contigs.dropDuplicates(["sample", "contig"]).select(
-        "sample", "contig", F.length("seq").cast("long").alias("L"), "seq", revcomp(F.col("seq")).alias("rc")
+        "sample", "contig", F.length("seq").cast("long").alias("L"), six_frame_translations(F.col("seq")).alias("_six")
     )
-    frames = []
-    for strand, col in (("+", "seq"), ("-", "rc")):
-        for f in range(3):
-            frames.append(
-                ctg.select(
-                    "sample", "contig", "L", F.lit(strand).alias("strand"), F.lit(f).cast("long").alias("frame"),
-                    translate_frame(F.col(col), f).alias("aa"),
-                )
-            )
-    aa = frames[0]
-    for other in frames[1:]:
-        aa = aa.unionByName(other)
+    frames = F.array(*[
+        F.struct(F.lit(strand).alias("strand"), F.lit(f).cast("long").alias("frame"), F.col("_six")[i].alias("aa"))
+        for i, (strand, f) in enumerate([("+", 0), ("+", 1), ("+", 2), ("-", 0), ("-", 1), ("-", 2)])
+    ])
+    aa = ctg.select("sample", "contig", "L", F.inline(frames))
     segs = aa.select(
         "sample", "contig", "L", "strand", "frame",
         F.size(F.split("aa", r"\*", -1)).alias("n_seg"),

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metacohort.functions.joins import bounded_broadcast
+from metacohort.functions.joins import dimension
 from metacohort.sources.scratch import materialize
 
 ROOT = 1
@@ -71,7 +71,7 @@ def lineage_paths(taxonomy: DataFrame, max_rounds: int | None = None) -> DataFra
 def taxonomy_lineage(taxonomy: DataFrame) -> DataFrame:
     """Per taxid: ``lineage`` from the root down, ``depth`` and the ancestor id at each main rank."""
     paths = lineage_paths(taxonomy)
-    ranks = bounded_broadcast(taxonomy.select(F.col("taxid").alias("_t"), F.col("rank").alias("_r")))
+    ranks = dimension(taxonomy.select(F.col("taxid").alias("_t"), F.col("rank").alias("_r")))
     exploded = paths.select("taxid", F.posexplode_outer("path").alias("_i", "_t"))
     tagged = exploded.join(ranks, "_t", "left")
     agg = [
@@ -87,15 +87,37 @@ def taxonomy_lineage(taxonomy: DataFrame) -> DataFrame:
     return out.withColumn("depth", F.when(F.col("lineage").isNotNull(), F.col("depth")))
 
 
+_FEATURES: dict[tuple[str, str], str] = {}
+
+
+def taxonomy_fingerprint(taxonomy: DataFrame) -> str:
+    """A digest of the taxonomy's rows, independent of their order and file layout."""
+    h = F.xxhash64("taxid", "parent", "rank", "name").cast("decimal(38,0)")
+    row = taxonomy.agg(F.sum(h).alias("h"), F.count(F.lit(1)).alias("n")).first()
+    return f"{row.h}:{row.n}"
+
+
 def rank_features(taxonomy: DataFrame) -> DataFrame:
     """Per taxid, the facts a call needs: ``(id, name)`` of its ancestor at each main rank and a virus flag.
 
     ``lineage_names`` lists names from the root's child down to the node.
-    A dimension the size of the taxonomy.
+    A dimension the size of the taxonomy.  It is materialised once per
+    session and taxonomy content (keyed by a fingerprint of the rows), since
+    many jobs share it and it takes several rounds to build.
     """
+    spark = taxonomy.sparkSession
+    key = (spark.sparkContext.applicationId, taxonomy_fingerprint(taxonomy))
+    if key in _FEATURES:
+        return spark.read.parquet(_FEATURES[key])
+    built = materialize(_build_rank_features(taxonomy), "taxonomy-features")
+    _FEATURES[key] = built.inputFiles()[0].rsplit("/", 1)[0]
+    return built
+
+
+def _build_rank_features(taxonomy: DataFrame) -> DataFrame:
     paths = lineage_paths(taxonomy)
     info = taxonomy.select(F.col("taxid").alias("_t"), F.col("rank").alias("_r"), F.col("name").alias("_n"))
-    exploded = paths.select("taxid", F.posexplode("path").alias("_i", "_t")).join(bounded_broadcast(info), "_t", "left")
+    exploded = paths.select("taxid", F.posexplode("path").alias("_i", "_t")).join(dimension(info), "_t", "left")
     agg = []
     for r in MAIN_RANKS:
         agg.append(F.max_by(F.struct(F.col("_t").alias("id"), F.col("_n").alias("name")), F.when(F.col("_r") == r, -F.col("_i"))).alias(r))
@@ -116,7 +138,7 @@ def distinct_calls(calls: DataFrame, seq_kind: str) -> DataFrame:
 
 def classify_by_rank(calls: DataFrame, features: DataFrame) -> DataFrame:
     """One row per call and main rank: the taxon it counts for, or one of the three special rows."""
-    dim = bounded_broadcast(features)
+    dim = dimension(features)
     classified = F.col("status") == "C"
     joined = calls.select("sample", "status", "taxid").join(dim, "taxid", "left")
     known = classified & F.col("is_virus").isNotNull()
@@ -159,7 +181,7 @@ def lineage_counts(calls: DataFrame, features: DataFrame) -> DataFrame:
 
     Unclassified calls and unknown taxids count under a NULL lineage; nothing is propagated to ancestors.
     """
-    dim = bounded_broadcast(features.select("taxid", "lineage_names"))
+    dim = dimension(features.select("taxid", "lineage_names"))
     joined = calls.select("sample", "status", "taxid").join(dim, "taxid", "left")
     lineage = F.when(F.col("status") == "C", F.col("lineage_names"))
     return joined.groupBy("sample", lineage.alias("lineage")).agg(F.count(F.lit(1)).alias("reads"))
@@ -170,7 +192,7 @@ def contig_labels(contig_calls: DataFrame, taxonomy: DataFrame, header_lengths:
 
     The taxid is looked up exactly, with no climb up the tree.
     """
-    dim = bounded_broadcast(
+    dim = dimension(
         taxonomy.where(F.col("rank").isin("species", "genus")).select(
             "taxid", F.col("rank").alias("level"), F.col("name").alias("classification")
         )
@@ -216,7 +238,7 @@ def approx_richness(abundance_rows: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 def rank_rollup(items: DataFrame, features: DataFrame, key_cols: list[str]) -> DataFrame:
     """Explode rows carrying a ``taxid`` into one row per main rank with that rank's ancestor ``(taxon_id, taxon_name)``."""
-    dim = bounded_broadcast(features.select("taxid", *MAIN_RANKS))
+    dim = dimension(features.select("taxid", *MAIN_RANKS))
     joined = items.join(dim, "taxid", "inner")
     per_rank = [F.struct(F.lit(r).alias("rank"), F.col(r)["id"].alias("taxon_id"), F.col(r)["name"].alias("taxon_name")) for r in MAIN_RANKS]
     return joined.select(*key_cols, F.inline(F.array(*per_rank))).where(F.col("taxon_id").isNotNull())

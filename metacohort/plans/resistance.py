@@ -55,7 +55,7 @@ def drug_class_abundance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gene_abundance(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return abundance.gene_abundance(hits.call_args(t.protein_hits, t.catalogue))
+    return abundance.gene_abundance(hits.call_args(t.protein_hits, t.catalogue), t.catalogue)
 
 
 def contig_header_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,11 +74,7 @@ def contig_taxon_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matrix_from(t: Tables) -> DataFrame:
     called = hits.call_args(t.protein_hits, t.catalogue)
-    return abundance.cohort_matrix(
-        labels_from(t),
-        abundance.drug_class_abundance(called, t.catalogue),
-        abundance.gene_abundance(called),
-    )
+    return abundance.cohort_matrix(labels_from(t), abundance.contig_feature_counts(called, t.catalogue))
 
 
 def cohort_resistance_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

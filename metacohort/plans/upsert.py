@@ -113,7 +113,7 @@ class _SampleSubset(Tables):
 
     def __getattr__(self, name):
         df = super().__getattr__(name)
-        if "sample" in SCHEMAS[name].fieldNames():
+        if name in SCHEMAS and "sample" in SCHEMAS[name].fieldNames():
             df = df.where(F.col("sample").isin(self._samples))
         return df
 

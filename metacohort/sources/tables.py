@@ -9,7 +9,6 @@ declared types, and Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, I, D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
@@ -63,20 +62,25 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one cohort table with its declared column types."""
-    schema = SCHEMAS[name]
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read one cohort table with its declared schema (no footer sampling for schema inference)."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 class Tables:
-    """Lazy access to the cohort tables of one folder: ``Tables(spark, d).protein_hits``."""
+    """Lazy access to the cohort tables of one folder: ``Tables(spark, d).protein_hits``.
+
+    Each table is read once per instance, so a job that uses a table in
+    several branches scans one relation (and Spark can reuse its exchanges).
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._loaded: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
+        if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
-        return load(self.spark, self.tables_dir, name)
+        if name not in self._loaded:
+            self._loaded[name] = load(self.spark, self.tables_dir, name)
+        return self._loaded[name]

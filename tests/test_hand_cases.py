@@ -88,11 +88,11 @@ def test_abundance_example(spark):
         ("k141_1", "a"): (2, 1), ("k141_1", "b"): (2, 2), ("k141_2", "a"): (1, 1), ("k141_2", "b"): (1, 1),
         ("k141_3", "b"): (1, 1), ("k141_4", None): (1, 0),
     }
-    ga = {(r.contig, r.gene): (r.n_args, r.hits) for r in abundance.gene_abundance(calls).collect()}
+    ga = {(r.contig, r.gene): (r.n_args, r.hits) for r in abundance.gene_abundance(calls, cat).collect()}
     assert ga[("k141_4", None)] == (1, 0) and ga[("k141_1", "geneA")] == (2, 1)
     labels = spark.createDataFrame([("s1", "k141_3", 500, "species", "X y")],
                                    "sample string, contig string, contig_len long, level string, classification string")
-    matrix = abundance.cohort_matrix(labels, abundance.drug_class_abundance(calls, cat), abundance.gene_abundance(calls))
+    matrix = abundance.cohort_matrix(labels, abundance.contig_feature_counts(calls, cat))
     present = sorted((r.feature_kind, r.feature) for r in abundance.present_features(matrix).collect())
     assert present == [("drug_class", "b"), ("gene", "geneB")]
     possible = abundance.possible_matrix(matrix, cat)
