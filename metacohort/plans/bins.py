@@ -76,3 +76,18 @@ def label_propagation_binning(spark: SparkSession, tables_dir: str) -> DataFrame
 def tetranucleotide_binning(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return binning.tetranucleotide_bins(t.contigs, coverage.contig_coverage(t.contigs, t.alignments))
+
+
+def learned_bin_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness and contamination of every candidate bin predicted by a model fitted on the quality report."""
+    from pyspark.sql import functions as F
+
+    from metacohort.operators import quality_model
+
+    t = Tables(spark, tables_dir)
+    membership = bins.bin_membership(t.bin_lines)
+    features = quality_model.bin_features(membership, t.contigs, t.genes, t.bin_scores)
+    labels = bins.bin_summary(t.bin_scores, t.bin_quality, t.bin_taxonomy).groupBy("sample", "bin").agg(
+        F.avg("completeness").alias("completeness"), F.avg("contamination").alias("contamination")
+    )
+    return quality_model.fit_and_predict(features, labels)
