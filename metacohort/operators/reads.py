@@ -282,10 +282,14 @@ def overrepresented_sequences(read_pairs: DataFrame, min_fraction_per_mille: int
     )
 
 
-def approx_duplicate_share(read_pairs: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per sample: exact distinct pairs and a HyperLogLog++ estimate of distinct ``(seq1, seq2)``."""
+def approx_duplicate_share(read_pairs: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Per sample: exact distinct pairs and an HLL sketch estimate of distinct ``(seq1, seq2)``.
+
+    ``lg_k = 16`` gives a relative standard error near 0.4%; sketches are
+    merged across partitions, so no sequence is shuffled for the estimate.
+    """
     valid = read_pairs.where(pair_is_valid())
     return valid.groupBy("sample").agg(
         F.countDistinct("read_id").alias("pairs"),
-        F.approx_count_distinct(F.concat_ws("|", "seq1", "seq2"), rsd).cast("double").alias("distinct_sequences"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat_ws("|", "seq1", "seq2"), lg_k)).cast("double").alias("distinct_sequences"),
     )

@@ -230,10 +230,12 @@ def taxon_prevalence(abundance: DataFrame, n_samples: DataFrame) -> DataFrame:
     )
 
 
-def approx_richness(abundance_rows: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per sample and rank, an HyperLogLog++ estimate of the number of distinct taxa."""
+def approx_richness(abundance_rows: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per sample and rank, an HLL sketch estimate of the number of distinct taxa (relative error near 0.8%)."""
     named = abundance_rows.where(F.col("taxon_id").isNotNull())
-    return named.groupBy("sample", "rank").agg(F.approx_count_distinct("taxon_id", rsd).cast("double").alias("n_taxa"))
+    return named.groupBy("sample", "rank").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("taxon_id", lg_k)).cast("double").alias("n_taxa")
+    )
 
 
 def rank_rollup(items: DataFrame, features: DataFrame, key_cols: list[str]) -> DataFrame:

@@ -32,6 +32,8 @@ from metacohort.session import scratch_path
 from metacohort.sources.tables import SCHEMAS, Tables
 
 PER_SAMPLE_INPUTS = ["protein_hits", "taxon_calls", "contigs"]
+# Part of every fingerprint: changing how the matrix is computed recomputes every sample.
+MATRIX_LOGIC_VERSION = "1"
 SHARED_INPUTS = ["catalogue", "taxonomy"]
 MANIFEST_SCHEMA = T.StructType(
     [T.StructField("sample", T.StringType()), T.StructField("fingerprint", T.StringType()),
@@ -54,7 +56,7 @@ def sample_fingerprints(t: Tables) -> DataFrame:
         df = getattr(t, name)
         shared.append(df.select(F.lit(name).alias("t"), F.sum(_row_hash(df)).cast("string").alias("h"), F.count(F.lit(1)).alias("n")))
     shared_digest = shared[0].unionByName(shared[1]).select(
-        F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("t", "h", "n")))), 256)
+        F.sha2(F.concat(F.lit(MATRIX_LOGIC_VERSION), F.to_json(F.sort_array(F.collect_list(F.struct("t", "h", "n"))))), 256)
     )
     parts = []
     for name in PER_SAMPLE_INPUTS:

@@ -52,10 +52,14 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+# Bumped whenever a job's query changes shape, so old state is never resumed by a different query.
+STATE_VERSION = "1"
+
+
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """State folder of one streaming job over one input folder, under the checkpoint root."""
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
-    return scratch_path(spark, "streams", job, tag)
+    return scratch_path(spark, "streams", f"{job}-v{STATE_VERSION}", tag)
 
 
 def _run(query_df: DataFrame, mode: str, checkpoint: str, handler) -> None:

@@ -126,3 +126,18 @@ def test_learned_completeness_beats_the_mean_on_held_out_bins(spark):
     assert len(test) >= 5 and model < base
     assert bins.learned_bin_completeness(spark, d).where(
         (F.col("predicted_completeness") < 0) | (F.col("predicted_completeness") > 100)).count() == 0
+
+
+def test_approximate_counts_within_bounds(spark):
+    from metacohort.operators import reads as rd
+    from metacohort.plans import reads, taxa
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    pairs = load(spark, d, "read_pairs").where(rd.pair_is_valid())
+    exact = {r[0]: r[1] for r in pairs.select("sample", "seq1", "seq2").distinct().groupBy("sample").count().collect()}
+    for r in reads.approx_duplicate_read_share(spark, d).collect():
+        assert abs(r.distinct_sequences - exact[r.sample]) <= 0.02 * exact[r.sample]
+    ab = taxa.read_taxon_abundance(spark, d).where(F.col("taxon_id").isNotNull())
+    exact_taxa = {(r[0], r[1]): r[2] for r in ab.groupBy("sample", "rank").count().collect()}
+    for r in taxa.approx_taxon_richness(spark, d).collect():
+        assert abs(r.n_taxa - exact_taxa[(r.sample, r["rank"])]) <= 0.05 * exact_taxa[(r.sample, r["rank"])]
