@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metacohort.functions.joins import dimension
-from metacohort.sources.scratch import materialize
+from metacohort.sources.scratch import materialize, materialize_at
 
 ROOT = 1
 MAIN_RANKS = ["species", "genus", "family", "order", "class", "phylum"]
@@ -28,11 +28,25 @@ def unassigned_label(rank: str) -> str:
     return f"cannot be assigned to a (non-viral) {rank}"
 
 
+_PATHS: dict[tuple[str, str], str] = {}
+
+
 def lineage_paths(taxonomy: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Per taxid, ``path``: taxids from the node up to the root (root last), or NULL when the chain is broken.
 
     A chain is broken when a parent is missing or the parent links cycle.
+    The result is materialised once per session and taxonomy content.
     """
+    spark = taxonomy.sparkSession
+    key = (spark.sparkContext.applicationId, taxonomy_fingerprint(taxonomy))
+    if key in _PATHS:
+        return spark.read.parquet(_PATHS[key])
+    built, path = _build_lineage_paths(taxonomy, max_rounds)
+    _PATHS[key] = path
+    return built
+
+
+def _build_lineage_paths(taxonomy: DataFrame, max_rounds: int | None = None) -> DataFrame:
     nodes = taxonomy.select("taxid", "parent").dropDuplicates(["taxid"])
     state = nodes.select(
         "taxid",
@@ -65,7 +79,7 @@ def lineage_paths(taxonomy: DataFrame, max_rounds: int | None = None) -> DataFra
         )
         settled = state.where(F.col("done") | F.col("broken"))
         state = materialize(settled.unionByName(advanced), "lineage")
-    return state.select("taxid", F.when(F.col("done"), F.col("path")).alias("path"))
+    return materialize_at(state.select("taxid", F.when(F.col("done"), F.col("path")).alias("path")), "lineage-paths")
 
 
 def taxonomy_lineage(taxonomy: DataFrame) -> DataFrame:
@@ -109,8 +123,8 @@ def rank_features(taxonomy: DataFrame) -> DataFrame:
     key = (spark.sparkContext.applicationId, taxonomy_fingerprint(taxonomy))
     if key in _FEATURES:
         return spark.read.parquet(_FEATURES[key])
-    built = materialize(_build_rank_features(taxonomy), "taxonomy-features")
-    _FEATURES[key] = built.inputFiles()[0].rsplit("/", 1)[0]
+    built, path = materialize_at(_build_rank_features(taxonomy), "taxonomy-features")
+    _FEATURES[key] = path
     return built
 
 

@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame
 from metacohort.session import fresh_scratch_path
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the checkpoint root and return it read back."""
+def materialize_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a new folder under the checkpoint root; return it read back and the folder."""
     spark = df.sparkSession
     path = fresh_scratch_path(spark, "state", name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and return it read back."""
+    return materialize_at(df, name)[0]
