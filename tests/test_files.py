@@ -165,3 +165,56 @@ def test_wide_export_zero_fills_in_code_point_order(spark):
         assert back.columns == ["contig", "n_args", "B", "a", "b", "sample"]
         rows = sorted(tuple(r) for r in back.collect())
     assert rows == [("c1", "2", "2", "0", "1", "s1"), ("c2", "1", "0", "0", "0", "s1")]
+
+
+def _write_tsv(df, path, header_case=str):
+    rows = df.collect()
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\t".join(header_case(c) for c in df.columns) + "\n")
+        for r in rows:
+            f.write("\t".join("N/A" if v is None else str(v) for v in r) + "\n")
+
+
+def test_report_tables_load_by_header(spark, sf_dir):
+    from metacohort.sources import reports
+
+    d = _tmp("reports-")
+    for kind, case in (("bin_scores", str), ("bin_quality", str.lower), ("bin_taxonomy", str)):
+        table = load(spark, sf_dir, kind)
+        sheet = []
+        for s in [r.sample for r in table.select("sample").distinct().collect()]:
+            part = table.where(F.col("sample") == s).drop("sample")
+            cols = list(reversed(part.columns))  # columns in another order still load
+            path = os.path.join(d, f"{kind}.{s}.tsv")
+            _write_tsv(part.select(cols), path, case)
+            sheet.append((s, path))
+        got = reports.read_result_table(spark, kind, spark.createDataFrame(sheet, "sample string, path string"))
+        # The files write a missing value as N/A: text columns keep it, numeric columns read it as NULL.
+        expected = table.select(got.columns).fillna("N/A", subset=[f.name for f in table.schema.fields
+                                                                    if f.dataType.simpleString() == "string"])
+        assert _rows(got) == _rows(expected), kind
+
+
+def test_abundance_trailers_and_manifest(spark, sf_dir):
+    from metacohort.sources import reports
+
+    d = _tmp("reports-")
+    # Made-up abundance table: two taxa, then the three summary rows the classifier appends.
+    with open(os.path.join(d, "genus.tsv"), "w") as f:
+        f.write("file\tpercent\treads\ttaxon_id\ttaxon_name\n")
+        f.write("x\t60.0\t6\t10\tAlpha\nx\t30.0\t3\t11\tBeta\n")
+        f.write("x\t5.0\t1\tNA\tViruses\nx\t3.0\t0\tNA\tcannot be assigned to a genus\nx\t2.0\t0\tNA\tunclassified\n")
+    ab = reports.read_result_table(spark, "taxon_abundance", spark.createDataFrame([("s1", os.path.join(d, "genus.tsv"))], "sample string, path string"))
+    assert sorted((r.taxon_name, r.is_trailer) for r in ab.collect()) == [
+        ("Alpha", False), ("Beta", False), ("Viruses", True), ("cannot be assigned to a genus", True), ("unclassified", True)]
+
+    tax = load(spark, sf_dir, "bin_taxonomy").where(F.col("sample") == "s1").drop("sample")
+    bac, arc = os.path.join(d, "gtdbtk.bac120.summary.tsv"), os.path.join(d, "gtdbtk.ar53.summary.tsv")
+    _write_tsv(tax, bac)
+    _write_tsv(tax.limit(2), arc)
+    manifest = {"steps": [{"name": "identify", "output_files": {}},
+                          {"name": "classify", "output_files": {"bac120": [bac, bac + ".tree"], "ar53": [arc], "other": [bac]}}]}
+    with open(os.path.join(d, "manifest.json"), "w") as f:
+        json.dump(manifest, f)
+    merged = reports.merge_bin_taxonomy(spark, spark.createDataFrame([("s1", os.path.join(d, "manifest.json"))], "sample string, path string"))
+    assert merged.count() == tax.count() + 2
