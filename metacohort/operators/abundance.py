@@ -141,3 +141,24 @@ def drug_class_prevalence(class_counts: DataFrame, n_samples: DataFrame) -> Data
         F.sum("hits").cast("long").alias("hits"),
     )
     return out.withColumn("pct_samples", F.col("n_samples") / n_samples.scalar() * F.lit(100.0))
+
+
+def gene_prevalence(gene_counts: DataFrame, n_samples: DataFrame) -> DataFrame:
+    """Per resistance gene name: samples, contigs and calls carrying it, and the share of cohort samples."""
+    called = gene_counts.where(F.col("gene").isNotNull() & (F.col("hits") > 0))
+    out = called.groupBy("gene").agg(
+        F.countDistinct("sample").alias("n_samples"), F.count(F.lit(1)).alias("n_contigs"),
+        F.sum("hits").cast("long").alias("hits"),
+    )
+    return out.withColumn("pct_samples", F.col("n_samples") / n_samples.scalar() * F.lit(100.0))
+
+
+def resistome_diversity(gene_counts: DataFrame) -> DataFrame:
+    """Per sample: distinct resistance genes called, total calls naming a gene, Shannon and Simpson indices."""
+    per_gene = gene_counts.where(F.col("gene").isNotNull()).groupBy("sample", "gene").agg(F.sum("hits").alias("n"))
+    p = per_gene.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("sample")))
+    return p.groupBy("sample").agg(
+        F.count(F.lit(1)).alias("n_genes"), F.sum("n").cast("long").alias("n_calls"),
+        (-F.sum(F.col("p") * F.log(F.col("p")))).alias("shannon"),
+        (F.lit(1.0) - F.sum(F.col("p") * F.col("p"))).alias("simpson"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metacohort.functions.numeric import ratio, round2
@@ -186,3 +186,20 @@ def assembly_summary(quality: DataFrame, stats: DataFrame, mapped: DataFrame, su
         F.col("longest").alias("longest_contig"), F.col("average").alias("average_contig_size"), "n50",
         F.coalesce(F.col("n_bins"), zero).alias("n_bins"), F.coalesce(F.col("n_mags"), zero).alias("n_mags"),
     )
+
+
+def bin_relative_abundance(bin_contigs: DataFrame, depth: DataFrame, mags: DataFrame) -> DataFrame:
+    """Per consolidated bin: length-weighted mean depth of its contigs and its share of the sample's binned depth.
+
+    ``depth`` is the contig depth table (``sample, contig, contig_len, mean_depth``).
+    """
+    joined = bin_contigs.select("sample", "bin", "contig").join(depth, ["sample", "contig"])
+    per_bin = joined.groupBy("sample", "bin").agg(
+        F.sum("contig_len").alias("bases"),
+        (F.sum(F.col("mean_depth") * F.col("contig_len")) / F.sum("contig_len")).alias("mean_depth"),
+    )
+    total = F.sum("mean_depth").over(Window.partitionBy("sample"))
+    mag_keys = mags.select("sample", F.col("MAG").alias("bin")).distinct().withColumn("is_mag", F.lit(True))
+    return per_bin.withColumn("relative_abundance", ratio(F.col("mean_depth"), total) * F.lit(100.0)).join(
+        mag_keys, ["sample", "bin"], "left"
+    ).select("sample", "bin", F.coalesce(F.col("is_mag"), F.lit(False)).alias("is_mag"), "bases", "mean_depth", "relative_abundance")

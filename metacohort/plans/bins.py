@@ -91,3 +91,11 @@ def learned_bin_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("completeness").alias("completeness"), F.avg("contamination").alias("contamination")
     )
     return quality_model.fit_and_predict(features, labels)
+
+
+def bin_relative_abundance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Depth and relative abundance of every consolidated bin, flagged when it is a MAG."""
+    t = Tables(spark, tables_dir)
+    return bins.bin_relative_abundance(
+        consolidated_from(t), coverage.contig_coverage(t.contigs, t.alignments), bins.select_mags(summary_from(t))
+    )

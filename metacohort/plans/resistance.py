@@ -106,3 +106,16 @@ def drug_class_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     called = hits.call_args(t.protein_hits, t.catalogue)
     return abundance.drug_class_prevalence(abundance.drug_class_abundance(called, t.catalogue), cohort_sample_count(t))
+
+
+def arg_gene_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Across the cohort, in how many samples each resistance gene is called, with contig and call totals."""
+    t = Tables(spark, tables_dir)
+    genes = abundance.gene_abundance(hits.call_args(t.protein_hits, t.catalogue), t.catalogue)
+    return abundance.gene_prevalence(genes, cohort_sample_count(t))
+
+
+def sample_resistome_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample: richness and diversity of the resistance genes called on its contigs."""
+    t = Tables(spark, tables_dir)
+    return abundance.resistome_diversity(abundance.gene_abundance(hits.call_args(t.protein_hits, t.catalogue), t.catalogue))

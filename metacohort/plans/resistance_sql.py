@@ -147,3 +147,17 @@ SELECT drug_class, count(DISTINCT sample) AS n_samples, count(*) AS n_contigs, s
 FROM dca WHERE drug_class IS NOT NULL AND hits > 0
 GROUP BY drug_class
 """
+
+ARG_GENE_PREVALENCE_SQL = "WITH" + ABUNDANCE_CTE + r"""
+SELECT gene, count(DISTINCT sample) AS n_samples, count(*) AS n_contigs, sum(hits) AS hits,
+       count(DISTINCT sample) / (SELECT count(DISTINCT sample) FROM read_pairs) * 100.0 AS pct_samples
+FROM ga WHERE gene IS NOT NULL AND hits > 0
+GROUP BY gene
+"""
+
+SAMPLE_RESISTOME_DIVERSITY_SQL = "WITH" + ABUNDANCE_CTE + r""",
+pg AS (SELECT sample, gene, sum(hits) AS n FROM ga WHERE gene IS NOT NULL GROUP BY ALL),
+pp AS (SELECT sample, gene, n, n / sum(n) OVER (PARTITION BY sample) AS p FROM pg)
+SELECT sample, count(*) AS n_genes, sum(n) AS n_calls, -sum(p * ln(p)) AS shannon, 1 - sum(p * p) AS simpson
+FROM pp GROUP BY sample
+"""

@@ -124,3 +124,10 @@ def test_tetranucleotide_links_match_all_pairs(spark, sf_dir):
         size[(k[0], lab)] = size.get((k[0], lab), 0) + lengths[k]
     expected = {k: f"bin_{lab}" for k, lab in comp.items() if size[(k[0], lab)] >= 100000}
     assert got == expected
+
+
+def test_bin_relative_abundance_sums_to_100(spark, sf_dir):
+    df = bins.bin_relative_abundance(spark, sf_dir)
+    sums = df.groupBy("sample").agg(F.sum("relative_abundance").alias("s")).collect()
+    assert sums and all(abs(r.s - 100.0) < 1e-9 for r in sums)
+    assert df.count() == bins.consolidate_bins(spark, sf_dir).select("sample", "bin").distinct().count()

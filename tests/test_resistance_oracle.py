@@ -24,6 +24,8 @@ CASES = [
     ("cohort_present_features", R.cohort_present_features, Q.COHORT_PRESENT_FEATURES_SQL),
     ("sample_resistance_by_organism", R.sample_resistance_by_organism, Q.SAMPLE_RESISTANCE_BY_ORGANISM_SQL),
     ("drug_class_prevalence", R.drug_class_prevalence, Q.DRUG_CLASS_PREVALENCE_SQL),
+    ("arg_gene_prevalence", R.arg_gene_prevalence, Q.ARG_GENE_PREVALENCE_SQL),
+    ("sample_resistome_diversity", R.sample_resistome_diversity, Q.SAMPLE_RESISTOME_DIVERSITY_SQL),
 ]
 
 
