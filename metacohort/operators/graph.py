@@ -47,21 +47,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     und = edges.select("sample", "u", "v").unionByName(edges.select("sample", F.col("v").alias("u"), F.col("u").alias("v")))
     und = materialize(und.where(F.col("u") != F.col("v")).distinct(), "cc-edges")
     labels = materialize(nodes.select("sample", "node").distinct().withColumn("label", F.col("node")), "cc-labels")
-    for _ in range(max_rounds):
-        nb = und.join(labels.select("sample", F.col("node").alias("v"), F.col("label").alias("_nl")), ["sample", "v"])
+
+    def step(current):
+        nb = und.join(current.select("sample", F.col("node").alias("v"), F.col("label").alias("_nl")), ["sample", "v"])
         nb_min = nb.groupBy("sample", F.col("u").alias("node")).agg(F.min("_nl").alias("_m"))
-        step = labels.join(nb_min, ["sample", "node"], "left").select(
-            "sample", "node", F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label"),
+        moved = current.join(nb_min, ["sample", "node"], "left").select(
+            "sample", "node", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label"),
+        )
+        hop = moved.select("sample", F.col("node").alias("label"), F.col("label").alias("_hop"))
+        return moved.join(hop, ["sample", "label"], "left").select(
+            "sample", "node", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
         )
-        hop = step.select("sample", F.col("node").alias("label"), F.col("label").alias("_hop"))
-        jumped = step.join(hop, ["sample", "label"], "left").select(
-            "sample", "node", "old", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
+
+    for _ in range(max_rounds):
+        # Two propagation steps per written round keep the plan short and halve the writes.
+        nxt = materialize(step(step(labels)), "cc-labels")
+        changed = nxt.join(labels.withColumnRenamed("label", "_old"), ["sample", "node"]).where(
+            F.col("label") != F.col("_old")
         )
-        jumped = materialize(jumped, "cc-labels")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return jumped.select("sample", "node", "label")
-        labels = jumped.select("sample", "node", "label")
+        if changed.limit(1).count() == 0:
+            return nxt
+        labels = nxt
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 

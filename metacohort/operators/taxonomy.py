@@ -58,19 +58,19 @@ def _build_lineage_paths(taxonomy: DataFrame, max_rounds: int | None = None) ->
     if max_rounds is None:
         max_rounds = 64
     state = materialize(state, "lineage")
-    for _ in range(max_rounds):
+    for step in range(max_rounds):
         pending = state.where(~F.col("done") & ~F.col("broken"))
-        if pending.limit(1).count() == 0:
+        if step % 2 == 0 and pending.limit(1).count() == 0:
             break
         up = state.select(
             F.col("taxid").alias("u"), F.col("path").alias("u_path"), F.col("top").alias("u_top"),
             F.col("done").alias("u_done"), F.col("broken").alias("u_broken"),
         )
-        step = pending.join(up, F.col("top") == F.col("u"), "left")
+        step_df = pending.join(up, F.col("top") == F.col("u"), "left")
         joined_path = F.concat("path", "u_path")
         missing = F.col("u").isNull()
         cycle = F.size(F.array_distinct(joined_path)) < F.size(joined_path)
-        advanced = step.select(
+        advanced = step_df.select(
             "taxid",
             F.when(missing, F.col("path")).otherwise(joined_path).alias("path"),
             F.when(missing, F.col("top")).otherwise(F.col("u_top")).alias("top"),
@@ -78,7 +78,10 @@ def _build_lineage_paths(taxonomy: DataFrame, max_rounds: int | None = None) ->
             (missing | F.coalesce(F.col("u_broken"), F.lit(False)) | cycle).alias("broken"),
         )
         settled = state.where(F.col("done") | F.col("broken"))
-        state = materialize(settled.unionByName(advanced), "lineage")
+        state = settled.unionByName(advanced)
+        if step % 2 == 1:
+            # Two doubling steps per written round: the plan stays short and half the writes are saved.
+            state = materialize(state, "lineage")
     return materialize_at(state.select("taxid", F.when(F.col("done"), F.col("path")).alias("path")), "lineage-paths")
 
 
