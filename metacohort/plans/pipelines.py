@@ -1,8 +1,9 @@
 """End-to-end pipelines that write every output of a stage under one folder.
 
-Each pipeline builds its plans once and writes tables partitioned by
-sample (dynamic overwrite: re-running replaces exactly the samples written),
-so a run stopped midway can be repeated.  Wide matrices get their feature
+Each pipeline builds its plans once and writes every output folder once.
+Re-running a pipeline on the same output folder skips the outputs already
+complete, so a run stopped midway resumes without duplicating or losing a
+sample's files.  Wide matrices get their feature
 columns from the catalogue vocabulary, the only data brought to the driver.
 """
 
@@ -36,6 +37,20 @@ ASSEMBLY_COUNTS = ["n_reads_after_filtering", "n_contigs", "assembly_size", "n_a
                    "average_contig_size", "n50", "n_bins", "n_mags"]
 
 
+class _Outputs:
+    """Writes outputs under one folder, skipping those a previous run completed."""
+
+    def __init__(self, spark: SparkSession, out: str):
+        self.spark = spark
+        self.out = out
+
+    def __call__(self, name: tuple[str, ...], write, *args, **kwargs) -> str:
+        path = os.path.join(self.out, *name)
+        if not sinks.is_complete(self.spark, path):
+            write(*args[:1], path, *args[1:], **kwargs)
+        return path
+
+
 def _renamed(df: DataFrame, headers: dict[str, str]) -> DataFrame:
     return df.select([F.col(c).alias(h) for c, h in headers.items()])
 
@@ -45,24 +60,27 @@ def _empty_for_missing(df: DataFrame, samples: DataFrame, path: str) -> None:
     missing = [r.sample for r in samples.join(df.select("sample").distinct(), "sample", "left_anti").collect()]
     empty = df.drop("sample").limit(0)
     for s in missing:
-        empty.write.mode("overwrite").parquet(os.path.join(path, f"sample={s}"))
+        target = os.path.join(path, f"sample={s}")
+        if not sinks.is_complete(df.sparkSession, target):
+            empty.write.mode("errorifexists").parquet(target)
 
 
 def run_resistance(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Called hits per sample, class and gene counts per sample (wide), cohort matrices possible and present."""
     t = Tables(spark, tables_dir)
+    put = _Outputs(spark, out)
     called = hits.call_args(t.protein_hits, t.catalogue)
     samples = t.contigs.select("sample").unionByName(t.read_pairs.select("sample")).distinct()
-    sinks.write_table(called, os.path.join(out, "called_hits"))
+    put(("called_hits",), sinks.write_table, called)
     _empty_for_missing(called, samples, os.path.join(out, "called_hits"))
     counts = abundance.contig_feature_counts(called, t.catalogue)
     vocab = cat.catalogue_vocabulary(t.catalogue).where(F.col("kind").isin("drug_class", "gene")).collect()
     features = {k: sorted(r.value for r in vocab if r.kind == k) for k in ("drug_class", "gene")}
     for kind, folder in (("drug_class", "class_counts"), ("gene", "gene_counts")):
         per_kind = counts.where(F.col("feature_kind") == kind).withColumnRenamed("n_args", "#ARGs")
-        sinks.write_wide(per_kind, os.path.join(out, folder), ["sample", "contig", "#ARGs"], "feature", "hits", features[kind])
+        put((folder,), sinks.write_wide, per_kind, ["sample", "contig", "#ARGs"], "feature", "hits", features[kind])
     matrix = abundance.cohort_matrix(labels_from(t), counts)
-    sinks.write_table(matrix, os.path.join(out, "cohort_matrix_long"))
+    put(("cohort_matrix_long",), sinks.write_table, matrix)
     present = abundance.present_features(matrix).collect()
     keys = ["sampleID", "contig", "contig_len", "level", "classification", "#ARGs"]
     for kind, name in (("drug_class", "classes"), ("gene", "genes")):
@@ -70,67 +88,71 @@ def run_resistance(spark: SparkSession, tables_dir: str, out: str) -> None:
             "n_args", "#ARGs"
         )
         kept = sorted(r.feature for r in present if r.feature_kind == kind)
-        sinks.write_wide(per_kind, os.path.join(out, f"cohort_{name}_possible"), keys, "feature", "hits", features[kind], ())
-        sinks.write_wide(per_kind, os.path.join(out, f"cohort_{name}_present"), keys, "feature", "hits", kept, ())
+        put((f"cohort_{name}_possible",), sinks.write_wide, per_kind, keys, "feature", "hits", features[kind], ())
+        put((f"cohort_{name}_present",), sinks.write_wide, per_kind, keys, "feature", "hits", kept, ())
 
 
 def run_quality(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Quarantine of bad read records, clean reads as gzip FASTQ per sample and mate, and the QC summary."""
     t = Tables(spark, tables_dir)
-    sinks.write_table(rd.invalid_pairs(t.read_pairs), os.path.join(out, "quarantine", "read_pairs"))
-    sinks.write_fastq_pairs(rd.clean_pairs(t.read_pairs, t.alignments), os.path.join(out, "clean_reads"))
+    put = _Outputs(spark, out)
+    put(("quarantine", "read_pairs",), sinks.write_table, rd.invalid_pairs(t.read_pairs))
+    put(("clean_reads",), sinks.write_fastq_pairs, rd.clean_pairs(t.read_pairs, t.alignments))
     summary = rd.quality_summary(t.read_pairs, t.alignments)
-    sinks.write_sorted_report(_renamed(summary, QUALITY_HEADERS), os.path.join(out, "quality_summary"), ["sample"])
+    put(("quality_summary",), sinks.write_sorted_report, _renamed(summary, QUALITY_HEADERS), ["sample"])
     shown = rd.format_summary(summary, rd.COUNT_COLUMNS, [c for c in summary.columns if c.startswith("pct_")])
-    sinks.write_sorted_report(_renamed(shown, QUALITY_HEADERS), os.path.join(out, "quality_summary_display"), ["sample"])
+    put(("quality_summary_display",), sinks.write_sorted_report, _renamed(shown, QUALITY_HEADERS), ["sample"])
 
 
 def run_assembly(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Contig depth per sample, ORF proteins as gzip FASTA per sample and the assembly summary."""
     t = Tables(spark, tables_dir)
-    sinks.write_table(coverage.contig_coverage(t.contigs, t.alignments), os.path.join(out, "contig_depth"))
+    put = _Outputs(spark, out)
+    put(("contig_depth",), sinks.write_table, coverage.contig_coverage(t.contigs, t.alignments))
     genes = orfs.find_orfs(t.contigs)
-    sinks.write_fasta(genes, os.path.join(out, "proteins"), ["sample"], header="gene", seq="protein")
+    put(("proteins",), sinks.write_fasta, genes, ["sample"], header="gene", seq="protein")
     summary_bins = bn.bin_summary(t.bin_scores, t.bin_quality, t.bin_taxonomy)
     summary = bn.assembly_summary(
         rd.quality_summary(t.read_pairs, t.alignments), ctg.contig_stats(t.contigs),
         ctg.mapped_read_count(t.alignments), summary_bins, bn.select_mags(summary_bins),
     )
-    sinks.write_sorted_report(_renamed(summary, ASSEMBLY_HEADERS), os.path.join(out, "assembly_summary"), ["sample"])
+    put(("assembly_summary",), sinks.write_sorted_report, _renamed(summary, ASSEMBLY_HEADERS), ["sample"])
     shown = rd.format_summary(summary, ASSEMBLY_COUNTS, ["pct_assembled_reads"])
-    sinks.write_sorted_report(_renamed(shown, ASSEMBLY_HEADERS), os.path.join(out, "assembly_summary_display"), ["sample"])
+    put(("assembly_summary_display",), sinks.write_sorted_report, _renamed(shown, ASSEMBLY_HEADERS), ["sample"])
 
 
 def run_bins(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Membership per binner, consolidated bins with FASTA per bin (MAG or other), quality, bin and MAG tables."""
     t = Tables(spark, tables_dir)
+    put = _Outputs(spark, out)
     membership = bn.bin_membership(t.bin_lines)
-    sinks.write_table(membership.select("sample", "binner", "contig", "bin"), os.path.join(out, "membership"),
+    put(("membership",), sinks.write_table, membership.select("sample", "binner", "contig", "bin"),
                       "csv", ("sample", "binner"))
     chosen = consolidate.consolidate_bins(membership, t.genes, t.contigs)
-    sinks.write_table(chosen, os.path.join(out, "consolidated"))
+    put(("consolidated",), sinks.write_table, chosen)
     summary = bn.bin_summary(t.bin_scores, t.bin_quality, t.bin_taxonomy)
     mags = bn.select_mags(summary)
     routed = bn.route_mag_sequences(chosen, t.contigs, mags).withColumn(
         "set", F.when(F.col("is_mag"), F.lit("MAG")).otherwise(F.lit("other"))
     )
-    sinks.write_fasta(routed, os.path.join(out, "bin_sequences"), ["sample", "set", "bin"])
-    sinks.write_table(bn.marker_quality(chosen, t.contigs, t.genes), os.path.join(out, "bin_quality"))
-    sinks.write_table(summary, os.path.join(out, "bin_summary"), "csv")
-    sinks.write_table(mags, os.path.join(out, "mags"), "csv")
+    put(("bin_sequences",), sinks.write_fasta, routed, ["sample", "set", "bin"])
+    put(("bin_quality",), sinks.write_table, bn.marker_quality(chosen, t.contigs, t.genes))
+    put(("bin_summary",), sinks.write_table, summary, "csv")
+    put(("mags",), sinks.write_table, mags, "csv")
 
 
 def run_taxonomy(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Lineages, per-rank abundance of reads and contigs, the chart table and contig labels."""
     t = Tables(spark, tables_dir)
+    put = _Outputs(spark, out)
     features = tax.rank_features(t.taxonomy)
-    sinks.write_table(tax.taxonomy_lineage(t.taxonomy), os.path.join(out, "lineage"), partition_by=())
+    put(("lineage",), sinks.write_table, tax.taxonomy_lineage(t.taxonomy), partition_by=())
     for kind in ("read", "contig"):
         ab = tax.taxon_abundance(tax.distinct_calls(t.taxon_calls, kind), features)
-        sinks.write_table(ab, os.path.join(out, f"{kind}_abundance"), partition_by=("sample", "rank"))
+        put((f"{kind}_abundance",), sinks.write_table, ab, partition_by=("sample", "rank"))
     charts = tax.lineage_counts(tax.distinct_calls(t.taxon_calls, "read"), features)
-    sinks.write_table(charts, os.path.join(out, "read_lineage_counts"))
-    sinks.write_table(labels_from(t), os.path.join(out, "contig_labels"))
+    put(("read_lineage_counts",), sinks.write_table, charts)
+    put(("contig_labels",), sinks.write_table, labels_from(t))
 
 
 PIPELINES = {

@@ -1,8 +1,9 @@
 """Writers: partitioned tables, wide matrices, and gzip FASTQ / FASTA per sample, mate or bin.
 
-Writes are partitioned by sample with dynamic partition overwrite, so a
-re-run replaces exactly the samples it writes and a run stopped midway can
-simply be repeated.
+Writers never overwrite: an output folder is written once, through Spark's
+commit protocol, so it either appears complete (with ``_SUCCESS``) or not at
+all.  :func:`is_complete` lets a pipeline skip outputs a stopped run already
+finished and write only the rest.
 """
 
 from __future__ import annotations
@@ -14,7 +15,19 @@ from pyspark.sql import functions as F
 
 
 def _writer(df: DataFrame, partition_by: list[str]):
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    w = df.write.mode("errorifexists")
+    return w.partitionBy(*partition_by) if partition_by else w
+
+
+def is_complete(spark, path: str) -> bool:
+    """True when ``path`` holds a finished output (its ``_SUCCESS`` marker exists)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ("sample",)) -> None:
@@ -28,7 +41,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
 
 def write_sorted_report(df: DataFrame, path: str, order: list) -> None:
     """A small report as one CSV with a header, sorted (per-sample summaries)."""
-    df.orderBy(*order).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.orderBy(*order).coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
 
 
 @contextmanager
@@ -60,7 +73,7 @@ def write_wide(long_df: DataFrame, path: str, keys: list[str], feature: str, val
                partition_by: tuple[str, ...] = ("sample",)) -> None:
     """Write the wide form of a long count table as CSV with a header, partitioned by sample.
 
-    ``features`` is the column list (a catalogue-sized vocabulary, held by the driver).
+    ``features`` is the column list (a catalogue-sized vocabulary, held by the Spark driver).
     """
     spark = long_df.sparkSession
     with case_sensitive_names(spark):

@@ -1,13 +1,16 @@
 """A keyed output table kept as a log of per-batch changes.
 
-Each micro-batch writes its changed rows (and deletions) into its own
-``batch_id=<n>`` partition, overwriting only that partition, so a batch
-replayed after a restart rewrites the same rows instead of adding copies.
-The current table is every key's latest change that is not a deletion.
+Each micro-batch writes its changed rows (and deletions) into a new folder
+``batch_id=<n>/attempt=<id>``; nothing is ever overwritten.  A batch replayed
+after a restart writes the same rows again under another attempt, which is
+harmless: the current table is every key's latest change that is not a
+deletion, one row per key.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,19 +28,16 @@ class ChangelogTable:
 
     def _log_schema(self) -> T.StructType:
         return T.StructType(
-            list(self.schema.fields) + [T.StructField(DELETED, T.BooleanType()), T.StructField(BATCH, T.LongType())]
+            list(self.schema.fields) + [T.StructField(DELETED, T.BooleanType()), T.StructField(BATCH, T.LongType()),
+                                        T.StructField("attempt", T.StringType())]
         )
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Record ``changes`` (the table's columns plus a boolean ``deleted``) as batch ``batch_id``."""
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
-        out = changes.select(*cols, F.col(DELETED).cast("boolean"), F.lit(batch_id).cast("long").alias(BATCH))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(self.path)
-        )
+        out = changes.select(*cols, F.col(DELETED).cast("boolean"))
+        target = f"{self.path}/{BATCH}={batch_id}/attempt={uuid.uuid4().hex}"
+        out.write.mode("errorifexists").parquet(target)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Each key's latest change, deletions dropped."""

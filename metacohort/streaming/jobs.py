@@ -53,7 +53,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 # Bumped whenever a job's query changes shape, so old state is never resumed by a different query.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:

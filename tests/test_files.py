@@ -22,7 +22,7 @@ def _rows(df):
 
 def test_fastq_pairs_round_trip(spark, sf_dir):
     pairs = rd.valid_pairs(load(spark, sf_dir, "read_pairs"))
-    out = _tmp("fastq-")
+    out = os.path.join(_tmp("fastq-"), "out")
     sinks.write_fastq_pairs(pairs, out, partitions=5)
     samples = [r.sample for r in pairs.select("sample").distinct().collect()]
     sheet = spark.createDataFrame(
@@ -86,7 +86,7 @@ def test_hits_round_trip_over_many_splits(spark, sf_dir):
 
 def test_contigs_fasta_round_trip(spark, sf_dir):
     contigs = load(spark, sf_dir, "contigs")
-    out = _tmp("fasta-")
+    out = os.path.join(_tmp("fasta-"), "out")
     clean = contigs.where(F.col("seq").rlike("^[ACGTN]*$")).withColumn("h", F.regexp_replace("header", "^>", ""))
     sinks.write_fasta(clean, out, ["sample"], header="h")
     samples = [r.sample for r in contigs.select("sample").distinct().collect()]
@@ -158,7 +158,7 @@ def test_wide_export_zero_fills_in_code_point_order(spark):
         [("s1", "c1", 2, "b", 1), ("s1", "c1", 2, "B", 2), ("s1", "c2", 1, None, 0)],
         "sample string, contig string, n_args long, drug_class string, hits long",
     )
-    out = _tmp("wide-")
+    out = os.path.join(_tmp("wide-"), "out")
     sinks.write_wide(long_df, out, ["sample", "contig", "n_args"], "drug_class", "hits", ["b", "a", "B"])
     with sinks.case_sensitive_names(spark):
         back = spark.read.option("header", True).csv(out)

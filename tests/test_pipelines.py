@@ -29,3 +29,12 @@ def test_all_pipelines_write(spark, sf_dir):
         assert possible.columns[6:] == sorted(possible.columns[6:])
     assert glob.glob(os.path.join(out, "bins", "bin_sequences", "sample=*", "set=MAG", "bin=*", "part-*"))
     assert glob.glob(os.path.join(out, "assembly", "proteins", "sample=*", "part-*"))
+
+
+def test_rerun_resumes_without_touching_finished_outputs(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="resume-", dir="/tmp")
+    pipelines.run_quality(spark, sf_dir, out)
+    marker = os.path.join(out, "clean_reads", "_SUCCESS")
+    before = os.path.getmtime(marker)
+    pipelines.run_quality(spark, sf_dir, out)
+    assert os.path.getmtime(marker) == before
