@@ -293,3 +293,23 @@ def approx_duplicate_share(read_pairs: DataFrame, lg_k: int = 16) -> DataFrame:
         F.countDistinct("read_id").alias("pairs"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.concat_ws("|", "seq1", "seq2"), lg_k)).cast("double").alias("distinct_sequences"),
     )
+
+
+def mean_quality_histogram(read_pairs: DataFrame) -> DataFrame:
+    """Per sample and mate, how many reads have each whole-number mean Phred quality (rounded down).
+
+    Empty reads have no mean and are left out.  Counting is a partial-then-final aggregate.
+    """
+    pairs = valid_pairs(read_pairs)
+    mates = pairs.select(
+        "sample",
+        F.inline(F.array(
+            F.struct(F.lit(1).alias("mate"), F.col("qual1").alias("qual")),
+            F.struct(F.lit(2).alias("mate"), F.col("qual2").alias("qual")),
+        )),
+    ).where(F.length("qual") > 0)
+    total = F.aggregate(F.transform(F.split("qual", ""), lambda c: F.ascii(c) - 33), F.lit(0).cast("long"), lambda a, x: a + x)
+    per_read = mates.select("sample", "mate", F.floor(total / F.length("qual")).cast("int").alias("mean_quality"))
+    return per_read.groupBy("sample", F.col("mate").cast("int").alias("mate"), "mean_quality").agg(
+        F.count(F.lit(1)).alias("reads")
+    )

@@ -54,3 +54,7 @@ def overrepresented_sequences(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_duplicate_read_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rd.approx_duplicate_share(Tables(spark, tables_dir).read_pairs)
+
+
+def read_mean_quality_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rd.mean_quality_histogram(Tables(spark, tables_dir).read_pairs)

@@ -112,3 +112,13 @@ SELECT p.sample, CAST(p.mate AS INTEGER) AS mate, CAST(p.position AS INTEGER) AS
          / t.reads * 100.0 AS adapter_pct
 FROM per_pos p JOIN totals t USING (sample, mate)
 """
+
+READ_MEAN_QUALITY_HISTOGRAM_SQL = "WITH" + READS_CTE + r""",
+mates AS (SELECT sample, 1 AS mate, qual1 AS qual FROM valid UNION ALL SELECT sample, 2, qual2 FROM valid),
+per_read AS (
+  SELECT sample, mate,
+         CAST(floor(list_sum(list_transform(string_split(qual, ''), lambda c: ascii(c) - 33)) / length(qual)) AS INTEGER) AS mean_quality
+  FROM mates WHERE length(qual) > 0
+)
+SELECT sample, CAST(mate AS INTEGER) AS mate, mean_quality, count(*) AS reads FROM per_read GROUP BY ALL
+"""

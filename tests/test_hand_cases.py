@@ -204,3 +204,12 @@ def test_contig_labels_lookup_is_exact(spark):
     lengths = spark.createDataFrame([("s1", "c1", 500)], "sample string, contig string, contig_len long")
     got = sorted((r.contig, r.level, r.classification, r.contig_len) for r in taxonomy.contig_labels(calls, tax, lengths).collect())
     assert got == [("c1", "species", "G s", 500), ("c2", "genus", "G", None)]
+
+
+def test_empty_cohort_keeps_key_columns(spark, tmp_path):
+    from metacohort.sources import sinks
+
+    df = spark.createDataFrame([], "sampleID string, contig string, n_args long, feature string, hits long")
+    out = str(tmp_path / "present")
+    sinks.write_wide(df, out, ["sampleID", "contig", "n_args"], "feature", "hits", [], ())
+    assert spark.read.option("header", True).csv(out).columns == ["sampleID", "contig", "n_args"]

@@ -16,6 +16,7 @@ CASES = [
     ("quality_summary", R.quality_summary, Q.QUALITY_SUMMARY_SQL),
     ("overrepresented_sequences", R.overrepresented_sequences, Q.OVERREPRESENTED_SEQUENCES_SQL),
     ("read_quality_profiles", R.read_quality_profiles, Q.READ_QUALITY_PROFILES_SQL),
+    ("read_mean_quality_histogram", R.read_mean_quality_histogram, Q.READ_MEAN_QUALITY_HISTOGRAM_SQL),
 ]
 
 
