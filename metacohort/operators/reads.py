@@ -240,11 +240,13 @@ def read_quality_profiles(read_pairs: DataFrame, adapter: str = ADAPTER) -> Data
             F.struct(F.lit(2).alias("mate"), F.col("seq2").alias("seq"), F.col("qual2").alias("qual")),
         )),
     )
-    bases = mates.select("sample", "mate", "seq", F.posexplode(F.split("qual", "")).alias("_i", "_q"))
+    # Bases and qualities are split once and zipped: cutting one base at a time would rescan the read.
+    zipped = F.arrays_zip(F.split("seq", "").alias("b"), F.split("qual", "").alias("q"))
+    bases = mates.select("sample", "mate", F.posexplode(zipped).alias("_i", "_bq"))
     per_pos = bases.groupBy("sample", "mate", (F.col("_i") + 1).alias("position")).agg(
         F.count(F.lit(1)).alias("n_bases"),
-        F.sum(F.ascii("_q") - 33).alias("_qsum"),
-        F.count_if(F.col("seq").substr(F.col("_i") + 1, F.lit(1)) == "N").alias("_n"),
+        F.sum(F.ascii(F.col("_bq")["q"]) - 33).alias("_qsum"),
+        F.count_if(F.col("_bq")["b"] == "N").alias("_n"),
     )
     starts = mates.select("sample", "mate", F.locate(adapter, F.col("seq")).alias("position")).where(F.col("position") > 0)
     adapter_counts = starts.groupBy("sample", "mate", "position").agg(F.count(F.lit(1)).alias("_a"))
@@ -264,18 +266,25 @@ def read_quality_profiles(read_pairs: DataFrame, adapter: str = ADAPTER) -> Data
 
 
 def overrepresented_sequences(read_pairs: DataFrame, min_fraction_per_mille: int = 1) -> DataFrame:
-    """Per sample and mate, whole-read sequences seen at least twice and in more than 0.1% of reads."""
-    pairs = valid_pairs(read_pairs)
-    mates = pairs.select(
-        "sample",
+    """Per sample and mate, whole-read sequences seen at least twice and in more than 0.1% of reads.
+
+    Re-delivered copies share a read id, so counting distinct read ids per
+    sequence needs no separate de-duplication: the sequences are shuffled
+    once, after a map-side partial aggregate.
+    """
+    valid = read_pairs.where(pair_is_valid())
+    mates = valid.select(
+        "sample", "read_id",
         F.inline(F.array(
             F.struct(F.lit(1).alias("mate"), F.col("seq1").alias("sequence")),
             F.struct(F.lit(2).alias("mate"), F.col("seq2").alias("sequence")),
         )),
     )
-    totals = mates.groupBy("sample", "mate").agg(F.count(F.lit(1)).alias("_reads"))
-    counts = mates.where(F.col("sequence") != "").groupBy("sample", "mate", "sequence").agg(F.count(F.lit(1)).alias("count"))
-    frequent = counts.where(F.col("count") >= 2).join(totals, ["sample", "mate"])
+    totals = valid.groupBy("sample").agg(F.countDistinct("read_id").alias("_reads"))
+    counts = mates.where(F.col("sequence") != "").groupBy("sample", "mate", "sequence").agg(
+        F.countDistinct("read_id").alias("count")
+    )
+    frequent = counts.where(F.col("count") >= 2).join(totals, "sample")
     return frequent.where(F.col("count") * 1000 > F.col("_reads") * min_fraction_per_mille).select(
         "sample", F.col("mate").cast("int"), "sequence", "count",
         (F.col("count") / F.col("_reads") * F.lit(100.0)).alias("percent"),
