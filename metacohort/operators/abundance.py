@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metacohort.functions.joins import dimension
 from metacohort.operators.catalogue import catalogue_vocabulary, counted_classes
 
 LABEL_COLUMNS = ["contig_len", "level", "classification"]
@@ -30,8 +29,8 @@ def contig_feature_counts(calls: DataFrame, catalogue: DataFrame) -> DataFrame:
     a contig keeps a NULL row of a kind only when it has no feature of that
     kind.  Everything after the shuffle by ``(sample, contig)`` reuses it.
     """
-    classes = dimension(
-        counted_classes(catalogue).groupBy(F.col("aro_id").alias("_aro")).agg(F.collect_list("drug_class").alias("_classes"))
+    classes = counted_classes(catalogue).groupBy(F.col("aro_id").alias("_aro")).agg(
+        F.collect_list("drug_class").alias("_classes")
     )
     per_call = (
         calls.select("sample", "contig", "ARO_ID", "ARO_name")
@@ -68,7 +67,7 @@ def drug_class_abundance(calls: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def class_calls(calls: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per call and drug class it counts for: ``(sample, contig, query, drug_class)``."""
-    classes = dimension(counted_classes(catalogue).select(F.col("aro_id").alias("_aro"), "drug_class"))
+    classes = counted_classes(catalogue).select(F.col("aro_id").alias("_aro"), "drug_class")
     return calls.select("sample", "contig", "query", "ARO_ID").join(classes, F.col("ARO_ID") == F.col("_aro")).select(
         "sample", "contig", "query", "drug_class"
     )
@@ -108,7 +107,7 @@ def possible_matrix(matrix: DataFrame, catalogue: DataFrame) -> DataFrame:
             F.collect_list(F.when(F.col("feature").isNotNull(), F.struct("feature", "hits")))
         ).alias("_hits")
     )
-    vocab = dimension(feature_vocabulary(catalogue))
+    vocab = feature_vocabulary(catalogue)
     return per_kind.join(vocab, "feature_kind").select(
         "sample", "contig", *LABEL_COLUMNS, "n_args", "feature_kind", "feature",
         F.coalesce(F.try_element_at(F.col("_hits"), F.col("feature")), F.lit(0).cast("long")).alias("hits"),

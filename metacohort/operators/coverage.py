@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metacohort.functions.joins import dimension
 from metacohort.functions.sam import SECONDARY, SUPPLEMENTARY, UNMAPPED, has_none, ref_span
 
 PRIMARY_MAPPED_EXCLUDED = UNMAPPED | SECONDARY | SUPPLEMENTARY
@@ -85,7 +84,7 @@ def arg_read_mapping(alignments: DataFrame, catalogue: DataFrame) -> DataFrame:
     per_gene = recs.groupBy("sample", "aro_id").agg(
         F.count(F.lit(1)).alias("mapped_reads"), F.avg("mapq").alias("mean_mapq")
     )
-    lengths = dimension(catalogue.select("aro_id", "ref_length"))
+    lengths = catalogue.select("aro_id", "ref_length")
     iv = recs.join(lengths, "aro_id").select(
         "sample", "aro_id",
         F.greatest(F.col("pos"), F.lit(1)).alias("s"),

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metacohort.functions.joins import dimension
 from metacohort.sources.tables import HIT_FIELDS
 
 HIT_COLUMNS = [n for n, _ in HIT_FIELDS]
@@ -159,7 +158,7 @@ def aro_of(target):
 
 def annotate_calls(calls: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add ``contig`` and ``ARO_ID`` and the catalogue fields (NULL for ids the catalogue lacks)."""
-    dim = dimension(catalogue.select(F.col("aro_id").alias("ARO_ID"), *CATALOGUE_FIELDS))
+    dim = catalogue.select(F.col("aro_id").alias("ARO_ID"), *CATALOGUE_FIELDS)
     enriched = calls.withColumn("contig", contig_of(F.col("query"))).withColumn("ARO_ID", aro_of(F.col("target")))
     return enriched.join(dim, "ARO_ID", "left").select(
         "sample", "query", "contig", "target", "ARO_ID", *HIT_COLUMNS[2:], "hit_rank", *CATALOGUE_FIELDS

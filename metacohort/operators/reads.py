@@ -28,12 +28,13 @@ MATE1_UNMAPPED, MATE2_UNMAPPED, EXCLUDED_BITS = 77, 141, 3584
 
 
 def _phred_at_least(q: int) -> str:
-    """Regex class of Phred+33 characters with quality >= q (valid range ends at 'J')."""
-    return f"[{chr(33 + q)}-~]" if chr(33 + q) not in "-]^\\" else f"[\\{chr(33 + q)}-~]"
+    """Regex class of Phred+33 characters with quality >= q."""
+    return f"[\\x{33 + q:02x}-~]"
 
 
 def _phred_below(q: int) -> str:
-    return f"[!-{chr(33 + q - 1)}]"
+    """Regex class of Phred+33 characters with quality < q."""
+    return f"[!-\\x{32 + q:02x}]"
 
 
 def mate_is_valid(seq: Column, qual: Column) -> Column:

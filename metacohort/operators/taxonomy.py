@@ -9,12 +9,9 @@ is written to the checkpoint folder, which keeps the plan short.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metacohort.functions.joins import dimension
 from metacohort.sources.scratch import materialize, materialize_at
 
 ROOT = 1
@@ -88,7 +85,7 @@ def _build_lineage_paths(taxonomy: DataFrame, max_rounds: int | None = None) ->
 def taxonomy_lineage(taxonomy: DataFrame) -> DataFrame:
     """Per taxid: ``lineage`` from the root down, ``depth`` and the ancestor id at each main rank."""
     paths = lineage_paths(taxonomy)
-    ranks = dimension(taxonomy.select(F.col("taxid").alias("_t"), F.col("rank").alias("_r")))
+    ranks = taxonomy.select(F.col("taxid").alias("_t"), F.col("rank").alias("_r"))
     exploded = paths.select("taxid", F.posexplode_outer("path").alias("_i", "_t"))
     tagged = exploded.join(ranks, "_t", "left")
     agg = [
@@ -134,7 +131,7 @@ def rank_features(taxonomy: DataFrame) -> DataFrame:
 def _build_rank_features(taxonomy: DataFrame) -> DataFrame:
     paths = lineage_paths(taxonomy)
     info = taxonomy.select(F.col("taxid").alias("_t"), F.col("rank").alias("_r"), F.col("name").alias("_n"))
-    exploded = paths.select("taxid", F.posexplode("path").alias("_i", "_t")).join(dimension(info), "_t", "left")
+    exploded = paths.select("taxid", F.posexplode("path").alias("_i", "_t")).join(info, "_t", "left")
     agg = []
     for r in MAIN_RANKS:
         agg.append(F.max_by(F.struct(F.col("_t").alias("id"), F.col("_n").alias("name")), F.when(F.col("_r") == r, -F.col("_i"))).alias(r))
@@ -155,7 +152,7 @@ def distinct_calls(calls: DataFrame, seq_kind: str) -> DataFrame:
 
 def classify_by_rank(calls: DataFrame, features: DataFrame) -> DataFrame:
     """One row per call and main rank: the taxon it counts for, or one of the three special rows."""
-    dim = dimension(features)
+    dim = features
     classified = F.col("status") == "C"
     joined = calls.select("sample", "status", "taxid").join(dim, "taxid", "left")
     known = classified & F.col("is_virus").isNotNull()
@@ -198,7 +195,7 @@ def lineage_counts(calls: DataFrame, features: DataFrame) -> DataFrame:
 
     Unclassified calls and unknown taxids count under a NULL lineage; nothing is propagated to ancestors.
     """
-    dim = dimension(features.select("taxid", "lineage_names"))
+    dim = features.select("taxid", "lineage_names")
     joined = calls.select("sample", "status", "taxid").join(dim, "taxid", "left")
     lineage = F.when(F.col("status") == "C", F.col("lineage_names"))
     return joined.groupBy("sample", lineage.alias("lineage")).agg(F.count(F.lit(1)).alias("reads"))
@@ -209,10 +206,8 @@ def contig_labels(contig_calls: DataFrame, taxonomy: DataFrame, header_lengths:
 
     The taxid is looked up exactly, with no climb up the tree.
     """
-    dim = dimension(
-        taxonomy.where(F.col("rank").isin("species", "genus")).select(
-            "taxid", F.col("rank").alias("level"), F.col("name").alias("classification")
-        )
+    dim = taxonomy.where(F.col("rank").isin("species", "genus")).select(
+        "taxid", F.col("rank").alias("level"), F.col("name").alias("classification")
     )
     called = contig_calls.where(F.col("status") != "U").select("sample", F.col("seq_id").alias("contig"), "taxid")
     labelled = called.join(dim, "taxid", "inner")
@@ -257,11 +252,7 @@ def approx_richness(abundance_rows: DataFrame, lg_k: int = 14) -> DataFrame:
 
 def rank_rollup(items: DataFrame, features: DataFrame, key_cols: list[str]) -> DataFrame:
     """Explode rows carrying a ``taxid`` into one row per main rank with that rank's ancestor ``(taxon_id, taxon_name)``."""
-    dim = dimension(features.select("taxid", *MAIN_RANKS))
+    dim = features.select("taxid", *MAIN_RANKS)
     joined = items.join(dim, "taxid", "inner")
     per_rank = [F.struct(F.lit(r).alias("rank"), F.col(r)["id"].alias("taxon_id"), F.col(r)["name"].alias("taxon_name")) for r in MAIN_RANKS]
     return joined.select(*key_cols, F.inline(F.array(*per_rank))).where(F.col("taxon_id").isNotNull())
-
-
-def log2_rounds(n: int) -> int:
-    return max(1, math.ceil(math.log2(max(n, 2)))) + 1
