@@ -3,14 +3,15 @@
 Sequences are translated in six frames; their amino-acid k-mers (stops and
 unknown residues excluded) are equi-joined with the k-mers of reference
 proteins labelled with taxids.  For each sequence the taxa sharing the most
-distinct k-mers win, and the call is their lowest common ancestor: the last
-node of the common prefix of their root-to-node lineages.  Sequences with
+distinct k-mers win, and the call is their lowest common ancestor: the
+deepest node on which all their root-to-node lineages agree, found by
+aggregation, so a k-mer shared by many taxa never gathers them in one row.  Sequences with
 no shared k-mer are unclassified (``U``, taxid 0).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metacohort.functions.seq import six_frame_translations
@@ -29,14 +30,6 @@ def reference_index(reference: DataFrame, k: int = K) -> DataFrame:
     return protein_kmers(reference, "protein", k, ["taxid"]).distinct()
 
 
-def common_prefix(a: Column, b: Column) -> Column:
-    """The longest common prefix of two arrays."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    first_diff = F.array_position(same, F.lit(False))
-    n = F.when(first_diff > 0, first_diff - 1).otherwise(F.least(F.size(a), F.size(b)))
-    return F.slice(a, 1, n)
-
-
 def classify(seqs: DataFrame, index: DataFrame, lineages: DataFrame, k: int = K) -> DataFrame:
     """Call every ``(sample, seq_kind, seq_id)`` of ``seqs`` (one row per DNA string, mates as two rows).
 
@@ -49,11 +42,15 @@ def classify(seqs: DataFrame, index: DataFrame, lineages: DataFrame, k: int = K)
     shared = kmers.join(index, "kmer").groupBy(*keys, "taxid").agg(F.count(F.lit(1)).alias("score"))
     best = shared.withColumn("_top", F.max("score").over(Window.partitionBy(*keys))).where(F.col("score") == F.col("_top"))
     with_lineage = best.join(lineages.select("taxid", "lineage").where(F.col("lineage").isNotNull()), "taxid")
-    lca = with_lineage.groupBy(*keys).agg(
-        F.max("score").alias("score"),
-        F.reduce(F.collect_list("lineage"), F.array().cast("array<bigint>"), lambda acc, x: F.when(F.size(acc) == 0, x).otherwise(common_prefix(acc, x))).alias("_path"),
+    # The LCA without gathering the tied lineages: at each depth, count the tied lineages reaching it and
+    # check they agree on the node there; agreement runs from the root down, so the deepest such depth is the LCA.
+    tied = with_lineage.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max("score").alias("score"))
+    nodes = with_lineage.select(*keys, F.posexplode("lineage").alias("_d", "_node"))
+    per_depth = nodes.groupBy(*keys, "_d").agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_node").alias("_lo"), F.max("_node").alias("_hi")
     )
-    called = lca.select(*keys, F.element_at("_path", -1).alias("taxid"), "score").where(F.col("taxid").isNotNull())
+    agreed = per_depth.join(tied, keys).where((F.col("_c") == F.col("_n")) & (F.col("_lo") == F.col("_hi")))
+    called = agreed.groupBy(*keys).agg(F.max_by("_lo", "_d").alias("taxid"), F.max("score").alias("score"))
     all_seqs = seqs.select(*keys).distinct()
     out = all_seqs.join(called, keys, "left")
     return out.select(
