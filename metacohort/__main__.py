@@ -9,6 +9,7 @@ from metacohort.plans.pipelines import PIPELINES
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen pipelines."""
     p = argparse.ArgumentParser(prog="metacohort", description="Run cohort pipelines over a folder of tables.")
     p.add_argument("pipeline", choices=[*PIPELINES, "all"])
     p.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")

@@ -11,10 +11,12 @@ SECONDARY, QC_FAIL, DUPLICATE, SUPPLEMENTARY = 256, 512, 1024, 2048
 
 
 def has_all(flag: Column, bits: int) -> Column:
+    """All of ``bits`` are set in ``flag``."""
     return (flag.bitwiseAND(F.lit(bits))) == F.lit(bits)
 
 
 def has_none(flag: Column, bits: int) -> Column:
+    """None of ``bits`` is set in ``flag``."""
     return (flag.bitwiseAND(F.lit(bits))) == F.lit(0)
 
 

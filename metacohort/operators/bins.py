@@ -84,6 +84,7 @@ def taxonomy_ranks(mags: DataFrame) -> DataFrame:
 
 
 def contig_lengths(contigs: DataFrame) -> DataFrame:
+    """Sequence length of every distinct contig."""
     return contigs.dropDuplicates(["sample", "contig"]).select("sample", "contig", F.length("seq").cast("long").alias("length"))
 
 

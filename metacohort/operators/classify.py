@@ -21,6 +21,7 @@ AMINO = "ACDEFGHIKLMNPQRSTVWY"
 
 
 def protein_kmers(df: DataFrame, col: str, k: int, keep: list[str]) -> DataFrame:
+    """Every amino-acid k-mer without stop or unknown residue, one row each."""
     pattern = f"(?=([{AMINO}]{{{k}}}))"
     return df.select(*keep, F.explode(F.regexp_extract_all(F.col(col), F.lit(pattern), 1)).alias("kmer"))
 

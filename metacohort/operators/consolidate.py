@@ -37,6 +37,7 @@ def bin_score(marker_counts: dict[str, int], expected: int = MARKERS_EXPECTED) -
 
 
 def n50(lengths: list[int]) -> int:
+    """N50 of a list of lengths."""
     total = sum(lengths)
     running = 0
     for x in sorted(lengths, reverse=True):

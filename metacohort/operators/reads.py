@@ -43,6 +43,7 @@ def mate_is_valid(seq: Column, qual: Column) -> Column:
 
 
 def pair_is_valid() -> Column:
+    """Both mates pass :func:`mate_is_valid`."""
     return mate_is_valid(F.col("seq1"), F.col("qual1")) & mate_is_valid(F.col("seq2"), F.col("qual2"))
 
 
@@ -99,6 +100,7 @@ def mate_passes(seq: Column, qual: Column, phred: int = PHRED, min_len: int = MI
 
 
 def pair_passes(phred: int = PHRED, min_len: int = MIN_LEN) -> Column:
+    """Both mates pass :func:`mate_passes`."""
     return mate_passes(F.col("seq1"), F.col("qual1"), phred, min_len) & mate_passes(
         F.col("seq2"), F.col("qual2"), phred, min_len
     )
@@ -159,6 +161,7 @@ def pair_metrics(read_pairs: DataFrame) -> DataFrame:
 
 
 def stats_aggs() -> list[Column]:
+    """Per-sample sums behind the read statistics, from :func:`pair_metric_rows` rows."""
     valid, kept = F.col("valid"), F.col("valid") & F.col("kept")
     return [
         (F.count_if(valid) * 2).alias("reads_before"),

@@ -22,6 +22,7 @@ UNCLASSIFIED = "unclassified"
 
 
 def unassigned_label(rank: str) -> str:
+    """Name of the row counting calls with no ancestor at ``rank``."""
     return f"cannot be assigned to a (non-viral) {rank}"
 
 

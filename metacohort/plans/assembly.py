@@ -10,44 +10,54 @@ from metacohort.sources.tables import Tables
 
 
 def ingest_contigs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contigs with a clean sequence and the length and coverage fields of their headers."""
     return ctg.ingest_contigs(Tables(spark, tables_dir).contigs)
 
 
 def ingest_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct alignment records with mate, mapped and primary flags and the reference span."""
     return ctg.ingest_alignments(Tables(spark, tables_dir).alignments)
 
 
 def contig_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample: contig count, total size, longest, mean and N50 of contigs of at least 300 bases."""
     return ctg.contig_stats(Tables(spark, tables_dir).contigs)
 
 
 def mapped_read_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample: distinct alignment records placed on its own contigs."""
     return ctg.mapped_read_count(Tables(spark, tables_dir).alignments)
 
 
 def contig_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per contig: mean and variance of read depth over its end-trimmed positions, for binning."""
     t = Tables(spark, tables_dir)
     return coverage.contig_coverage(t.contigs, t.alignments)
 
 
 def contig_overlap_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assembly-graph edges between contig ends that overlap exactly, on either strand."""
     return graph.overlap_graph(Tables(spark, tables_dir).contigs)
 
 
 def contig_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per contig: the connected group of the assembly graph it belongs to, and its size."""
     return graph.graph_components(Tables(spark, tables_dir).contigs)
 
 
 def find_orfs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six-frame open reading frames of every contig, translated into proteins."""
     return orfs.find_orfs(Tables(spark, tables_dir).contigs)
 
 
 def map_reads_to_contigs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clean read mate: its best ungapped placement on the sample's contigs by shared k-mers."""
     t = Tables(spark, tables_dir)
     return mapping.map_mates(rd.clean_pairs(t.read_pairs, t.alignments), t.contigs)
 
 
 def arg_read_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample and resistance gene: reads mapped to its reference, coverage and mapping quality."""
     t = Tables(spark, tables_dir)
     return coverage.arg_read_mapping(t.alignments, t.catalogue)
 

@@ -41,28 +41,34 @@ def calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The resistance catalogue, one row per ARO id, with drug classes and antibiotics as lists."""
     return cat.ingest_catalogue(Tables(spark, tables_dir).catalogue)
 
 
 def catalogue_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct drug classes, gene names and antibiotics of the catalogue."""
     return cat.catalogue_vocabulary(Tables(spark, tables_dir).catalogue)
 
 
 def drug_class_abundance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per contig with calls: calls in all and per drug class."""
     t = Tables(spark, tables_dir)
     return abundance.drug_class_abundance(hits.call_args(t.protein_hits, t.catalogue), t.catalogue)
 
 
 def gene_abundance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per contig with calls: calls in all and per gene name."""
     t = Tables(spark, tables_dir)
     return abundance.gene_abundance(hits.call_args(t.protein_hits, t.catalogue), t.catalogue)
 
 
 def contig_header_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contig name and length from each contig's header line."""
     return ctg.header_lengths(Tables(spark, tables_dir).contigs)
 
 
 def labels_from(t: Tables) -> DataFrame:
+    """Species or genus labels of the contigs of a table folder."""
     contig_calls = tax.distinct_calls(t.taxon_calls, "contig")
     return tax.contig_labels(contig_calls, t.taxonomy, ctg.header_lengths(t.contigs))
 
@@ -73,6 +79,7 @@ def contig_taxon_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matrix_from(t: Tables) -> DataFrame:
+    """The cohort resistance matrix (long form) of a table folder."""
     called = hits.call_args(t.protein_hits, t.catalogue)
     return abundance.cohort_matrix(labels_from(t), abundance.contig_feature_counts(called, t.catalogue))
 
@@ -94,6 +101,7 @@ def cohort_present_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_resistance_by_organism(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample, taxon label and drug class: contigs and calls."""
     return abundance.resistance_by_organism(matrix_from(Tables(spark, tables_dir)))
 
 
@@ -103,6 +111,7 @@ def cohort_sample_count(t: Tables) -> DataFrame:
 
 
 def drug_class_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drug class across the cohort: samples, contigs and calls carrying it."""
     t = Tables(spark, tables_dir)
     called = hits.call_args(t.protein_hits, t.catalogue)
     return abundance.drug_class_prevalence(abundance.drug_class_abundance(called, t.catalogue), cohort_sample_count(t))

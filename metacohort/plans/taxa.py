@@ -11,6 +11,7 @@ from metacohort.sources.tables import Tables
 
 
 def taxonomy_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every taxonomy node with its path from the root and its ancestor at each main rank."""
     return tax.taxonomy_lineage(Tables(spark, tables_dir).taxonomy)
 
 
@@ -19,28 +20,34 @@ def _abundance(t: Tables, kind: str) -> DataFrame:
 
 
 def read_taxon_abundance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample, rank and taxon: read counts and shares, with the special rows."""
     return _abundance(Tables(spark, tables_dir), "read")
 
 
 def contig_taxon_abundance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample, rank and taxon: contig counts and shares, with the special rows."""
     return _abundance(Tables(spark, tables_dir), "contig")
 
 
 def read_lineage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample: read counts per full taxonomic path."""
     t = Tables(spark, tables_dir)
     return tax.lineage_counts(tax.distinct_calls(t.taxon_calls, "read"), tax.rank_features(t.taxonomy))
 
 
 def sample_species_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample: species richness and Shannon and Simpson indices of reads."""
     return tax.species_diversity(_abundance(Tables(spark, tables_dir), "read"))
 
 
 def taxon_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rank and taxon across the cohort: samples, reads and mean share."""
     t = Tables(spark, tables_dir)
     return tax.taxon_prevalence(_abundance(t, "read"), cohort_sample_count(t))
 
 
 def approx_taxon_richness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample and rank: an estimate of the number of distinct taxa."""
     return tax.approx_richness(_abundance(Tables(spark, tables_dir), "read"))
 
 

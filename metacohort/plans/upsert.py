@@ -151,6 +151,7 @@ def upsert_cohort_matrix(spark: SparkSession, tables_dir: str, store: str) -> di
 
 
 def store_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the stored matrix for a table folder lives, under the checkpoint root."""
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
     return scratch_path(spark, "cohort_matrix", tag)
 

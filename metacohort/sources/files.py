@@ -26,6 +26,7 @@ def normalize_path(path: Column) -> Column:
 
 
 def parent_dir(path: Column) -> Column:
+    """The folder part of a path."""
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
 

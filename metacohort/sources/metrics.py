@@ -33,6 +33,7 @@ def _files(sample_files: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def read_qc_reports(spark: SparkSession, sample_files: DataFrame) -> DataFrame:
+    """Read and base counts and Q30 rate from each sample's QC JSON report."""
     files, paths = _files(sample_files)
     docs = spark.read.schema(QC_SCHEMA).option("multiLine", True).json(paths).select(
         normalize_path(F.col("_metadata.file_path")).alias("file"), "summary"

@@ -82,6 +82,7 @@ def write_wide(long_df: DataFrame, path: str, keys: list[str], feature: str, val
 
 
 def fastq_lines(read_id, seq, qual):
+    """The four FASTQ lines of one record."""
     return F.concat_ws("\n", F.concat(F.lit("@"), read_id), seq, F.lit("+"), qual)
 
 

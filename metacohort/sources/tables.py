@@ -58,6 +58,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one table in a table folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -74,6 +74,7 @@ def _run(query_df: DataFrame, mode: str, checkpoint: str, handler) -> None:
 
 
 def best_hits_table(spark: SparkSession, tables_dir: str) -> ChangelogTable:
+    """The maintained call table of a hit folder."""
     return ChangelogTable(os.path.join(job_dir(spark, "best_hits", tables_dir), "table"), ["sample", "query"], CALL_SCHEMA)
 
 
@@ -117,6 +118,7 @@ def streaming_best_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def qc_counts_table(spark: SparkSession, tables_dir: str) -> ChangelogTable:
+    """The maintained per-sample QC sums of a read folder."""
     return ChangelogTable(os.path.join(job_dir(spark, "read_qc", tables_dir), "table"), ["sample"], QC_SUMS_SCHEMA)
 
 
@@ -145,6 +147,7 @@ def streaming_read_qc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def taxon_counts_table(spark: SparkSession, tables_dir: str) -> ChangelogTable:
+    """The maintained per-sample taxon counts of a classification folder."""
     return ChangelogTable(
         os.path.join(job_dir(spark, "taxon_counts", tables_dir), "table"),
         ["sample", "rank", "taxon_id", "taxon_name"], TAXON_COUNT_SCHEMA,
