@@ -46,18 +46,25 @@ def label_propagation_bins(contigs: DataFrame, genes: DataFrame, min_len: int =
     seeds = carriers.join(seed_marker, ["sample", "marker"]).select("sample", "contig", F.col("contig").alias("label"))
     labels = materialize(seeds.distinct(), "lp-labels")
 
-    for _ in range(max_rounds):
-        votes = edges.join(labels.select("sample", F.col("contig").alias("v"), "label"), ["sample", "v"])
-        votes = votes.join(labels.select("sample", F.col("contig").alias("u")), ["sample", "u"], "left_anti")
+    def advance(current: DataFrame) -> DataFrame:
+        votes = edges.join(current.select("sample", F.col("contig").alias("v"), "label"), ["sample", "v"])
+        votes = votes.join(current.select("sample", F.col("contig").alias("u")), ["sample", "u"], "left_anti")
         tally = votes.groupBy("sample", "u", "label").agg(F.count(F.lit(1)).alias("n"))
         best = Window.partitionBy("sample", "u").orderBy(F.col("n").desc(), "label")
         new = tally.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).select(
             "sample", F.col("u").alias("contig"), "label"
         )
-        new = materialize(new, "lp-new")
-        if new.limit(1).count() == 0:
+        return current.unionByName(new)
+
+    # Labels never change once set, so the count of labelled contigs tells when a round changed nothing;
+    # two rounds are composed per written state.
+    n_labelled = labels.count()
+    for _ in range(max_rounds):
+        nxt = materialize(advance(advance(labels)), "lp-labels")
+        n = nxt.count()
+        if n == n_labelled:
             break
-        labels = materialize(labels.unionByName(new), "lp-labels")
+        labels, n_labelled = nxt, n
     else:
         raise RuntimeError(f"label propagation did not settle in {max_rounds} rounds")
 

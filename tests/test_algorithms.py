@@ -131,3 +131,22 @@ def test_bin_relative_abundance_sums_to_100(spark, sf_dir):
     sums = df.groupBy("sample").agg(F.sum("relative_abundance").alias("s")).collect()
     assert sums and all(abs(r.s - 100.0) < 1e-9 for r in sums)
     assert df.count() == bins.consolidate_bins(spark, sf_dir).select("sample", "bin").distinct().count()
+
+
+def test_label_propagation_rounds_are_synchronous(spark):
+    # Made-up contigs whose 5-base ends overlap (names give o = 5): A-X, X-B, Y-X and B-Y.
+    mid = "T" * 30
+    seqs = {
+        "k5_1": "GGTTG" + mid + "ACGTA",  # A, seed
+        "k5_2": "CATGC" + mid + "TTCAG",  # B, seed
+        "k5_3": "ACGTA" + mid + "CATGC",  # X: neighbours A, B and Y
+        "k5_4": "TTCAG" + mid + "ACGTA",  # Y: neighbours X and B
+    }
+    contigs = _contigs(spark, [("s1", c, f">{c}", s) for c, s in seqs.items()])
+    genes = spark.createDataFrame(
+        [("s1", "k5_1_1", "k5_1", 1, 30, "+", "M", "scg01"), ("s1", "k5_2_1", "k5_2", 1, 30, "+", "M", "scg01")],
+        "sample string, gene string, contig string, start long, end long, strand string, protein string, marker string",
+    )
+    got = sorted((r.contig, r.bin) for r in binning.label_propagation_bins(contigs, genes, min_len=10, min_bin=10).collect())
+    # Round one: X ties between both seeds and takes the smaller label; Y sees only B labelled, not X's new label.
+    assert got == [("k5_1", "bin_k5_1"), ("k5_2", "bin_k5_2"), ("k5_3", "bin_k5_1"), ("k5_4", "bin_k5_2")]
