@@ -38,6 +38,8 @@ def overlap_graph(contigs: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every ``(sample, node)`` with the smallest node name of its connected component.
 
+    Nodes that appear only in ``edges`` are labelled too.
+
     Minimum-label propagation with pointer jumping: each round a node takes
     the smallest label among itself and its neighbours, then the label of its
     label.  The fixed point is the component minimum whatever the order of
@@ -46,7 +48,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """
     und = edges.select("sample", "u", "v").unionByName(edges.select("sample", F.col("v").alias("u"), F.col("u").alias("v")))
     und = materialize(und.where(F.col("u") != F.col("v")).distinct(), "cc-edges")
-    labels = materialize(nodes.select("sample", "node").distinct().withColumn("label", F.col("node")), "cc-labels")
+    # Only nodes with edges take part in the rounds; an isolated node is its own component.
+    linked = und.select("sample", F.col("u").alias("node")).distinct()
+    isolated = nodes.select("sample", "node").distinct().join(linked, ["sample", "node"], "left_anti").withColumn(
+        "label", F.col("node")
+    )
+    labels = materialize(linked.withColumn("label", F.col("node")), "cc-labels")
 
     def step(current):
         nb = und.join(current.select("sample", F.col("node").alias("v"), F.col("label").alias("_nl")), ["sample", "v"])
@@ -66,7 +73,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
             F.col("label") != F.col("_old")
         )
         if changed.limit(1).count() == 0:
-            return nxt
+            return nxt.unionByName(isolated)
         labels = nxt
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
