@@ -4,8 +4,9 @@ The overlaps are those of a document-by-n-gram matrix with itself, worked out
 in blocks that size bounds keep small:
 
 1. Two similar sets share one of the first few n-grams of either, in any fixed
-   order; how few follows from the set's size.  Common n-grams come last in
-   the order, so they rarely bring documents together.
+   order; how few follows from the set's size.  N-grams of short words and
+   those that many texts share come last in the order, so they rarely bring
+   documents together.
 2. Documents that share such an n-gram form a block, split further by set
    size.  A block's product is taken on bit vectors that hold every n-gram's
    parity: they differ in no more bits than the sets do in n-grams, so pairs
@@ -32,18 +33,24 @@ from metacohort.llm.text import read_table
 from metacohort.llm.word_hashes import mix, words
 from metacohort.sources.scratch import materialize
 
-BITS = 2048
+BITS = 1024
 BLOCK = 2000  # documents of a large cluster that are compared with as many others in one task
 COMMON = 20_000  # n-grams that may be moved to the end of the order
 
 
 def ngrams(texts: list[str], n: int) -> list[np.ndarray]:
-    """The sorted distinct n-gram hashes of every text; a shorter text is one n-gram."""
+    """The sorted distinct n-gram hashes of every text; a shorter text is one n-gram.
+
+    A hash starts with a number that falls with the words' length, so the
+    n-grams of long words, which tend to be rare, come first.
+    """
     w = words(texts, ignore_case=True)
     ends = np.searchsorted(w.text, np.arange(len(texts) + 1))
-    grams = np.zeros(max(0, len(w.hashes) - n + 1), np.uint64)
+    grams, size = (np.zeros(max(0, len(w.hashes) - n + 1), t) for t in (np.uint64, np.int64))
     for k in range(n):
         grams = mix(grams + w.hashes[k : k + len(grams)])
+        size += w.size[k : k + len(grams)]
+    grams = (grams >> np.uint64(6)) | ((63 - np.minimum(size, 63)).astype(np.uint64) << np.uint64(58))
     out = []
     for a, b in zip(ends[:-1], ends[1:]):
         if b - a >= n:
@@ -122,7 +129,8 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
 
 def _firsts(docs: DataFrame, n: int, near: Similarity, common: np.ndarray) -> DataFrame:
     """The first n-grams of every document, common ones last, and its parity bits."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.sort(common))
+    # the largest number ends the list, so that every search finds a place
+    shared = docs.sparkSession.sparkContext.broadcast(np.append(np.sort(common), np.uint64(2**64 - 1)))
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = shared.value
@@ -131,7 +139,7 @@ def _firsts(docs: DataFrame, n: int, near: Similarity, common: np.ndarray) -> Da
             for texts in in_groups(f["text"].tolist()):
                 keys, bits = [], []
                 for s in ngrams(texts, n):
-                    late = np.isin(s, last, kind="sort") if len(last) else np.zeros(len(s), bool)
+                    late = last[np.searchsorted(last, s)] == s
                     keys.append(np.concatenate([s[~late], s[late]])[: near.first(len(s)) if len(s) else 0].view(np.int64))
                     bits.append(parity(s).tobytes())
                 yield pd.DataFrame({"doc_id": f["doc_id"].to_numpy(np.int64)[done : done + len(texts)], "keys": keys, "bits": bits})

@@ -49,6 +49,7 @@ class Words:
     """The words between white space of some texts, in order."""
 
     hashes: np.ndarray
+    size: np.ndarray  # in bytes
     text: np.ndarray  # the index of each word's text
     line: np.ndarray  # the number of its line in that text, from 0
 
@@ -65,4 +66,4 @@ def words(texts: list[str], ignore_case: bool = False) -> Words:
     text = np.searchsorted(first, start, side="right") - 1
     breaks = np.flatnonzero(data == 10)
     line = np.searchsorted(breaks, start) - np.searchsorted(breaks, first)[text]
-    return Words(mix(Rolling(_BYTE[data]).hash(start, end) + (end - start).astype(np.uint64)), text, line)
+    return Words(mix(Rolling(_BYTE[data]).hash(start, end) + (end - start).astype(np.uint64)), end - start, text, line)
