@@ -105,8 +105,10 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     firsts = lines.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     firsts = materialize(firsts, "first_lines")
     copies = lines.join(firsts.where("n > 1"), ["hash", "check"]).where(place > F.col("first")).select("doc_id", "line")
-    halves = lines.join(firsts, ["hash", "check"]).where(place == F.col("first")).select("doc_id", "line", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = halves.groupBy("half").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("half")
+    halves = lines.join(firsts, ["hash", "check"]).where(place == F.col("first")).select(
+        "doc_id", "line", "hash", F.explode(F.array_distinct("halves")).alias("half")
+    )
+    shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a < b").select("half")
     asked = halves.join(shared, "half").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     keys = variants(texts.join(materialize(asked, "lines_with_shared_half"), "doc_id"), min_words)
     # whole lines come first within a key, then variants by the word left out
