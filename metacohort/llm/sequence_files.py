@@ -3,8 +3,9 @@
 ``input_ids`` and ``mask`` are fixed-size lists, so the sequences of a record
 batch lie in memory as one block: a mapped file gives any sequence without
 copying or decoding.  Documents follow each other through the sequences; the
-``documents`` column names those that begin in a sequence, and the mask is 0
-for the padding after a file's last document.
+``documents`` column names those that begin in a sequence, and the mask is
+false for the padding after a file's last document.  Ids take two bytes where
+the vocabulary allows, masks a bit.
 """
 
 from __future__ import annotations
@@ -38,27 +39,30 @@ _WS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(rf"[{_WS}]?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\x00-@\[-`{{-\x7f]|\Z)|[{_WS}]?[^{_WS}]+|[{_WS}]+(?=[{_WS}][^{_WS}])|[{_WS}]+")
 
 
-def schema(length: int) -> pa.Schema:
+def schema(length: int, small: bool) -> pa.Schema:
+    """``small``: ids fit in two bytes."""
     document = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
-    return pa.schema([("input_ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)), ("documents", pa.list_(document))])
+    return pa.schema([("input_ids", pa.list_(pa.uint16() if small else pa.uint32(), length)), ("mask", pa.list_(pa.bool_(), length)), ("documents", pa.list_(document))])
 
 
 @lru_cache(maxsize=2)
-def _store(tokenizer_file: str) -> PieceStore:
-    """One store per Python worker, kept between its tasks."""
+def _store(tokenizer_file: str) -> tuple[PieceStore, bool]:
+    """A store of encoded pieces, and whether all ids fit in two bytes: once per Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
-    return PieceStore(lambda pieces: (e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
+    store = PieceStore(lambda pieces: (e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
+    return store, tokenizer.get_vocab_size() <= 65_536
 
 
 class SequenceWriter:
     """Packs documents into sequences of ``length`` ids and writes them in batches."""
 
-    def __init__(self, stream, length: int = LENGTH, rows: int = ROWS):
-        self.length, self.rows, self.schema = length, rows, schema(length)
+    def __init__(self, stream, length: int = LENGTH, rows: int = ROWS, small: bool = False):
+        self.length, self.rows, self.schema = length, rows, schema(length, small)
+        self.kind = np.uint16 if small else np.uint32
         self.out = pa.ipc.new_stream(stream, self.schema)
         self.waiting: list[np.ndarray] = []
         self.documents: list[tuple] = []
@@ -72,10 +76,10 @@ class SequenceWriter:
             self._write((self.n - self.written) // self.length)
 
     def _write(self, sequences: int) -> None:
-        ids = np.concatenate(self.waiting).astype(np.uint32)
+        ids = np.concatenate(self.waiting).astype(self.kind)
         size, rest = sequences * self.length, len(ids)
-        block, mask = np.zeros(size, np.uint32), np.zeros(size, np.uint8)
-        block[: min(rest, size)], mask[:rest] = ids[:size], 1
+        block, mask = np.zeros(size, self.kind), np.zeros(size, bool)
+        block[: min(rest, size)], mask[:rest] = ids[:size], True
         here = [d for d in self.documents if d[1] < self.written + size]
         row = [(d[1] - self.written) // self.length for d in here]
         offsets = np.searchsorted(row, np.arange(sequences + 1)).astype(np.int32)
@@ -103,13 +107,13 @@ class SequenceFile:
     def __len__(self) -> int:
         return int(self.ends[-1]) if self.batches else 0
 
-    def __getitem__(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, k: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Ids and mask of sequence ``k``, as views of the file's memory."""
         if not 0 <= k < len(self):
             raise IndexError(k)
         b = int(np.searchsorted(self.ends, k, side="right"))
         batch, row = self.batches[b], k - (int(self.ends[b - 1]) if b else 0)
-        return tuple(batch.column(c)[row].values.to_numpy() for c in (0, 1))
+        return batch.column(0)[row].values.to_numpy(), batch.column(1)[row].values
 
 
 def write_sequences(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -> DataFrame:
@@ -122,13 +126,13 @@ def write_sequences(docs: DataFrame, tokenizer_file: str, length: int = LENGTH)
     folder = fresh_scratch_path(docs.sparkSession, "sequences")
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, path, writer = _store(tokenizer_file), None, None
+        (store, small), path, writer = _store(tokenizer_file), None, None
         for f in frames:
             ids = iter(f["doc_id"].astype("Int64").array)
             for texts in in_groups(f["text"].tolist()):
                 if writer is None:
                     path, stream = create(folder, ".arrow")
-                    writer = SequenceWriter(stream, length)
+                    writer = SequenceWriter(stream, length, small=small)
                 for tokens in store.lookup([_PIECE.findall(t) for t in texts]):
                     doc_id = next(ids)
                     writer.add(None if doc_id is pd.NA else int(doc_id), np.append(tokens, np.int32(END_ID)))
@@ -151,7 +155,7 @@ def read_documents(files: DataFrame) -> DataFrame:
             for path, base in zip(f["path"], f["start"]):
                 open_docs: list[list] = []  # documents that go on: id, start, tokens, tokens left, checksum
                 for batch in pa.ipc.open_stream(open_file(path)):
-                    ids = batch.column(0).flatten().to_numpy()
+                    ids = batch.column(0).flatten().to_numpy().astype(np.uint32)
                     open_docs += [[d["doc_id"], d["start"], d["n_tokens"], d["n_tokens"], 0] for d in batch.column(2).flatten().to_pylist()]
                     at, done = 0, 0
                     for d in open_docs:
