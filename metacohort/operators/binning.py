@@ -13,11 +13,10 @@ from metacohort.operators.graph import connected_components, overlap_graph
 from metacohort.sources.scratch import materialize
 
 MIN_BIN_BASES = 100_000
-MAX_ROUNDS = 500
 
 
 def label_propagation_bins(contigs: DataFrame, genes: DataFrame, min_len: int = 300,
-                           min_bin: int = MIN_BIN_BASES, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                           min_bin: int = MIN_BIN_BASES) -> DataFrame:
     """Spread labels from seed contigs along the overlap graph; label groups of ``min_bin`` bases become bins.
 
     Seeds are the contigs carrying the sample's most widespread marker (ties
@@ -59,14 +58,12 @@ def label_propagation_bins(contigs: DataFrame, genes: DataFrame, min_len: int =
     # Labels never change once set, so the count of labelled contigs tells when a round changed nothing;
     # two rounds are composed per written state.
     n_labelled = labels.count()
-    for _ in range(max_rounds):
+    while True:
         nxt = materialize(advance(advance(labels)), "lp-labels")
         n = nxt.count()
         if n == n_labelled:
             break
         labels, n_labelled = nxt, n
-    else:
-        raise RuntimeError(f"label propagation did not settle in {max_rounds} rounds")
 
     sized = labels.join(ctg, ["sample", "contig"])
     totals = sized.groupBy("sample", "label").agg(F.sum("length").alias("_bases"))

@@ -204,3 +204,11 @@ def bin_relative_abundance(bin_contigs: DataFrame, depth: DataFrame, mags: DataF
     return per_bin.withColumn("relative_abundance", ratio(F.col("mean_depth"), total) * F.lit(100.0)).join(
         mag_keys, ["sample", "bin"], "left"
     ).select("sample", "bin", F.coalesce(F.col("is_mag"), F.lit(False)).alias("is_mag"), "bases", "mean_depth", "relative_abundance")
+
+
+def taxonomy_report(bin_taxonomy: DataFrame) -> DataFrame:
+    """Distinct classifications of every bin: its name and six classification columns."""
+    return bin_taxonomy.select(
+        "sample", F.col("user_genome").alias("bin"), "classification", "closest_genome_reference",
+        "closest_genome_reference_radius", "closest_genome_ani", "closest_genome_af", "classification_method",
+    ).distinct()

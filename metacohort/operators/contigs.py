@@ -28,7 +28,7 @@ def ingest_contigs(contigs: DataFrame) -> DataFrame:
     header_len = F.regexp_extract(header, r"len=(\d+)", 1)
     multi = F.regexp_extract(header, r"multi=([0-9]*\.?[0-9]+(?:[eE][-+]?[0-9]+)?)", 1)
     return (
-        contigs.where(F.col("seq").rlike("^[ACGTN]*$"))
+        contigs.where(F.col("seq").rlike(r"^[ACGTN]*\z"))
         .dropDuplicates(["sample", "contig"])
         .select(
             "sample", "contig",

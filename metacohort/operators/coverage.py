@@ -18,9 +18,9 @@ TRIM_ENDS = 75
 
 
 def primary_records(alignments: DataFrame, ref_set: str) -> DataFrame:
-    """Distinct mapped, primary records of one reference set, with their reference span."""
+    """Distinct mapped, primary records of one reference set, with their reference span (0 without a CIGAR)."""
     recs = alignments.where((F.col("ref_set") == ref_set) & has_none(F.col("flag"), PRIMARY_MAPPED_EXCLUDED)).distinct()
-    return recs.withColumn("span", ref_span(F.col("cigar")))
+    return recs.withColumn("span", F.coalesce(ref_span(F.col("cigar")), F.lit(0)))
 
 
 def depth_sums(intervals: DataFrame, keys: list[str]) -> DataFrame:
@@ -71,8 +71,8 @@ def contig_coverage(contigs: DataFrame, alignments: DataFrame, trim_ends: int =
     num = W.cast("decimal(38,0)") * s2 - s1.cast("decimal(38,0)") * s1.cast("decimal(38,0)")
     return out.select(
         "sample", "contig", "contig_len",
-        (s1 / W).alias("mean_depth"),
-        (num.cast("double") / (W * W).cast("double")).alias("var_depth"),
+        F.when(W > 0, s1 / F.greatest(W, F.lit(1))).otherwise(0.0).alias("mean_depth"),
+        F.when(W > 0, num.cast("double") / F.greatest(W * W, F.lit(1)).cast("double")).otherwise(0.0).alias("var_depth"),
     )
 
 

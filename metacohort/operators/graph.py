@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metacohort.functions.components import connected
 from metacohort.functions.seq import revcomp
-from metacohort.sources.scratch import materialize
-
-MAX_ROUNDS = 200
 
 
 def contig_ends(contigs: DataFrame) -> DataFrame:
@@ -35,47 +33,19 @@ def overlap_graph(contigs: DataFrame) -> DataFrame:
     return src.join(dst, ["sample", "o", "_end"]).select("sample", "src", "src_strand", "dst", "dst_strand").distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every ``(sample, node)`` with the smallest node name of its connected component.
 
-    Nodes that appear only in ``edges`` are labelled too.
-
-    Minimum-label propagation with pointer jumping: each round a node takes
-    the smallest label among itself and its neighbours, then the label of its
-    label.  The fixed point is the component minimum whatever the order of
-    work, so the result does not depend on partitioning.  State is written
-    out each round to keep plans short.
+    Nodes that appear only in ``edges`` are labelled too.  Isolated nodes take
+    no part in the search.
     """
-    und = edges.select("sample", "u", "v").unionByName(edges.select("sample", F.col("v").alias("u"), F.col("u").alias("v")))
-    und = materialize(und.where(F.col("u") != F.col("v")).distinct(), "cc-edges")
-    # Only nodes with edges take part in the rounds; an isolated node is its own component.
-    linked = und.select("sample", F.col("u").alias("node")).distinct()
-    isolated = nodes.select("sample", "node").distinct().join(linked, ["sample", "node"], "left_anti").withColumn(
-        "label", F.col("node")
+    end = lambda c: F.struct("sample", F.col(c).alias("node"))
+    linked = connected(edges.select(end("u").alias("u"), end("v").alias("v"))).select(
+        "node.sample", "node.node", F.col("component.node").alias("label")
     )
-    labels = materialize(linked.withColumn("label", F.col("node")), "cc-labels")
-
-    def step(current):
-        nb = und.join(current.select("sample", F.col("node").alias("v"), F.col("label").alias("_nl")), ["sample", "v"])
-        nb_min = nb.groupBy("sample", F.col("u").alias("node")).agg(F.min("_nl").alias("_m"))
-        moved = current.join(nb_min, ["sample", "node"], "left").select(
-            "sample", "node", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label"),
-        )
-        hop = moved.select("sample", F.col("node").alias("label"), F.col("label").alias("_hop"))
-        return moved.join(hop, ["sample", "label"], "left").select(
-            "sample", "node", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
-        )
-
-    for _ in range(max_rounds):
-        # Two propagation steps per written round keep the plan short and halve the writes.
-        nxt = materialize(step(step(labels)), "cc-labels")
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), ["sample", "node"]).where(
-            F.col("label") != F.col("_old")
-        )
-        if changed.limit(1).count() == 0:
-            return nxt.unionByName(isolated)
-        labels = nxt
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    known = nodes.select("sample", "node").union(edges.select("sample", "u")).distinct()
+    alone = known.join(linked, ["sample", "node"], "left_anti").withColumn("label", F.col("node"))
+    return linked.unionByName(alone)
 
 
 def graph_components(contigs: DataFrame) -> DataFrame:

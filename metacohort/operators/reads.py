@@ -39,7 +39,7 @@ def _phred_below(q: int) -> str:
 
 def mate_is_valid(seq: Column, qual: Column) -> Column:
     """Sequence of ``ACGTN``, Phred+33 quality ``!``..``J`` of the same length."""
-    return (F.length(seq) == F.length(qual)) & seq.rlike("^[ACGTN]*$") & qual.rlike("^[!-J]*$")
+    return (F.length(seq) == F.length(qual)) & seq.rlike(r"^[ACGTN]*\z") & qual.rlike(r"^[!-J]*\z")
 
 
 def pair_is_valid() -> Column:
@@ -57,8 +57,8 @@ def invalid_pairs(read_pairs: DataFrame) -> DataFrame:
     def reason(seq, qual, mate):
         return (
             F.when(F.length(seq) != F.length(qual), F.lit(f"mate{mate}: quality length differs"))
-            .when(~seq.rlike("^[ACGTN]*$"), F.lit(f"mate{mate}: sequence letter outside ACGTN"))
-            .when(~qual.rlike("^[!-J]*$"), F.lit(f"mate{mate}: quality outside Phred+33 0..41"))
+            .when(~seq.rlike(r"^[ACGTN]*\z"), F.lit(f"mate{mate}: sequence letter outside ACGTN"))
+            .when(~qual.rlike(r"^[!-J]*\z"), F.lit(f"mate{mate}: quality outside Phred+33 0..41"))
         )
     why = F.coalesce(reason(F.col("seq1"), F.col("qual1"), 1), reason(F.col("seq2"), F.col("qual2"), 2))
     nulls = F.when(F.col("seq1").isNull() | F.col("qual1").isNull() | F.col("seq2").isNull() | F.col("qual2").isNull(),
@@ -246,7 +246,7 @@ def read_quality_profiles(read_pairs: DataFrame, adapter: str = ADAPTER) -> Data
     )
     # Bases and qualities are split once and zipped: cutting one base at a time would rescan the read.
     zipped = F.arrays_zip(F.split("seq", "").alias("b"), F.split("qual", "").alias("q"))
-    bases = mates.select("sample", "mate", F.posexplode(zipped).alias("_i", "_bq"))
+    bases = mates.where(F.length("seq") > 0).select("sample", "mate", F.posexplode(zipped).alias("_i", "_bq"))
     per_pos = bases.groupBy("sample", "mate", (F.col("_i") + 1).alias("position")).agg(
         F.count(F.lit(1)).alias("n_bases"),
         F.sum(F.ascii(F.col("_bq")["q"]) - 33).alias("_qsum"),

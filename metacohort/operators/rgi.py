@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metacohort.sources.files import _match_files, normalize_path
+from metacohort.sources.files import _match_files, listed_files, normalize_path
 
 MIN_REFERENCE_SHARE = 15.0
 TOOL_COLUMNS = {
@@ -33,8 +33,7 @@ DOUBLE_COLUMNS = {"Best_Identities", "Percentage Length of Reference Sequence",
 
 def read_tool_tables(spark: SparkSession, files: DataFrame, keys: list[str]) -> DataFrame:
     """Tab-separated tool tables with a header; ``files`` names ``keys`` (e.g. sample, MAG) and ``path``."""
-    f = files.select(*keys, normalize_path(F.col("path")).alias("file"))
-    paths = [r.file for r in f.select("file").distinct().collect()]
+    f, paths = listed_files(files, *keys)
     raw = spark.read.option("header", True).option("sep", "\t").csv(paths).withColumn(
         "file", normalize_path(F.col("_metadata.file_path"))
     )
@@ -45,8 +44,7 @@ def read_tool_tables(spark: SparkSession, files: DataFrame, keys: list[str]) ->
 
 def read_details(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Detail JSON files (one object per file: ``ORF_ID -> ID -> {evalue}``) as ``(sample, ORF_ID, ID, evalue)``."""
-    f = files.select("sample", normalize_path(F.col("path")).alias("file"))
-    paths = [r.file for r in f.select("file").distinct().collect()]
+    f, paths = listed_files(files, "sample")
     docs = spark.read.text(paths, wholetext=True).select(normalize_path(F.col("_metadata.file_path")).alias("file"), "value")
     parsed = _match_files(docs, f).select(
         "sample", F.explode(F.from_json("value", "map<string, map<string, struct<evalue: double>>>")).alias("ORF_ID", "hits")

@@ -9,6 +9,8 @@ is written to the checkpoint folder, which keeps the plan short.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,22 +31,22 @@ def unassigned_label(rank: str) -> str:
 _PATHS: dict[tuple[str, str], str] = {}
 
 
-def lineage_paths(taxonomy: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def lineage_paths(taxonomy: DataFrame) -> DataFrame:
     """Per taxid, ``path``: taxids from the node up to the root (root last), or NULL when the chain is broken.
 
     A chain is broken when a parent is missing or the parent links cycle.
-    The result is materialised once per session and taxonomy content.
+    ``known`` holds the same as far as the chain goes.  The result is materialised once per session and taxonomy content.
     """
     spark = taxonomy.sparkSession
     key = (spark.sparkContext.applicationId, taxonomy_fingerprint(taxonomy))
     if key in _PATHS:
         return spark.read.parquet(_PATHS[key])
-    built, path = _build_lineage_paths(taxonomy, max_rounds)
+    built, path = _build_lineage_paths(taxonomy)
     _PATHS[key] = path
     return built
 
 
-def _build_lineage_paths(taxonomy: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def _build_lineage_paths(taxonomy: DataFrame) -> DataFrame:
     nodes = taxonomy.select("taxid", "parent").dropDuplicates(["taxid"])
     state = nodes.select(
         "taxid",
@@ -53,10 +55,8 @@ def _build_lineage_paths(taxonomy: DataFrame, max_rounds: int | None = None) ->
         (F.col("taxid") == ROOT).alias("done"),
         F.lit(False).alias("broken"),
     )
-    if max_rounds is None:
-        max_rounds = 64
     state = materialize(state, "lineage")
-    for step in range(max_rounds):
+    for step in count():
         pending = state.where(~F.col("done") & ~F.col("broken"))
         if step % 2 == 0 and pending.limit(1).count() == 0:
             break
@@ -80,7 +80,8 @@ def _build_lineage_paths(taxonomy: DataFrame, max_rounds: int | None = None) ->
         if step % 2 == 1:
             # Two doubling steps per written round: the plan stays short and half the writes are saved.
             state = materialize(state, "lineage")
-    return materialize_at(state.select("taxid", F.when(F.col("done"), F.col("path")).alias("path")), "lineage-paths")
+    whole = F.when(F.col("done"), F.col("path"))
+    return materialize_at(state.select("taxid", whole.alias("path"), F.array_distinct("path").alias("known")), "lineage-paths")
 
 
 def taxonomy_lineage(taxonomy: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def rank_features(taxonomy: DataFrame) -> DataFrame:
 def _build_rank_features(taxonomy: DataFrame) -> DataFrame:
     paths = lineage_paths(taxonomy)
     info = taxonomy.select(F.col("taxid").alias("_t"), F.col("rank").alias("_r"), F.col("name").alias("_n"))
-    exploded = paths.select("taxid", F.posexplode("path").alias("_i", "_t")).join(info, "_t", "left")
+    exploded = paths.select("taxid", F.posexplode("known").alias("_i", "_t")).join(info, "_t", "left")
     agg = []
     for r in MAIN_RANKS:
         agg.append(F.max_by(F.struct(F.col("_t").alias("id"), F.col("_n").alias("name")), F.when(F.col("_r") == r, -F.col("_i"))).alias(r))
@@ -151,11 +152,19 @@ def distinct_calls(calls: DataFrame, seq_kind: str) -> DataFrame:
     return calls.where(F.col("seq_kind") == seq_kind).dropDuplicates(["sample", "seq_kind", "seq_id"])
 
 
+def count_calls(calls: DataFrame) -> DataFrame:
+    """``n`` calls per sample, status and taxid: few rows, so that what follows never moves the calls."""
+    return calls.groupBy("sample", "status", "taxid").agg(F.count(F.lit(1)).alias("n"))
+
+
 def classify_by_rank(calls: DataFrame, features: DataFrame) -> DataFrame:
-    """One row per call and main rank: the taxon it counts for, or one of the three special rows."""
+    """One row per row of ``calls`` and main rank: the taxon it counts for, or one of the three special rows.
+
+    ``calls`` has ``sample``, ``status``, ``taxid`` and ``n``, the number of calls that a row stands for.
+    """
     dim = features
     classified = F.col("status") == "C"
-    joined = calls.select("sample", "status", "taxid").join(dim, "taxid", "left")
+    joined = calls.select("sample", "status", "taxid", "n").join(dim, "taxid", "left")
     known = classified & F.col("is_virus").isNotNull()
     per_rank = []
     for r in MAIN_RANKS:
@@ -168,7 +177,7 @@ def classify_by_rank(calls: DataFrame, features: DataFrame) -> DataFrame:
             .otherwise(taxon["name"])
         )
         per_rank.append(F.struct(F.lit(r).alias("rank"), tid.alias("taxon_id"), tname.alias("taxon_name")))
-    return joined.select("sample", F.inline(F.array(*per_rank)))
+    return joined.select("sample", "n", F.inline(F.array(*per_rank)))
 
 
 def with_percent(counts: DataFrame) -> DataFrame:
@@ -185,8 +194,8 @@ def taxon_abundance(calls: DataFrame, features: DataFrame) -> DataFrame:
     ``calls`` are distinct calls of one kind; ``features`` comes from :func:`rank_features`.
     Counting is a partial-then-final aggregate, so a dominant taxon costs no more than any other.
     """
-    counts = classify_by_rank(calls, features).groupBy("sample", "rank", "taxon_id", "taxon_name").agg(
-        F.count(F.lit(1)).alias("reads")
+    counts = classify_by_rank(count_calls(calls), features).groupBy("sample", "rank", "taxon_id", "taxon_name").agg(
+        F.sum("n").alias("reads")
     )
     return with_percent(counts)
 
@@ -197,9 +206,9 @@ def lineage_counts(calls: DataFrame, features: DataFrame) -> DataFrame:
     Unclassified calls and unknown taxids count under a NULL lineage; nothing is propagated to ancestors.
     """
     dim = features.select("taxid", "lineage_names")
-    joined = calls.select("sample", "status", "taxid").join(dim, "taxid", "left")
+    joined = count_calls(calls).join(dim, "taxid", "left")
     lineage = F.when(F.col("status") == "C", F.col("lineage_names"))
-    return joined.groupBy("sample", lineage.alias("lineage")).agg(F.count(F.lit(1)).alias("reads"))
+    return joined.groupBy("sample", lineage.alias("lineage")).agg(F.sum("n").alias("reads"))
 
 
 def contig_labels(contig_calls: DataFrame, taxonomy: DataFrame, header_lengths: DataFrame) -> DataFrame:

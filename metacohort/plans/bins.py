@@ -113,3 +113,8 @@ def bin_relative_abundance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bins.bin_relative_abundance(
         consolidated_from(t), coverage.contig_coverage(t.contigs, t.alignments), bins.select_mags(summary_from(t))
     )
+
+
+def bin_taxonomy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bin's taxonomic classification, bacteria and archaea in one table, repeated rows once."""
+    return bins.taxonomy_report(Tables(spark, tables_dir).bin_taxonomy)

@@ -94,3 +94,9 @@ SELECT s.sample, coalesce(c.U, 0) AS n_reads_after_filtering, coalesce(a.n, 0) A
 FROM samples s LEFT JOIN clean_s c USING (sample) LEFT JOIN agg a USING (sample) LEFT JOIN n50 USING (sample)
 LEFT JOIN mapped m USING (sample) LEFT JOIN nb USING (sample) LEFT JOIN nm USING (sample)
 """
+
+BIN_TAXONOMY_REPORT_SQL = """
+SELECT DISTINCT sample, user_genome AS bin, classification, closest_genome_reference, closest_genome_reference_radius,
+       closest_genome_ani, closest_genome_af, classification_method
+FROM bin_taxonomy
+"""

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from metacohort.operators.abundance import MATRIX_COLUMNS
 from metacohort.plans.resistance import matrix_from
 from metacohort.session import scratch_path
+from metacohort.sources.files import qualified_uri
 from metacohort.sources.tables import SCHEMAS, Tables
 
 PER_SAMPLE_INPUTS = ["protein_hits", "taxon_calls", "contigs"]
@@ -79,11 +80,14 @@ def _manifests(spark: SparkSession, store: str) -> DataFrame | None:
 
 
 def current_manifest(spark: SparkSession, store: str) -> DataFrame:
-    """The manifest of the latest committed run (empty before the first)."""
+    """The manifest of the latest committed run (empty before the first, and when no sample is left).
+
+    Every run also has a row without a sample, so that a run which removed all samples counts as the latest.
+    """
     m = _manifests(spark, store)
     if m is None:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return m.where(F.col("run") == m.select(F.max("run")).scalar())
+    return m.where((F.col("run") == m.select(F.max("run")).scalar()) & F.col("sample").isNotNull())
 
 
 def stored_matrix(spark: SparkSession, store: str) -> DataFrame:
@@ -97,7 +101,7 @@ def stored_matrix(spark: SparkSession, store: str) -> DataFrame:
         data = spark.read.schema(schema).parquet(os.path.join(store, "data"))
     except AnalysisException:
         return spark.createDataFrame([], _matrix_schema())
-    return data.join(F.broadcast(manifest), ["run", "sample"], "left_semi").select(MATRIX_COLUMNS)
+    return data.join(manifest, ["run", "sample"], "left_semi").select(MATRIX_COLUMNS)
 
 
 def _matrix_schema() -> T.StructType:
@@ -143,6 +147,7 @@ def upsert_cohort_matrix(spark: SparkSession, tables_dir: str, store: str) -> di
         (r.sample, r.fingerprint, run if r.sample in set(changed) else r.data_run, run)
         for r in diff if r.fingerprint is not None
     ]
+    manifest.append((None, None, run, run))
     (
         spark.createDataFrame(manifest, MANIFEST_SCHEMA).drop("run").coalesce(1)
         .write.parquet(os.path.join(store, "manifest", f"run={run}"))
@@ -152,7 +157,7 @@ def upsert_cohort_matrix(spark: SparkSession, tables_dir: str, store: str) -> di
 
 def store_dir(spark: SparkSession, tables_dir: str) -> str:
     """Where the stored matrix for a table folder lives, under the checkpoint root."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(qualified_uri(spark, tables_dir).encode()).hexdigest()[:16]
     return scratch_path(spark, "cohort_matrix", tag)
 
 

@@ -20,6 +20,35 @@ from metacohort.operators.reads import invalid_pairs, pair_is_valid
 from metacohort.sources.tables import HIT_FIELDS
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute, encoded URI with its scheme, the way Spark names scanned files."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(hadoop_path).toUri().toString()
+
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file``, ``folder``, or None when nothing is there."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hadoop_path):
+        return None
+    return "file" if files.getFileStatus(hadoop_path).isFile() else "folder"
+
+
+def listed_files(sheet: DataFrame, *keys: str) -> tuple[DataFrame, list[str]]:
+    """The files that ``sheet`` lists in ``path``: rows of ``keys`` and ``file``, the name it has in a scan, and the paths.
+
+    Raises FileNotFoundError when a listed path doesn't exist.
+    """
+    spark = sheet.sparkSession
+    paths = [r.path for r in sheet.select("path").distinct().collect()]
+    if missing := [p for p in paths if path_kind(spark, p) is None]:
+        raise FileNotFoundError(", ".join(sorted(missing)))
+    names = spark.createDataFrame([(p, qualified_uri(spark, p).rstrip("/")) for p in paths], "path string, file string")
+    return sheet.select(*keys, "path").join(names, "path").select(*keys, normalize_path(F.col("file")).alias("file")), paths
+
+
 def normalize_path(path: Column) -> Column:
     """Path text without a ``file:`` scheme, so sheet paths and scanned paths compare equal."""
     return F.regexp_replace(path, r"^file:(//)?", "")
@@ -33,7 +62,7 @@ def parent_dir(path: Column) -> Column:
 def _match_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Attach the sheet row naming each scanned file, either the file itself or its folder (an equi-join)."""
     keyed = lines.withColumn("_key", F.explode(F.array_distinct(F.array(F.col("file"), parent_dir(F.col("file"))))))
-    return keyed.join(F.broadcast(files.withColumnRenamed("file", "_key")), "_key").drop("_key")
+    return keyed.join(files.withColumnRenamed("file", "_key"), "_key").drop("_key")
 
 
 def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -47,7 +76,7 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     splits = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return raw.join(F.broadcast(offsets.select("file", "block", "_offset", "_first")), ["file", "block"]).select(
+    return raw.join(offsets.select("file", "block", "_offset", "_first"), ["file", "block"]).select(
         "file", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"), "value"
     )
 
@@ -77,12 +106,12 @@ def read_fastq_pairs(spark: SparkSession, sheet: DataFrame) -> Loaded:
 
     Records are four lines; mates are joined on read id within a sample.
     Malformed records, unpaired mates and pairs failing validation go to the
-    quarantine with a reason.  Only the sheet is broadcast.
+    quarantine with a reason.
     """
-    files = sheet.select("sample", F.lit(1).alias("mate"), F.col("fq1").alias("path")).unionByName(
+    mates = sheet.select("sample", F.lit(1).alias("mate"), F.col("fq1").alias("path")).unionByName(
         sheet.select("sample", F.lit(2).alias("mate"), F.col("fq2").alias("path"))
-    ).select("sample", "mate", normalize_path(F.col("path")).alias("file"))
-    paths = [r.file for r in files.select("file").distinct().collect()]
+    )
+    files, paths = listed_files(mates, "sample", "mate")
     records = _match_files(_fastq_records(numbered_lines(spark, paths)), files)
     well_formed = (
         F.col("head").startswith("@") & F.col("plus").startswith("+") & F.col("seq").isNotNull()
@@ -106,8 +135,9 @@ def read_fastq_pairs(spark: SparkSession, sheet: DataFrame) -> Loaded:
 
 def read_fasta(spark: SparkSession, paths: list[str]) -> DataFrame:
     """FASTA records as ``(file, id, header, seq)``: ``header`` is the line after ``>``, ``seq`` joins the rest."""
-    recs = spark.read.option("lineSep", ">").text(paths).select(
-        normalize_path(F.col("_metadata.file_path")).alias("file"), "value"
+    # A record starts with ">" at the start of a line; only a file's first record keeps it.
+    recs = spark.read.option("lineSep", "\n>").text(paths).select(
+        normalize_path(F.col("_metadata.file_path")).alias("file"), F.regexp_replace("value", r"^\s*>", "").alias("value")
     )
     recs = recs.where(F.col("value") != "")
     header = F.regexp_replace(F.substring_index("value", "\n", 1), r"\r$", "")
@@ -118,19 +148,17 @@ def read_fasta(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def read_contigs_fasta(spark: SparkSession, sample_files: DataFrame) -> Loaded:
     """Contigs of each sample (``sample``, ``path``); records whose sequence is not ``ACGTN`` are quarantined."""
-    files = sample_files.select("sample", normalize_path(F.col("path")).alias("file"))
-    paths = [r.file for r in files.select("file").distinct().collect()]
+    files, paths = listed_files(sample_files, "sample")
     recs = _match_files(read_fasta(spark, paths), files).select(
         "sample", F.col("id").alias("contig"), F.concat(F.lit(">"), F.col("header")).alias("header"), "seq"
     )
-    ok = F.col("seq").rlike("^[ACGTN]*$")
+    ok = F.col("seq").rlike(r"^[ACGTN]*\z")
     return Loaded(recs.where(ok), recs.where(~ok).withColumn("reason", F.lit("sequence letter outside ACGTN")))
 
 
 def read_sam(spark: SparkSession, sample_files: DataFrame) -> DataFrame:
     """Alignment records from SAM text (``sample``, ``ref_set``, ``path``); header lines starting with ``@`` are skipped."""
-    files = sample_files.select("sample", "ref_set", normalize_path(F.col("path")).alias("file"))
-    paths = [r.file for r in files.select("file").distinct().collect()]
+    files, paths = listed_files(sample_files, "sample", "ref_set")
     lines = spark.read.text(paths).select(normalize_path(F.col("_metadata.file_path")).alias("file"), "value")
     body = lines.where(~F.col("value").startswith("@") & (F.col("value") != ""))
     f = F.split("value", "\t")
@@ -145,8 +173,7 @@ def read_hits(spark: SparkSession, sample_files: DataFrame) -> Loaded:
 
     Rows whose fields do not parse into the hit schema are quarantined.
     """
-    files = sample_files.select("sample", normalize_path(F.col("path")).alias("file"))
-    paths = [r.file for r in files.select("file").distinct().collect()]
+    files, paths = listed_files(sample_files, "sample")
     lines = _match_files(numbered_lines(spark, paths), files)
     f = F.split(F.regexp_replace("value", r"\r$", ""), "\t")
     cols = [f[i].try_cast(t).alias(n) if not isinstance(t, T.StringType) else f[i].alias(n) for i, (n, t) in enumerate(HIT_FIELDS)]
@@ -191,12 +218,12 @@ def read_taxdump(spark: SparkSession, nodes_path: str, names_path: str) -> DataF
 
 def read_bin_files(spark: SparkSession, sample_dirs: DataFrame) -> DataFrame:
     """Raw binner output as ``bin_lines``: every line of every file under each ``(sample, binner, path)`` folder."""
-    dirs = sample_dirs.select("sample", "binner", normalize_path(F.col("path")).alias("dir"))
-    paths = [r.dir for r in dirs.collect()]
+    dirs, paths = listed_files(sample_dirs, "sample", "binner")
+    dirs = dirs.withColumnRenamed("file", "dir")
     lines = spark.read.text(paths).select(
         normalize_path(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"),
     )
-    return lines.withColumn("dir", parent_dir(F.col("file"))).join(F.broadcast(dirs), "dir").select(
+    return lines.withColumn("dir", parent_dir(F.col("file"))).join(dirs, "dir").select(
         "sample", "binner", "file_name", "line"
     )

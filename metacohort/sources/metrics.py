@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metacohort.sources.files import _match_files, normalize_path, numbered_lines
+from metacohort.sources.files import _match_files, listed_files, normalize_path, numbered_lines
 
 QC_SCHEMA = (
     "summary struct<before_filtering: struct<total_reads: bigint>, "
@@ -28,8 +28,7 @@ ASSEMBLY_LINE = r"(\d+) contigs, total (\d+) bp, min (\d+) bp, max (\d+) bp, avg
 
 
 def _files(sample_files: DataFrame) -> tuple[DataFrame, list[str]]:
-    files = sample_files.select("sample", normalize_path(F.col("path")).alias("file"))
-    return files, [r.file for r in files.select("file").distinct().collect()]
+    return listed_files(sample_files, "sample")
 
 
 def read_qc_reports(spark: SparkSession, sample_files: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metacohort.sources.files import _match_files, normalize_path, numbered_lines
+from metacohort.sources.files import _match_files, listed_files, normalize_path, numbered_lines
 from metacohort.sources.tables import SCHEMAS
 
 TRAILER_ROWS = 3
@@ -24,8 +24,7 @@ CALL_COLUMNS = [("status", T.StringType()), ("seq_id", T.StringType()), ("taxid"
 
 
 def _lines(spark: SparkSession, sample_files: DataFrame) -> DataFrame:
-    files = sample_files.select("sample", normalize_path(F.col("path")).alias("file"))
-    paths = [r.file for r in files.select("file").distinct().collect()]
+    files, paths = listed_files(sample_files, "sample")
     lines = _match_files(numbered_lines(spark, paths), files)
     return lines.withColumn("fields", F.split(F.regexp_replace("value", r"\r$", ""), "\t"))
 
@@ -49,9 +48,7 @@ def read_result_table(spark: SparkSession, kind: str, sample_files: DataFrame) -
         "file", F.transform("fields", lambda h: F.lower(F.trim(h))).alias("header")
     )
     sizes = lines.groupBy("file").agg(F.max("line_no").alias("last"))
-    body = lines.where((F.col("line_no") > 0) & (F.col("value") != "")).join(F.broadcast(headers), "file").join(
-        F.broadcast(sizes), "file"
-    )
+    body = lines.where((F.col("line_no") > 0) & (F.col("value") != "")).join(headers, "file").join(sizes, "file")
     cols = []
     for f in schema.fields:
         at = F.array_position(F.col("header"), F.lit(f.name.lower()))
@@ -71,8 +68,7 @@ def merge_bin_taxonomy(spark: SparkSession, manifests: DataFrame) -> DataFrame:
     loaded and the tables are stacked, repeated rows kept.  A sample without
     such a step or files contributes no rows.
     """
-    files = manifests.select("sample", normalize_path(F.col("path")).alias("file"))
-    paths = [r.file for r in files.select("file").distinct().collect()]
+    files, paths = listed_files(manifests, "sample")
     docs = spark.read.schema(MANIFEST_SCHEMA).option("multiLine", True).json(paths).select(
         normalize_path(F.col("_metadata.file_path")).alias("file"), "steps"
     )

@@ -106,7 +106,8 @@ def write_fastq_pairs(pairs: DataFrame, path: str, partitions: int | None = None
 
 
 def write_fasta(records: DataFrame, path: str, partition_by: list[str], header: str = "contig", seq: str = "seq") -> None:
-    """Gzip FASTA, one folder per value of ``partition_by`` (e.g. sample and bin); ``header`` follows ``>``."""
+    """Gzip FASTA, one file per value of ``partition_by`` (e.g. sample and bin); ``header`` follows ``>``."""
     value = F.concat(F.lit(">"), F.col(header), F.lit("\n"), F.col(seq))
-    out = records.select(*partition_by, F.col(header).alias("_h"), value.alias("value")).sortWithinPartitions(*partition_by, "_h")
+    out = records.select(*partition_by, F.col(header).alias("_h"), value.alias("value"))
+    out = out.repartition(*partition_by).sortWithinPartitions(*partition_by, "_h")
     _writer(out.select(*partition_by, "value"), partition_by).option("compression", "gzip").text(path)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from metacohort.operators import hits, reads as rd, taxonomy as tax
 from metacohort.session import scratch_path
+from metacohort.sources.files import path_kind, qualified_uri
 from metacohort.sources.tables import SCHEMAS, load, table_path
 from metacohort.streaming.changelog import DELETED, ChangelogTable
 
@@ -47,7 +48,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one cohort table as a file stream: a folder of Parquet files, or a single file in ``tables_dir``."""
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
-    if os.path.isfile(path):
+    if path_kind(spark, path) == "file":
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(tables_dir)
     return reader.parquet(path)
 
@@ -58,7 +59,7 @@ STATE_VERSION = "2"
 
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """State folder of one streaming job over one input folder, under the checkpoint root."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(qualified_uri(spark, tables_dir).encode()).hexdigest()[:16]
     return scratch_path(spark, "streams", f"{job}-v{STATE_VERSION}", tag)
 
 
@@ -160,7 +161,7 @@ def run_taxon_counts(spark: SparkSession, tables_dir: str) -> ChangelogTable:
     features = tax.rank_features(load(spark, tables_dir, "taxonomy"))
     calls = stream_table(spark, tables_dir, "taxon_calls").where(F.col("seq_kind") == "read")
     distinct = calls.dropDuplicates(["sample", "seq_kind", "seq_id"])
-    rows = tax.classify_by_rank(distinct, features)
+    rows = tax.classify_by_rank(distinct.withColumn("n", F.lit(1)), features)
     counts = rows.groupBy("sample", "rank", "taxon_id", "taxon_name").agg(F.count(F.lit(1)).alias("reads"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

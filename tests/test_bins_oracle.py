@@ -10,6 +10,7 @@ CASES = [
     ("bin_membership", R.bin_membership, Q.BIN_MEMBERSHIP_SQL),
     ("bin_summary", R.bin_summary, Q.BIN_SUMMARY_SQL),
     ("select_mags", R.select_mags, Q.SELECT_MAGS_SQL),
+    ("bin_taxonomy_report", R.bin_taxonomy_report, Q.BIN_TAXONOMY_REPORT_SQL),
     ("mag_taxonomy_ranks", R.mag_taxonomy_ranks, Q.MAG_TAXONOMY_RANKS_SQL),
     ("binner_agreement", R.binner_agreement, Q.BINNER_AGREEMENT_SQL),
     ("assembly_summary", R.assembly_summary, Q.ASSEMBLY_SUMMARY_SQL),

@@ -61,10 +61,11 @@ def test_search_finds_itself_first(spark):
     rows = {r.query: r for r in search.search_proteins(q, db, k=6).where(F.col("hit_rank") % 16 == 1).collect()}
     assert rows["g_1"].target == "T0" and rows["g_1"].pident == 100.0 and rows["g_1"].length == 80
     assert rows["g_2"].target == "T2" and rows["g_2"].mismatch == 1
-    # Low-complexity stretches are masked: a homopolymer alone seeds nothing.
+    # Low-complexity stretches seed hits like any other.
     poly = spark.createDataFrame([("s1", "g_3", "A" * 40)], "sample string, query string, protein string")
     polydb = spark.createDataFrame([("P", "A" * 60)], "target string, protein string")
-    assert search.search_proteins(poly, polydb, k=6).count() == 0
+    hit = search.search_proteins(poly, polydb, k=6).select("target", "length", "mismatch").collect()
+    assert [tuple(r) for r in hit] == [("P", 40, 0)]
 
 
 def test_tool_logs_are_parsed(spark):
