@@ -57,3 +57,12 @@ def test_interrupted_run_leaves_table_unchanged(spark, sf_dir):
     resistance.cohort_resistance_matrix(spark, sf_dir).limit(5).write.partitionBy("sample").parquet(orphan)
     assert _rows(upsert.stored_matrix(spark, store)) == before
     assert upsert.upsert_cohort_matrix(spark, sf_dir, store) == {"recomputed": [], "removed": []}
+
+
+def test_withdrawing_every_sample_empties_the_table(spark, sf_dir):
+    store = tempfile.mkdtemp(prefix="upsert-store-", dir="/tmp")
+    upsert.upsert_cohort_matrix(spark, sf_dir, store)
+    none = _variant(spark, sf_dir, lambda name, df: df.limit(0) if "sample" in df.columns else df)
+    assert upsert.upsert_cohort_matrix(spark, none, store) == {"recomputed": [], "removed": ["s1", "s2"]}
+    assert upsert.stored_matrix(spark, store).count() == 0
+    assert upsert.upsert_cohort_matrix(spark, none, store) == {"recomputed": [], "removed": []}
