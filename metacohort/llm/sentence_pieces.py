@@ -165,7 +165,7 @@ def load(model_file: str) -> tuple[PieceModel, PieceStore, list[bytes]]:
     # trained merges are numbered downwards from 0; log probabilities are not whole numbers
     bpe = all(s == int(s) for s in scores.values())
     model = PieceModel(scores, normal, byte_ids, p.unk_id(), bpe)
-    return model, PieceStore(model.encode, max_ids=1_000_000), model.table()
+    return model, PieceStore(model.encode, max_ids=2_000_000), model.table()
 
 
 def words_of(text: str) -> list[str]:
