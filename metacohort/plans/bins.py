@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metacohort.operators import abundance, bins, binning, consolidate, contigs as ctg, coverage, hits, reads as rd
+from metacohort.operators import abundance, bins, binning, consolidate, contigs as ctg, coverage, dereplicate, hits, reads as rd
 from metacohort.sources.tables import Tables
 
 
@@ -118,3 +118,9 @@ def bin_relative_abundance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bin_taxonomy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bin's taxonomic classification, bacteria and archaea in one table, repeated rows once."""
     return bins.taxonomy_report(Tables(spark, tables_dir).bin_taxonomy)
+
+
+def dereplicate_mags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every MAG of the cohort with the best MAG of its species-level group, across samples."""
+    t = Tables(spark, tables_dir)
+    return dereplicate.dereplicate(bins.select_mags(summary_from(t)), consolidated_from(t), t.contigs)

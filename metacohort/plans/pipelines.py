@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metacohort.operators import abundance, bins as bn, catalogue as cat, consolidate, contigs as ctg, coverage
+from metacohort.operators import abundance, bins as bn, catalogue as cat, consolidate, contigs as ctg, coverage, dereplicate
 from metacohort.operators import hits, orfs, reads as rd, taxonomy as tax
 from metacohort.plans.resistance import labels_from
 from metacohort.sources import sinks
@@ -136,6 +136,9 @@ def run_bins(spark: SparkSession, tables_dir: str, out: str) -> None:
         "set", F.when(F.col("is_mag"), F.lit("MAG")).otherwise(F.lit("other"))
     )
     put(("bin_sequences",), sinks.write_fasta, routed, ["sample", "set", "bin"])
+    groups = dereplicate.dereplicate(mags, chosen, t.contigs)
+    put(("mag_groups",), sinks.write_table, groups)
+    put(("representatives",), sinks.write_fasta, dereplicate.representatives(groups, chosen, t.contigs), ["sample", "bin"])
     put(("bin_quality",), sinks.write_table, bn.marker_quality(chosen, t.contigs, t.genes))
     put(("bin_summary",), sinks.write_table, summary, "csv")
     put(("mags",), sinks.write_table, mags, "csv")

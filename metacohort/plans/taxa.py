@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metacohort.operators import abundance, hits, taxonomy as tax
+from metacohort.operators import abundance, distances, hits, taxonomy as tax
 from metacohort.plans.resistance import cohort_sample_count
 from metacohort.sources.tables import Tables
 
@@ -67,3 +67,16 @@ def resistance_by_taxon_rollup(spark: SparkSession, tables_dir: str) -> DataFram
         F.countDistinct("sample", "contig").alias("n_contigs"),
         F.sum("hits").cast("long").alias("hits"),
     ).select("rank", "taxon_id", "taxon_name", "drug_class", "n_samples", "n_contigs", "hits")
+
+
+def sample_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two samples: how different they are in the species and in the resistance genes they hold."""
+    t = Tables(spark, tables_dir)
+    species = _abundance(t, "read").where("rank = 'species' AND taxon_id IS NOT NULL").select(
+        "sample", F.concat_ws(" ", "taxon_id", "taxon_name").alias("feature"), F.col("reads").alias("weight")
+    )
+    genes = hits.call_args(t.protein_hits, t.catalogue).groupBy("sample", F.col("ARO_ID").alias("feature")).agg(
+        F.count(F.lit(1)).alias("weight")
+    )
+    samples = t.taxon_calls.select("sample").union(t.protein_hits.select("sample"))
+    return distances.sample_distances(samples, {"species": species, "resistance": genes})

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the taxonomy jobs return."""
 
-from metacohort.plans.resistance_sql import ABUNDANCE_CTE
+from metacohort.plans.resistance_sql import ABUNDANCE_CTE, CALL_ARGS_SQL
 
 TAXA_CTE = r"""
 tx AS (SELECT DISTINCT taxid, parent, rank, name FROM taxonomy),
@@ -100,3 +100,26 @@ SELECT fl.rank, fl.anc_id AS taxon_id, any_value(fl.anc_name) AS taxon_name, i.d
 FROM items i JOIN featlong fl ON fl.taxid = i.taxid
 GROUP BY fl.rank, fl.anc_id, i.drug_class
 """
+
+SAMPLE_DISTANCES_SQL = f"""
+WITH weights AS (
+  SELECT sample, 'species' AS kind, taxon_id::VARCHAR AS feature, reads AS weight
+  FROM ({READ_TAXON_ABUNDANCE_SQL}) WHERE rank = 'species' AND taxon_id IS NOT NULL
+  UNION ALL
+  SELECT sample, 'resistance', ARO_ID, count(*) FROM ({CALL_ARGS_SQL}) GROUP BY ALL
+),
+shares AS (SELECT sample, kind, feature, weight / sum(weight) OVER (PARTITION BY sample, kind) AS share FROM weights),
+samples AS (SELECT sample FROM taxon_calls UNION SELECT sample FROM protein_hits),
+pairs AS (
+  SELECT a.sample AS sample_a, b.sample AS sample_b, kind,
+    1 - coalesce((SELECT sum(least(x.share, y.share)) FROM shares x JOIN shares y USING (kind, feature)
+      WHERE x.sample = a.sample AND y.sample = b.sample AND x.kind = k.kind), 0) AS distance
+  FROM samples a JOIN samples b ON a.sample < b.sample, (VALUES ('species'), ('resistance')) k(kind)
+  WHERE EXISTS (FROM shares s WHERE s.sample = a.sample AND s.kind = k.kind)
+    AND EXISTS (FROM shares s WHERE s.sample = b.sample AND s.kind = k.kind)
+)
+SELECT a.sample AS sample_a, b.sample AS sample_b, round(s.distance, 6) AS species_distance, round(r.distance, 6) AS resistance_distance
+FROM samples a JOIN samples b ON a.sample < b.sample
+LEFT JOIN pairs s ON s.sample_a = a.sample AND s.sample_b = b.sample AND s.kind = 'species'
+LEFT JOIN pairs r ON r.sample_a = a.sample AND r.sample_b = b.sample AND r.kind = 'resistance'
+"""

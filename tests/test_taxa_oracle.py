@@ -14,6 +14,7 @@ CASES = [
     ("sample_species_diversity", R.sample_species_diversity, Q.SAMPLE_SPECIES_DIVERSITY_SQL),
     ("taxon_prevalence", R.taxon_prevalence, Q.TAXON_PREVALENCE_SQL),
     ("resistance_by_taxon_rollup", R.resistance_by_taxon_rollup, Q.RESISTANCE_BY_TAXON_ROLLUP_SQL),
+    ("sample_distances", R.sample_distances, Q.SAMPLE_DISTANCES_SQL),
 ]
 
 
