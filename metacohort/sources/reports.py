@@ -20,6 +20,8 @@ ABUNDANCE_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()), T.StructField("percent", T.DoubleType()), T.StructField("reads", T.LongType()),
     T.StructField("taxon_id", T.LongType()), T.StructField("taxon_name", T.StringType()),
 ])
+ELEMENT_SCHEMA = T.StructType([T.StructField("seq_name", T.StringType()), T.StructField("length", T.LongType())])
+OTHER_REPORTS = {"taxon_abundance": ABUNDANCE_SCHEMA, "plasmids": ELEMENT_SCHEMA, "viruses": ELEMENT_SCHEMA}
 CALL_COLUMNS = [("status", T.StringType()), ("seq_id", T.StringType()), ("taxid", T.LongType())]
 
 
@@ -35,15 +37,13 @@ def _typed(value, dtype):
 
 def read_result_table(spark: SparkSession, kind: str, sample_files: DataFrame) -> DataFrame:
     """Load one kind of report (``bin_scores``, ``bin_quality``, ``bin_taxonomy``, ``taxon_abundance``,
-    ``taxon_calls``) for every ``(sample, path)`` row; ``sample`` comes from the row naming the file."""
+    ``taxon_calls``, ``plasmids``, ``viruses``) for every ``(sample, path)`` row; ``sample`` comes from the row naming the file."""
     lines = _lines(spark, sample_files)
     if kind == "taxon_calls":
         return lines.where(F.col("value") != "").select(
             "sample", *[_typed(F.col("fields")[i], t).alias(n) for i, (n, t) in enumerate(CALL_COLUMNS)]
         )
-    schema = ABUNDANCE_SCHEMA if kind == "taxon_abundance" else T.StructType(
-        [f for f in SCHEMAS[kind].fields if f.name != "sample"]
-    )
+    schema = OTHER_REPORTS.get(kind) or T.StructType([f for f in SCHEMAS[kind].fields if f.name != "sample"])
     headers = lines.where(F.col("line_no") == 0).select(
         "file", F.transform("fields", lambda h: F.lower(F.trim(h))).alias("header")
     )
