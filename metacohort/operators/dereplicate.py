@@ -2,50 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metacohort.functions.components import connected
+from metacohort.functions.kmers import dna_kmers
 from metacohort.sources.scratch import materialize
 
 K = 21
 MAX_DISTANCE = 0.05
-_CODES = np.full(256, 4, np.int64)
-_CODES[np.frombuffer(b"ACGT", np.uint8)] = range(4)
-
-
-def kmer_codes(seq: str, k: int = K) -> np.ndarray:
-    """The distinct runs of ``k`` bases ``ACGT`` in ``seq`` as numbers, two bits a base; a run equals its reverse complement."""
-    bases = _CODES[np.frombuffer(seq.encode("ascii", "replace"), np.uint8)]
-    n = len(bases) - k + 1
-    if n <= 0:
-        return np.empty(0, np.int64)
-    forward, reverse = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    for i in range(k):
-        forward = forward * 4 + (bases[i : i + n] & 3)
-        reverse += (3 - (bases[i : i + n] & 3)) << (2 * i)
-    unknown = np.concatenate([[0], np.cumsum(bases == 4)])
-    return np.unique(np.minimum(forward, reverse)[unknown[k:] == unknown[:-k]])
-
-
-def genome_kmers(pieces: DataFrame, k: int = K) -> DataFrame:
-    """Distinct ``(genome, kmer)`` of ``pieces`` (``genome`` long, ``seq``)."""
-
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            for genome, seq in zip(f["genome"], f["seq"]):
-                codes = kmer_codes(seq or "", k)
-                yield pd.DataFrame({"genome": np.full(len(codes), genome, np.int64), "kmer": codes})
-
-    return pieces.select("genome", "seq").mapInPandas(batches, "genome long, kmer long").distinct()
 
 
 def alike_genomes(kmers: DataFrame, k: int = K, max_distance: float = MAX_DISTANCE) -> DataFrame:
-    """Pairs ``u < v`` of genomes whose k-mer sets put them within ``max_distance`` substitutions a base.
+    """Pairs ``u < v`` of genomes whose k-mers (distinct ``genome``, ``kmer``) put them within ``max_distance`` substitutions a base.
 
     K-mers that occur in the same genomes are counted together first, so related
     genomes are paired once per such set and not once per k-mer.
@@ -75,7 +44,7 @@ def dereplicate(mags: DataFrame, bin_contigs: DataFrame, contigs: DataFrame) ->
     scored = mags.groupBy("sample", F.col("MAG").alias("bin")).agg(score)
     members = materialize(bin_contigs.select("sample", "bin", "contig").distinct().join(scored, ["sample", "bin"]), "mag_contigs")
     seqs = contigs.dropDuplicates(["sample", "contig"]).select("sample", "contig", "seq")
-    links = alike_genomes(genome_kmers(members.join(seqs, ["sample", "contig"]).select(key, "seq")))
+    links = alike_genomes(dna_kmers(members.join(seqs, ["sample", "contig"]).select(key, "seq"), "seq", K, ["genome"]).distinct())
     groups = connected(links).select(F.col("node").alias("genome"), "component")
     genomes = members.select("sample", "bin", "score", key).distinct().join(groups, "genome", "left")
     genomes = materialize(genomes.withColumn("component", F.coalesce("component", "genome")), "mag_groups")

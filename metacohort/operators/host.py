@@ -1,9 +1,10 @@
 """Remove read pairs that share enough k-mers with a host genome.
 
 Host sequences are cut into chunks with ``k - 1`` bases of overlap in one
-linear regex pass, every chunk yields its canonical k-mers (a k-mer or its
-reverse complement, whichever sorts first) and the distinct host k-mers are
-semi-joined with the reads' canonical k-mers.  A pair is dropped when
+linear regex pass, every chunk yields its k-mers as 64-bit numbers (a k-mer
+equals its reverse complement) and the distinct host k-mers are semi-joined
+with those of the reads.  Masked (lower-case) host bases count like any other.
+A pair is dropped when
 either mate shares at least ``min_hits`` distinct k-mers with the host.
 Hosts are applied in order (an optional non-human host first, then human).
 """
@@ -13,27 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metacohort.functions.seq import revcomp
+from metacohort.functions.kmers import dna_kmers
 
 K = 31
 MIN_HITS = 2
 CHUNK = 100_000
 
 
-def _canonical_kmers(df: DataFrame, seq_col: str, k: int, keep: list[str]) -> DataFrame:
-    kmers = df.select(*keep, F.explode(F.regexp_extract_all(F.col(seq_col), F.lit(f"(?=([ACGT]{{{k}}}))"), 1)).alias("kmer"))
-    return kmers.select(*keep, F.least(F.col("kmer"), revcomp(F.col("kmer"))).alias("kmer"))
-
-
 def host_kmers(genomes: DataFrame, k: int = K, chunk: int = CHUNK) -> DataFrame:
     """Distinct canonical k-mers of host sequences ``(id, seq)``; long sequences are chunked first."""
-    pieces = F.regexp_extract_all(F.col("seq"), F.lit(f"(?s)(.{{1,{chunk}}})"), 1)
+    pieces = F.regexp_extract_all(F.upper("seq"), F.lit(f"(?s)(.{{1,{chunk}}})"), 1)
     overlapped = F.zip_with(
         pieces, F.concat(F.slice(pieces, 2, 1 << 30), F.array(F.lit(""))),
         lambda a, b: F.concat(a, F.substring(b, 1, k - 1)),
     )
     chunks = genomes.select(F.explode(overlapped).alias("chunk"))
-    return _canonical_kmers(chunks, "chunk", k, []).distinct()
+    return dna_kmers(chunks, "chunk", k, []).distinct()
 
 
 def host_hit_pairs(pairs: DataFrame, host: DataFrame, k: int = K, min_hits: int = MIN_HITS) -> DataFrame:
@@ -41,7 +37,7 @@ def host_hit_pairs(pairs: DataFrame, host: DataFrame, k: int = K, min_hits: int
     mates = pairs.select("sample", "read_id", F.inline(F.array(
         F.struct(F.lit(1).alias("mate"), F.col("seq1").alias("s")), F.struct(F.lit(2).alias("mate"), F.col("seq2").alias("s"))
     )))
-    read_k = _canonical_kmers(mates, "s", k, ["sample", "read_id", "mate"]).distinct()
+    read_k = dna_kmers(mates, "s", k, ["sample", "read_id", "mate"])
     shared = read_k.join(host, "kmer", "left_semi")
     counted = shared.groupBy("sample", "read_id", "mate").agg(F.count(F.lit(1)).alias("n"))
     return counted.where(F.col("n") >= min_hits).select("sample", "read_id").distinct()

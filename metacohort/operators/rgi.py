@@ -46,14 +46,19 @@ def read_details(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Detail JSON files (one object per file: ``ORF_ID -> ID -> {evalue}``) as ``(sample, ORF_ID, ID, evalue)``."""
     f, paths = listed_files(files, "sample")
     docs = spark.read.text(paths, wholetext=True).select(normalize_path(F.col("_metadata.file_path")).alias("file"), "value")
-    parsed = _match_files(docs, f).select(
-        "sample", F.explode(F.from_json("value", "map<string, map<string, struct<evalue: double>>>")).alias("ORF_ID", "hits")
-    )
-    return parsed.select("sample", "ORF_ID", F.explode("hits").alias("ID", "d")).select("sample", "ORF_ID", "ID", "d.evalue")
+    return parse_details(_match_files(docs, f), "value", ["sample"])
+
+
+def parse_details(docs: DataFrame, text: str, keys: list[str]) -> DataFrame:
+    """E-value of every hit in detail JSON texts: ``keys``, ``ORF_ID``, ``ID``, ``evalue``."""
+    parsed = docs.select(*keys, F.explode(F.from_json(text, "map<string, map<string, struct<evalue: double>>>")).alias("ORF_ID", "hits"))
+    return parsed.select(*keys, "ORF_ID", F.explode("hits").alias("ID", "d")).select(*keys, "ORF_ID", "ID", "d.evalue")
 
 
 def _report(calls: DataFrame, details: DataFrame, keys: list[str]) -> DataFrame:
-    joined = calls.join(details.withColumnRenamed("evalue", "_e"), ["sample", "ORF_ID", "ID"], "left")
+    # one protein may lie in several MAGs, each with details of its own
+    same = [c for c in (*keys, "ORF_ID", "ID") if c in details.columns]
+    joined = calls.join(details.withColumnRenamed("evalue", "_e"), same, "left")
     return joined.select(
         *keys, F.col("ORF_ID").alias("orf_id"), F.col("_e").alias("evalue"),
         *[F.col(f"`{c}`").alias(n) for c, n in TOOL_COLUMNS.items()],

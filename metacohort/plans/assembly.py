@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metacohort.operators import abundance, contigs as ctg, coverage, graph, hits, mapping, orfs, reads as rd
+from metacohort.sources import metrics
 from metacohort.sources.tables import Tables
 
 
@@ -101,3 +102,13 @@ def arg_contig_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.join(depth, ["sample", "contig"], "left").groupBy("sample", "drug_class").agg(
         F.count(F.lit(1)).alias("calls"), F.sum(F.coalesce(F.col("mean_depth"), F.lit(0.0))).alias("depth_sum")
     )
+
+
+def run_metrics_from_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample: read, base, contig and mapped counts as the tools themselves reported them."""
+    texts = Tables(spark, tables_dir).tool_files.dropDuplicates(["sample", "tool"])
+    of = lambda tool: texts.where(F.col("tool") == tool)
+    return metrics.run_metrics(
+        metrics.qc_reports(of("read_filter")), metrics.filter_logs(of("human_filter")),
+        metrics.assembler_logs(of("assembler")), metrics.count_files(of("mapped_reads")),
+    )

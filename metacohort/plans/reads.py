@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from metacohort.operators import reads as rd
+from metacohort.operators import host, reads as rd
 from metacohort.sources.tables import Tables
 
 PERCENT_COLUMNS = ["pct_filtered_by_quality", "pct_q30_after_qc", "pct_human", "pct_filtered_total"]
@@ -70,3 +71,10 @@ def approx_duplicate_read_share(spark: SparkSession, tables_dir: str) -> DataFra
 def read_mean_quality_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sample and mate: reads at each whole-number mean base quality."""
     return rd.mean_quality_histogram(Tables(spark, tables_dir).read_pairs)
+
+
+def remove_host_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid pairs that share too few k-mers with the host genomes: first a non-human host, then human."""
+    t = Tables(spark, tables_dir)
+    genomes = [t.reference_sequences.where(F.col("collection") == name) for name in ("host", "human")]
+    return host.remove_host_reads(rd.valid_pairs(t.read_pairs), genomes)

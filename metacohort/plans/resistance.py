@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metacohort.operators import abundance, catalogue as cat, contigs as ctg, hits, taxonomy as tax
+from metacohort.operators import abundance, catalogue as cat, contigs as ctg, hits, rgi, search, taxonomy as tax
 from metacohort.sources.tables import Tables
 
 
@@ -128,3 +128,32 @@ def sample_resistome_diversity(spark: SparkSession, tables_dir: str) -> DataFram
     """Per sample: richness and diversity of the resistance genes called on its contigs."""
     t = Tables(spark, tables_dir)
     return abundance.resistome_diversity(abundance.gene_abundance(hits.call_args(t.protein_hits, t.catalogue), t.catalogue))
+
+
+def search_proteins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked hits of every predicted protein among the reference proteins for resistance search."""
+    t = Tables(spark, tables_dir)
+    queries = t.genes.dropDuplicates(["sample", "gene"]).select(
+        "sample", F.col("gene").alias("query"), F.regexp_replace("protein", r"\*$", "").alias("protein")
+    )
+    targets = t.reference_sequences.where("collection = 'search'").select(F.col("seq_id").alias("target"), F.col("seq").alias("protein"))
+    return search.search_proteins(queries, targets)
+
+
+def _model_reports(t: Tables, origin: str) -> tuple[DataFrame, DataFrame]:
+    """The model-based tool's calls and e-values, with ``origin`` renamed."""
+    columns = [F.col(c.replace(" ", "_")).alias(c) for c in rgi.TOOL_COLUMNS]
+    calls = t.model_calls.dropDuplicates(["sample", "origin", "ORF_ID"]).select("sample", F.col("origin").alias(origin), "ORF_ID", "ID", *columns)
+    details = t.model_details.dropDuplicates(["sample", "origin"]).withColumnRenamed("origin", origin)
+    return calls, rgi.parse_details(details, "detail", ["sample", origin])
+
+
+def assembly_arg_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample: resistance genes that a model-based tool called on assembled proteins, with e-values."""
+    parts = _model_reports(Tables(spark, tables_dir), "origin")
+    return rgi.assembly_arg_summary(*[p.where("origin = 'assembly'").drop("origin") for p in parts])
+
+
+def mag_arg_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same tool's calls on the proteins of single MAGs, all MAGs together."""
+    return rgi.mag_arg_summary(*[p.where("MAG != 'assembly'") for p in _model_reports(Tables(spark, tables_dir), "MAG")])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metacohort.operators import abundance, distances, hits, taxonomy as tax
+from metacohort.operators import abundance, classify, distances, hits, reads as rd, taxonomy as tax
 from metacohort.plans.resistance import cohort_sample_count
 from metacohort.sources.tables import Tables
 
@@ -80,3 +80,17 @@ def sample_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     samples = t.taxon_calls.select("sample").union(t.protein_hits.select("sample"))
     return distances.sample_distances(samples, {"species": species, "resistance": genes})
+
+
+def classify_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A taxonomic call for every contig and valid read pair, by k-mers shared with reference proteins of known taxa."""
+    t = Tables(spark, tables_dir)
+    contigs = t.contigs.dropDuplicates(["sample", "contig"]).select(
+        "sample", F.lit("contig").alias("seq_kind"), F.col("contig").alias("seq_id"), F.col("seq").alias("dna")
+    )
+    pairs = rd.valid_pairs(t.read_pairs).select(
+        "sample", F.lit("read").alias("seq_kind"), F.col("read_id").alias("seq_id"), F.explode(F.array("seq1", "seq2")).alias("dna")
+    )
+    lineages = tax.taxonomy_lineage(t.taxonomy).select("taxid", "lineage").where("lineage IS NOT NULL")
+    proteins = t.reference_sequences.where("collection = 'taxon'").select("taxid", F.col("seq").alias("protein"))
+    return classify.classify(contigs.unionByName(pairs), classify.reference_index(proteins.join(lineages, "taxid", "left_semi")), lineages)

@@ -8,9 +8,8 @@
   ``3 contigs, total 1500 bp, min 300 bp, max 700 bp, avg 500 bp, N50 500 bp``.
 * Count file: one integer on its first line (records mapped back).
 
-Files are named per sample by ``(sample, path)`` rows; a path may be a file
-or a folder of files.  Lines are numbered per file without gathering a file
-into one task (:func:`metacohort.sources.files.numbered_lines`).
+Each parser takes ``sample`` and ``content``, a tool's whole text; these texts
+are small.  :func:`read_contents` loads them from files.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metacohort.sources.files import _match_files, listed_files, normalize_path, numbered_lines
+from metacohort.sources.files import _match_files, listed_files, normalize_path
 
 QC_SCHEMA = (
     "summary struct<before_filtering: struct<total_reads: bigint>, "
@@ -27,17 +26,18 @@ QC_SCHEMA = (
 ASSEMBLY_LINE = r"(\d+) contigs, total (\d+) bp, min (\d+) bp, max (\d+) bp, avg (\d+) bp, N50 (\d+) bp"
 
 
-def _files(sample_files: DataFrame) -> tuple[DataFrame, list[str]]:
-    return listed_files(sample_files, "sample")
+def read_contents(spark: SparkSession, sample_files: DataFrame) -> DataFrame:
+    """``sample`` and ``content`` of each ``(sample, path)`` row; the files of a folder are joined in name order."""
+    files, paths = listed_files(sample_files, "sample")
+    texts = spark.read.text(paths, wholetext=True).select(normalize_path(F.col("_metadata.file_path")).alias("file"), "value")
+    parts = _match_files(texts, files).groupBy("sample").agg(F.array_sort(F.collect_list(F.struct("file", "value"))).alias("parts"))
+    return parts.select("sample", F.array_join("parts.value", "").alias("content"))
 
 
-def read_qc_reports(spark: SparkSession, sample_files: DataFrame) -> DataFrame:
+def qc_reports(contents: DataFrame) -> DataFrame:
     """Read and base counts and Q30 rate from each sample's QC JSON report."""
-    files, paths = _files(sample_files)
-    docs = spark.read.schema(QC_SCHEMA).option("multiLine", True).json(paths).select(
-        normalize_path(F.col("_metadata.file_path")).alias("file"), "summary"
-    )
-    return _match_files(docs, files).select(
+    summary = contents.select("sample", F.from_json("content", QC_SCHEMA)["summary"].alias("summary"))
+    return summary.select(
         "sample",
         F.col("summary.before_filtering.total_reads").alias("reads_before"),
         F.col("summary.after_filtering.total_reads").alias("reads_after_qc"),
@@ -46,31 +46,25 @@ def read_qc_reports(spark: SparkSession, sample_files: DataFrame) -> DataFrame:
     )
 
 
-def _lines(spark: SparkSession, sample_files: DataFrame) -> DataFrame:
-    files, paths = _files(sample_files)
-    return _match_files(numbered_lines(spark, paths), files)
-
-
-def read_filter_logs(spark: SparkSession, sample_files: DataFrame) -> DataFrame:
+def filter_logs(contents: DataFrame) -> DataFrame:
     """Reads left after a filter: twice the third token of the first line containing ``processed``."""
-    lines = _lines(spark, sample_files).where(F.col("value").contains("processed"))
-    first = lines.groupBy("sample").agg(F.min_by("value", F.struct("file", "line_no")).alias("line"))
-    token = F.element_at(F.split(F.trim("line"), r"\s+"), 3)
-    return first.select("sample", (token.try_cast("long") * 2).alias("reads_after_filter"))
+    line = F.regexp_extract("content", r"(?m)^.*processed.*$", 0)
+    token = F.try_element_at(F.split(F.trim(line), r"\s+"), F.lit(3))
+    return contents.select("sample", (token.try_cast("long") * 2).alias("reads_after_filter"))
 
 
-def read_assembler_logs(spark: SparkSession, sample_files: DataFrame) -> DataFrame:
+def assembler_logs(contents: DataFrame) -> DataFrame:
     """Contig count, total, min, max, mean and N50 from the last line containing ``total``."""
-    lines = _lines(spark, sample_files).where(F.col("value").contains("total"))
-    last = lines.groupBy("sample").agg(F.max_by("value", F.struct("file", "line_no")).alias("line"))
+    last = F.try_element_at(F.regexp_extract_all("content", F.lit(r"(?m)^.*total.*$"), 0), F.lit(-1))
     names = ["n_contigs", "assembly_size", "min_contig", "longest_contig", "average_contig", "n50"]
-    return last.select("sample", *[F.regexp_extract("line", ASSEMBLY_LINE, i + 1).try_cast("long").alias(n) for i, n in enumerate(names)])
+    return contents.select("sample", last.alias("line")).select(
+        "sample", *[F.regexp_extract("line", ASSEMBLY_LINE, i + 1).try_cast("long").alias(n) for i, n in enumerate(names)]
+    )
 
 
-def read_count_files(spark: SparkSession, sample_files: DataFrame, name: str = "mapped_reads") -> DataFrame:
+def count_files(contents: DataFrame, name: str = "mapped_reads") -> DataFrame:
     """The integer on the first line of each sample's count file."""
-    lines = _lines(spark, sample_files).where(F.col("line_no") == 0)
-    return lines.groupBy("sample").agg(F.min(F.trim("value").try_cast("long")).alias(name))
+    return contents.select("sample", F.trim(F.substring_index("content", "\n", 1)).try_cast("long").alias(name))
 
 
 def run_metrics(qc: DataFrame, filtered: DataFrame, assembly: DataFrame, mapped: DataFrame) -> DataFrame:

@@ -54,6 +54,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("closest_genome_reference_radius", D), ("closest_genome_ani", D), ("closest_genome_af", D),
         ("classification_method", S), ("marker_set", S),
     ),
+    "reference_sequences": _schema(("seq_id", S), ("collection", S), ("taxid", L), ("seq", S)),
+    "tool_files": _schema(("sample", S), ("tool", S), ("file_name", S), ("content", S)),
+    "model_calls": _schema(
+        ("sample", S), ("origin", S), ("ORF_ID", S), ("ID", S), ("Cut_Off", S), ("Pass_Bitscore", D), ("Best_Hit_Bitscore", D),
+        ("Best_Hit_ARO", S), ("Best_Identities", D), ("ARO", S), ("Percentage_Length_of_Reference_Sequence", D),
+        ("AMR_Gene_Family", S), ("Drug_Class", S), ("Resistance_Mechanism", S), ("Antibiotic", S),
+    ),
+    "model_details": _schema(("sample", S), ("origin", S), ("detail", S)),
 }
 
 

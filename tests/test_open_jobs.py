@@ -82,11 +82,11 @@ def test_tool_logs_are_parsed(spark):
         files[name] = os.path.join(d, name)
         with open(files[name], "w") as f:
             f.write(text)
-    def sheet(name):
-        return spark.createDataFrame([("s1", files[name])], "sample string, path string")
+    def text(name):
+        return metrics.read_contents(spark, spark.createDataFrame([("s1", files[name])], "sample string, path string"))
     out = metrics.run_metrics(
-        metrics.read_qc_reports(spark, sheet("qc.json")), metrics.read_filter_logs(spark, sheet("filter.log")),
-        metrics.read_assembler_logs(spark, sheet("asm.log")), metrics.read_count_files(spark, sheet("mapped.txt")),
+        metrics.qc_reports(text("qc.json")), metrics.filter_logs(text("filter.log")),
+        metrics.assembler_logs(text("asm.log")), metrics.count_files(text("mapped.txt")),
     ).first()
     assert (out.reads_before, out.reads_after_qc, out.bases_after_qc, out.q30_rate_after_qc) == (1000, 900, 135000, 0.9)
     assert out.reads_after_filter == 700
