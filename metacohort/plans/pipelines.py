@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metacohort.operators import abundance, bins as bn, catalogue as cat, consolidate, contigs as ctg, coverage, dereplicate
-from metacohort.operators import hits, orfs, reads as rd, taxonomy as tax
+from metacohort.operators import hits, mapping, orfs, reads as rd, taxonomy as tax
+from metacohort.plans import assembly, reads, resistance
 from metacohort.plans.resistance import labels_from
 from metacohort.sources import sinks
-from metacohort.sources.tables import Tables
+from metacohort.sources.tables import SCHEMAS, Tables
 
 # Column headers of the exported reports, in the order the reports show them.
 QUALITY_HEADERS = {
@@ -35,6 +36,12 @@ ASSEMBLY_HEADERS = {
 }
 ASSEMBLY_COUNTS = ["n_reads_after_filtering", "n_contigs", "assembly_size", "n_assembled_reads", "longest_contig",
                    "average_contig_size", "n50", "n_bins", "n_mags"]
+# Where the columns of the bin quality report come from; it leaves the others empty.
+BIN_QUALITY_SOURCES = {
+    "sample": "sample", "Name": "bin", "Completeness": "completeness", "Contamination": "contamination",
+    "Coding_Density": "coding_density", "Contig_N50": "contig_n50", "Average_Gene_Length": "mean_gene_length",
+    "Genome_Size": "genome_size", "GC_Content": "gc_content", "Total_Coding_Sequences": "n_genes",
+}
 
 
 class _Outputs:
@@ -79,6 +86,7 @@ def run_resistance(spark: SparkSession, tables_dir: str, out: str) -> None:
     for kind, folder in (("drug_class", "class_counts"), ("gene", "gene_counts")):
         per_kind = counts.where(F.col("feature_kind") == kind).withColumnRenamed("n_args", "#ARGs")
         put((folder,), sinks.write_wide, per_kind, ["sample", "contig", "#ARGs"], "feature", "hits", features[kind])
+    put(("read_args",), sinks.write_table, assembly.read_arg_summary(spark, tables_dir), "csv")
     matrix = abundance.cohort_matrix(labels_from(t), counts)
     put(("cohort_matrix_long",), sinks.write_table, matrix)
     present = abundance.present_features(matrix).collect()
@@ -97,6 +105,7 @@ def run_quality(spark: SparkSession, tables_dir: str, out: str) -> None:
     t = Tables(spark, tables_dir)
     put = _Outputs(spark, out)
     put(("quarantine", "read_pairs",), sinks.write_table, rd.invalid_pairs(t.read_pairs))
+    put(("read_profiles",), sinks.write_table, reads.read_quality_profiles(spark, tables_dir))
     put(("clean_reads",), sinks.write_fastq_pairs, rd.clean_pairs(t.read_pairs, t.alignments))
     summary = rd.quality_summary(t.read_pairs, t.alignments)
     put(("quality_summary",), sinks.write_sorted_report, _renamed(summary, QUALITY_HEADERS), ["sample"])
@@ -109,6 +118,8 @@ def run_assembly(spark: SparkSession, tables_dir: str, out: str) -> None:
     t = Tables(spark, tables_dir)
     put = _Outputs(spark, out)
     put(("contig_depth",), sinks.write_table, coverage.contig_coverage(t.contigs, t.alignments))
+    placed = mapping.as_alignment_records(assembly.map_reads_to_contigs(spark, tables_dir))
+    put(("read_placements",), sinks.write_table, placed)
     genes = orfs.find_orfs(t.contigs)
     put(("proteins",), sinks.write_fasta, genes, ["sample"], header="gene", seq="protein")
     summary_bins = bn.bin_summary(t.bin_scores, t.bin_quality, t.bin_taxonomy)
@@ -139,7 +150,12 @@ def run_bins(spark: SparkSession, tables_dir: str, out: str) -> None:
     groups = dereplicate.dereplicate(mags, chosen, t.contigs)
     put(("mag_groups",), sinks.write_table, groups)
     put(("representatives",), sinks.write_fasta, dereplicate.representatives(groups, chosen, t.contigs), ["sample", "bin"])
-    put(("bin_quality",), sinks.write_table, bn.marker_quality(chosen, t.contigs, t.genes))
+    layout = [
+        (F.col(BIN_QUALITY_SOURCES[f.name]) if f.name in BIN_QUALITY_SOURCES else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in SCHEMAS["bin_quality"].fields
+    ]
+    put(("bin_quality",), sinks.write_table, bn.marker_quality(chosen, t.contigs, t.genes).select(layout))
+    put(("bin_taxonomy",), sinks.write_table, bn.taxonomy_report(t.bin_taxonomy), "csv")
     put(("bin_summary",), sinks.write_table, summary, "csv")
     put(("mags",), sinks.write_table, mags, "csv")
 
@@ -158,7 +174,15 @@ def run_taxonomy(spark: SparkSession, tables_dir: str, out: str) -> None:
     put(("contig_labels",), sinks.write_table, labels_from(t))
 
 
+def run_reports(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """What other tools reported: run metrics, and a model-based tool's resistance genes of assemblies and of MAGs."""
+    put = _Outputs(spark, out)
+    put(("run_metrics",), sinks.write_sorted_report, assembly.run_metrics_from_logs(spark, tables_dir), ["sample"])
+    put(("assembly_args",), sinks.write_table, resistance.assembly_arg_summary(spark, tables_dir), "csv")
+    put(("mag_args",), sinks.write_table, resistance.mag_arg_summary(spark, tables_dir), "csv")
+
+
 PIPELINES = {
     "quality": run_quality, "assembly": run_assembly, "bins": run_bins,
-    "taxonomy": run_taxonomy, "resistance": run_resistance,
+    "taxonomy": run_taxonomy, "resistance": run_resistance, "reports": run_reports,
 }

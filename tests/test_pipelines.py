@@ -7,6 +7,7 @@ import tempfile
 
 from metacohort.plans import pipelines
 from metacohort.sources.sinks import case_sensitive_names
+from metacohort.sources.tables import SCHEMAS
 
 
 def test_all_pipelines_write(spark, sf_dir):
@@ -29,6 +30,14 @@ def test_all_pipelines_write(spark, sf_dir):
         assert possible.columns[6:] == sorted(possible.columns[6:])
     assert glob.glob(os.path.join(out, "bins", "bin_sequences", "sample=*", "set=MAG", "bin=*", "part-*"))
     assert glob.glob(os.path.join(out, "assembly", "proteins", "sample=*", "part-*"))
+    bins = glob.glob(os.path.join(out, "bins", "representatives", "sample=*", "bin=*"))
+    assert bins and all(len(glob.glob(os.path.join(b, "part-*"))) == 1 for b in bins)
+    quality = spark.read.parquet(os.path.join(out, "bins", "bin_quality"))
+    assert set(quality.columns) == set(SCHEMAS["bin_quality"].fieldNames()) and quality.count() > 0
+    for report in ("resistance/read_args", "reports/run_metrics", "reports/assembly_args", "reports/mag_args", "bins/bin_taxonomy"):
+        assert spark.read.option("header", True).csv(os.path.join(out, report)).count() > 0, report
+    for table in ("quality/read_profiles", "assembly/read_placements"):
+        assert spark.read.parquet(os.path.join(out, table)).count() > 0, table
 
 
 def test_rerun_resumes_without_touching_finished_outputs(spark, sf_dir):
