@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from metacohort.__main__ import main
 from metacohort.operators import hits, mobile, reads
 from metacohort.plans.ingest import load_cohort
 from metacohort.sources.tables import Tables
@@ -48,6 +49,16 @@ def test_files_become_tables(spark, tmp_path):
     assert {r.sample: r.n_reads for r in reads.quality_summary(t.read_pairs, t.alignments).collect()} == {"s1": 2, "s10": 6}
 
 
+def test_ingest_command(spark, tmp_path, capsys):
+    _, sheet, patterns = _cohort(tmp_path)
+    human = "human=" + patterns["alignments"]["human"]
+    main(["ingest", "--sheet", sheet, "--out", str(tmp_path / "made"), "--contigs", patterns["contigs"],
+          "--hits", patterns["protein_hits"], "--alignments", human])
+    assert Tables(spark, str(tmp_path / "made")).read_pairs.count() == 4
+    with pytest.raises(SystemExit):
+        main(["ingest", "--out", str(tmp_path / "other")])
+
+
 def test_a_missing_file_stops_the_load(spark, tmp_path):
     folder, sheet, patterns = _cohort(tmp_path)
     with open(sheet, "a") as f:
