@@ -213,3 +213,32 @@ def test_empty_cohort_keeps_key_columns(spark, tmp_path):
     out = str(tmp_path / "present")
     sinks.write_wide(df, out, ["sampleID", "contig", "n_args"], "feature", "hits", [], ())
     assert spark.read.option("header", True).csv(out).columns == ["sampleID", "contig", "n_args"]
+
+
+def test_marker_quality_of_two_bins(spark):
+    contigs = spark.createDataFrame(
+        [("s1", "c1", "GGGGCCAATT"), ("s1", "c2", "ACGTN"), ("s1", "c3", "AAAA"), ("s2", "c1", "GG")], "sample string, contig string, seq string"
+    )
+    members = spark.createDataFrame([("s1", "a", "c1"), ("s1", "a", "c2"), ("s1", "b", "c3")], "sample string, bin string, contig string")
+    genes = spark.createDataFrame(
+        [("s1", "c1_1", "c1", 1, 6, "scg01"), ("s1", "c1_2", "c1", 7, 9, None), ("s1", "c2_1", "c2", 1, 3, "scg01"), ("s2", "c1_1", "c1", 1, 2, "scg02")],
+        "sample string, gene string, contig string, start long, end long, marker string",
+    )
+    got = {r.bin: tuple(r)[2:] for r in bins.marker_quality(members, contigs, genes).collect()}
+    assert got == {
+        "a": (15, 10, 8 / 14, 3, 4.0, 12 / 15, 100 / 51, 100 / 51),
+        "b": (4, 4, 0.0, 0, None, 0.0, 0.0, 0.0),
+    }
+
+
+def test_resistance_of_a_mag(spark):
+    mags = spark.createDataFrame([("s1", "a", "d__B"), ("s1", "a", "d__A"), ("s2", "a", None)], "sample string, MAG string, classification string")
+    members = spark.createDataFrame(
+        [("s1", "a", "c1"), ("s1", "a", "c2"), ("s1", "b", "c3"), ("s2", "a", "c1")], "sample string, bin string, contig string"
+    )
+    counts = spark.createDataFrame(
+        [("s1", "c1", "x", 2), ("s1", "c2", "x", 1), ("s1", "c1", "y", 0), ("s1", "c1", None, 1), ("s1", "c3", "x", 9), ("s2", "c1", "z", 1)],
+        "sample string, contig string, drug_class string, hits long",
+    )
+    got = sorted(tuple(r) for r in bins.mag_resistance(mags, members, counts).collect())
+    assert got == [("s1", "a", "d__A", "x", 2, 3), ("s2", "a", None, "z", 1, 1)]
