@@ -1,4 +1,8 @@
-"""Remove lines that repeat an earlier line, up to one changed word.
+"""Remove lines that repeat an earlier line, longer ones up to one changed word.
+
+Lines with the same words are found by their hashes, however short they are.
+One changed word would join short lines that have nothing to do with each
+other, so near copies are looked for among longer lines only.
 
 Two lines lie one word apart exactly if leaving out one word of either, or of
 one of them, gives the same line.  So every line emits its variants with one
@@ -42,21 +46,22 @@ def _signed(h: np.ndarray) -> np.ndarray:
 
 
 def line_keys(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every line's hash, a second hash to check it, and the hashes of its halves."""
+    """The hash of every line with a word, a second hash to check it, and from ``min_words`` words on the hashes of its halves."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             done = 0
             for texts in in_groups(f["text"].tolist()):
-                text, line, a, b, (first, second) = _lines(texts, min_words)
-                halves = []
+                text, line, a, b, (first, second) = _lines(texts, 1)
+                halves, long = [], b - a >= min_words
                 for size in ((b - a) // 2, (b - a + 1) // 2):  # of the longer line, if the other has a word less or more
                     tag = size.astype(np.uint64) * np.uint64(2)
                     halves += [mix(first.hash(a, a + size) + tag), mix(first.hash(b - size, b) + tag + np.uint64(1))]
+                of_long = iter(_signed(np.stack(halves, axis=1)[long]))
                 yield pd.DataFrame({
                     "doc_id": f["doc_id"].to_numpy(np.int64)[done + text], "line": line.astype(np.int32),
                     "hash": _signed(first.hash(a, b)), "check": _signed(second.hash(a, b)),
-                    "halves": list(_signed(np.stack(halves, axis=1))) if len(a) else [],
+                    "halves": [next(of_long) if x else None for x in long.tolist()],
                 })
                 done += len(texts)
 
@@ -96,8 +101,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``) to drop: ``doc_id``, ``line`` (from 0), distinct.
 
     A line goes if an earlier one, by document id and then line number, has the
-    same words or all but one changed, added or missing.  Lines of fewer than
-    ``min_words`` words stay.
+    same words, or if both have at least ``min_words`` words and differ by one
+    that is changed, added or missing.  Lines without words stay.
     """
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = materialize(line_keys(texts, min_words), "line_keys")
@@ -105,7 +110,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     firsts = lines.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     firsts = materialize(firsts, "first_lines")
     copies = lines.join(firsts.where("n > 1"), ["hash", "check"]).where(place > F.col("first")).select("doc_id", "line")
-    halves = lines.join(firsts, ["hash", "check"]).where(place == F.col("first")).select(
+    halves = lines.where("halves IS NOT NULL").join(firsts, ["hash", "check"]).where(place == F.col("first")).select(
         "doc_id", "line", "hash", F.explode(F.array_distinct("halves")).alias("half")
     )
     shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a < b").select("half")

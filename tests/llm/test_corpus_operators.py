@@ -95,12 +95,14 @@ def test_repeated_lines_match_a_direct_search(docs, empty):
     for r in docs.orderBy("doc_id").collect():
         for k, line in enumerate((r.text or "").split("\n")):
             words = tuple(re.findall(r"[^\x20\x09-\x0D]+", line))
-            if len(words) < 4 or len(words) > 100:
+            if not words or len(words) > 100:
                 continue
             less = lambda x: {x[:i] + x[i + 1 :] for i in range(len(x))}
             near = lambda x: (
-                x == words or (len(x) == len(words) and sum(a != b for a, b in zip(x, words)) == 1)
-                or (len(x) == len(words) + 1 and words in less(x)) or (len(x) == len(words) - 1 and x in less(words))
+                x == words or min(len(x), len(words)) >= 4 and (
+                    len(x) == len(words) and sum(a != b for a, b in zip(x, words)) == 1
+                    or len(x) == len(words) + 1 and words in less(x) or len(x) == len(words) - 1 and x in less(words)
+                )
             )
             if any(near(x) for x in seen):
                 expected.add((r.doc_id, k))
@@ -112,6 +114,12 @@ def test_repeated_lines_match_a_direct_search(docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_go_only_when_repeated_exactly(spark):
+    texts = ["Read more\nall about the red fox", "Read  more\nRead less\n\nall about the red dog", "Read more\nall about the red fox"]
+    cleaned = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [tuple(r) for r in cleaned.orderBy("doc_id").collect()] == [(0, texts[0], 0), (1, "Read less\n\nall about the red dog", 1), (2, "", 2)]
+
+
 def test_text_statistics(docs):
     for r in quality_rules.text_stats(docs).join(docs.select("doc_id", "text"), "doc_id").collect():
         w, text, seen = re.findall(r"[^\x20\x09-\x0D]+", r.text or ""), r.text or "", {}
