@@ -31,8 +31,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    groups = ngram_join.similar_groups(docs)
+    """Keep the first document of every group that shares at least 80% of its five-word n-grams."""
+    groups = ngram_join.similar_groups(docs, n=5, percent=80)
     copies = materialize(groups.where("doc_id != component_id").select("doc_id"), "near_copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

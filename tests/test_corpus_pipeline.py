@@ -1,0 +1,11 @@
+"""What the corpus pipeline keeps of copied documents."""
+
+import corpus_pipeline
+
+
+def test_a_copy_with_some_text_added_is_dropped(spark):
+    # made-up words; the copy shares 96 of 111 five-word n-grams with the first text
+    text = " ".join(f"word{k}" for k in range(100))
+    more = " ".join(f"more{k}" for k in range(15))
+    docs = spark.createDataFrame([(1, text), (2, f"{text} {more}"), (3, more)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {1, 3}
