@@ -32,6 +32,10 @@ FEATURES = {
 }
 
 
+#: Longer texts leave too few bits for a window's hash beside its place.
+MAX_PACKED_WORDS = 100_000
+
+
 @dataclass(frozen=True)
 class Test:
     """One threshold: ``feature <= limit``, or ``> limit`` when ``above``."""
@@ -44,20 +48,21 @@ class Test:
         return f"({FEATURES[self.feature]}) {'>' if self.above else '<='} {self.limit!r}D"
 
 
-def _windows(words: Column) -> tuple[Column, Column]:
-    """The three-word windows of a text, sorted by content, and the bits that hold a place.
+def _windows(words: Column) -> tuple[Column, Column, Column]:
+    """The three-word windows of a text, sorted by content, the bits that hold a place, and the windows of a long text.
 
     A window's hash and its place share one number, so that one sort of plain
     numbers brings equal windows together; the place takes only the bits that
-    this text needs, the hash all others.
+    this text needs, the hash all others.  The windows of a text of more than
+    ``MAX_PACKED_WORDS`` words keep the whole hash, with the place beside it.
     """
     n = F.size(words)
     bits = F.ceil(F.log2(n + F.lit(1))).cast("int")
-    packed = F.transform(
-        F.sequence(F.lit(0), n - 3),
-        lambda i: F.call_function("shiftleft", F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), bits).bitwiseOR(i.cast("long")),
-    )
-    return F.when(n >= 3, F.sort_array(packed)), bits
+    places = F.sequence(F.lit(0), n - 3)
+    window = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+    packed = F.transform(places, lambda i: F.call_function("shiftleft", window(i), bits).bitwiseOR(i.cast("long")))
+    whole = F.transform(places, lambda i: F.struct(window(i).alias("window"), i.cast("long").alias("place")))
+    return F.when((n >= 3) & (n <= MAX_PACKED_WORDS), F.sort_array(packed)), bits, F.when(n > MAX_PACKED_WORDS, F.sort_array(whole))
 
 
 def text_stats(docs: DataFrame) -> DataFrame:
@@ -77,18 +82,19 @@ def text_stats(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations"),
         F.char_length(F.regexp_replace(text, "[^A-Z]+", "")).cast("long").alias("n_upper"),
     )
-    packed, bits = _windows(F.col("words"))
+    packed, bits, whole = _windows(F.col("words"))
     counts = [F.size("words").cast("long").alias("n_words"), F.size("lines").cast("long").alias("n_lines"),
               (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines")]
     kept = ["doc_id", "word_chars", "n_symbols", "n_exclamations", "n_upper"]
-    windows = base.select(*kept, *counts, packed.alias("packed"), bits.alias("bits"))
+    windows = base.select(*kept, *counts, packed.alias("packed"), bits.alias("bits"), whole.alias("whole"))
     window = lambda x: F.call_function("shiftright", x, F.col("bits"))
     place = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1)
-    twice = F.filter(
-        "packed",
-        lambda x, k: ((k > 0) & (window(x) == window(F.get("packed", F.greatest(k - 1, F.lit(0)))))) | F.coalesce(window(x) == window(F.get("packed", k + 1)), F.lit(False)),
+    twice = lambda rows, window: F.filter(
+        rows,
+        lambda x, k: ((k > 0) & (window(x) == window(F.get(rows, F.greatest(k - 1, F.lit(0)))))) | F.coalesce(window(x) == window(F.get(rows, k + 1)), F.lit(False)),
     )
-    starts = windows.select(*kept, "n_words", "n_lines", "n_dup_lines", F.sort_array(F.transform(twice, place)).alias("starts"))
+    repeated = F.coalesce(F.transform(twice("packed", window), place), F.transform(twice("whole", lambda x: x["window"]), lambda x: x["place"]))
+    starts = windows.select(*kept, "n_words", "n_lines", "n_dup_lines", F.sort_array(repeated).alias("starts"))
     covered = F.aggregate(
         "starts",
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).cast("long").alias("last")),

@@ -130,6 +130,15 @@ def test_text_statistics(docs):
         assert (r.n_words, r.word_chars, r.n_repeat_words, r.n_dup_lines) == (len(w), sum(map(len, w)), len(repeated), len(lines) - len(set(lines)))
 
 
+def test_long_texts_have_no_false_repeats(spark):
+    # made-up words; the two windows that end in "y z" have hashes that agree in their last 46 bits
+    words = [f"w{k}" for k in range(150_000)]
+    text = " ".join(["x14916827 y z", *words, "x19289086 y z"])
+    rows = [(1, text), (2, f"{text} end w0 w1 w2")]
+    stats = quality_rules.text_stats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_repeat_words for r in stats.collect()} == {1: 0, 2: 6}
+
+
 def test_rules_separate_labelled_texts(spark):
     rows = [(k, ("word ### " if k % 4 == 0 else "plain words ") * (20 + k % 7), int(k % 4 > 0)) for k in range(400)]
     stats = quality_rules.text_stats(spark.createDataFrame(rows, "doc_id long, text string, quality int"))
