@@ -2,9 +2,9 @@
 
 A phrase can only be frequent if its parts are.  So phrases grow word by word:
 
-1. The frequent phrases of one length form double-array tries of bounded size,
-   which are broadcast one after the other.
-2. Every task walks all positions of its texts through the trie at once, level by
+1. The frequent phrases of one length form double-array tries of bounded size.  A
+   bounded number of them is broadcast for each reading of the texts.
+2. Every task walks all positions of its texts through a trie at once, level by
    level, counts the phrases it arrives at and lists those that one more word
    makes of them.
 3. The counts of all tasks are summed.  Longer phrases seen often enough, whose
@@ -19,6 +19,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -29,8 +30,10 @@ from metacohort.llm.tries import Trie
 from metacohort.llm.word_hashes import Rolling, mix
 from metacohort.sources.scratch import materialize
 
-#: Phrases in one broadcast trie, at most; each takes some 40 bytes.
-TRIE_SIZE = 2_000_000
+#: Phrases in one trie, at most; each takes some 40 bytes, and ten times as much while the trie is built.
+TRIE_SIZE = 500_000
+#: Tries that a task holds at once; beyond them, the texts are read again.
+TRIES = 8
 #: Longer phrases that a task gathers before it counts them and sends them on.
 GATHERED = 2_000_000
 
@@ -82,9 +85,8 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "phrase", "id").agg(F.sum("n").alias("n"))
 
 
-def _walk(docs: DataFrame, trie: Trie, ids: np.ndarray, longer: bool) -> DataFrame:
-    """Count the phrases of ``trie`` (``head``: its id, ``tail``: null) and, if asked, those a word ``longer`` (``head``, ``tail``: ids)."""
-    sent = docs.sparkSession.sparkContext.broadcast((trie, ids))
+def _walk(docs: DataFrame, sent: list[Broadcast], longer: bool) -> DataFrame:
+    """Count the phrases of some tries (``head``: their id, ``tail``: null) and, if asked, those a word ``longer`` (``head``, ``tail``: ids)."""
 
     def grown(parts: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
         head, tail = (np.concatenate(x) for x in zip(*parts))
@@ -92,38 +94,46 @@ def _walk(docs: DataFrame, trie: Trie, ids: np.ndarray, longer: bool) -> DataFra
         return pd.DataFrame({"head": head[at].view(np.int64), "tail": pd.array(tail[at].view(np.int64), "Int64"), "n": n})
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trie, ids = sent.value
-        counts, parts, waiting = np.zeros(len(ids), np.int64), [], 0
+        tries = [(*s.value, np.zeros(len(s.value[1]), np.int64)) for s in sent]
+        parts, waiting = [], 0
         for f in frames:
             for w, _ in _grouped(f):
-                at, phrase = trie.find(w.ids, w.piece)
-                counts += np.bincount(phrase, minlength=len(ids))
-                if longer:
-                    name = w.ids
-                    for _ in range(trie.length - 1):
-                        name = _joined(name[:-1], name[1:])
-                    at = at[at + trie.length < len(w.ids)]
-                    at = at[w.piece[at] == w.piece[at + trie.length]]
-                    parts.append((name[at], name[at + 1]))
-                    waiting += len(at)
-                    if waiting >= GATHERED:
-                        yield grown(parts)
-                        parts, waiting = [], 0
+                name = w.ids
+                for _ in range(tries[0][0].length - 1 if longer else 0):
+                    name = _joined(name[:-1], name[1:])
+                for trie, _, counts in tries:
+                    at, phrase = trie.find(w.ids, w.piece)
+                    counts += np.bincount(phrase, minlength=len(counts))
+                    if longer:
+                        at = at[at + trie.length < len(w.ids)]
+                        at = at[w.piece[at] == w.piece[at + trie.length]]
+                        parts.append((name[at], name[at + 1]))
+                        waiting += len(at)
+                if waiting >= GATHERED:
+                    yield grown(parts)
+                    parts, waiting = [], 0
         if waiting:
             yield grown(parts)
-        seen = np.flatnonzero(counts)
-        yield pd.DataFrame({"head": ids[seen], "tail": pd.array([None] * len(seen), "Int64"), "n": counts[seen]})
+        for _, ids, counts in tries:
+            seen = np.flatnonzero(counts)
+            yield pd.DataFrame({"head": ids[seen], "tail": pd.array([None] * len(seen), "Int64"), "n": counts[seen]})
 
     return docs.mapInPandas(batches, "head long, tail long, n long").groupBy("head", "tail").agg(F.sum("n").alias("n"))
 
 
+def _trie(phrases: DataFrame, length: int) -> tuple[Trie, np.ndarray]:
+    """The trie of ``phrases`` and the id of each."""
+    rows = phrases.select("id", *[F.col("words")[k] for k in range(length)]).toPandas().to_numpy(np.int64)
+    return Trie(rows[:, 1:].view(np.uint64)), rows[:, 0].copy()
+
+
 def _count_and_grow(docs: DataFrame, phrases: DataFrame, length: int, min_count: int, longer: bool) -> DataFrame:
-    """``_walk`` with all ``phrases``, a trie at a time; longer phrases only from ``min_count`` on."""
-    tries = max(1, -(-phrases.count() // TRIE_SIZE))
-    found = []
-    for k in range(tries):
-        part = phrases.where(F.pmod("id", F.lit(tries)) == k).select("id", *[F.col("words")[j] for j in range(length)]).toPandas().to_numpy(np.int64)
-        walked = _walk(docs, Trie(part[:, 1:].view(np.uint64)), part[:, 0].copy(), longer)
+    """``_walk`` with all ``phrases``; longer ones only from ``min_count`` on."""
+    tries, found = max(1, -(-phrases.count() // TRIE_SIZE)), []
+    for k in range(0, tries, TRIES):
+        parts = [phrases.where(F.pmod("id", F.lit(tries)) == j) for j in range(k, min(k + TRIES, tries))]
+        sent = [docs.sparkSession.sparkContext.broadcast(_trie(part, length)) for part in parts]
+        walked = _walk(docs, sent, longer)
         found.append(materialize(walked.where((F.col("n") >= min_count) | F.col("tail").isNull()), "phrases"))
     return reduce(DataFrame.unionByName, found)
 

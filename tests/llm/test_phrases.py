@@ -52,6 +52,7 @@ def test_several_tries_find_what_one_finds(spark, monkeypatch):
     rows = [(d, "en", " ".join(rng.choices("abcdefgh", k=30)), 1, 1) for d in range(60)]
     docs = spark.createDataFrame(rows, SCHEMA)
     monkeypatch.setattr(phrases, "TRIE_SIZE", 20)
+    monkeypatch.setattr(phrases, "TRIES", 3)
     assert {tuple(r) for r in phrases.collocations(docs).collect()} == expected(rows, 3, 10, 2000)
 
 
