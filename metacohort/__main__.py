@@ -23,6 +23,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--hits", default="{sample}.tsv.gz", help="ingest: protein search hits of each sample")
     p.add_argument("--alignments", nargs="*", default=["human={sample}.human.sam", "assembly={sample}.assembly.sam"],
                    help="ingest: SAM files of each sample, as <reference set>=<path>")
+    p.add_argument("--files", nargs="*", default=[],
+                   help="ingest: files of any other table, as <table>=<path> or <table>.<part>=<path>, e.g. taxon_calls.read={sample}.out")
     p.add_argument("--out", required=True, help="output folder")
     p.add_argument("--master", default=None, help="run locally with this master, e.g. local[8]")
     args = p.parse_args(argv)
@@ -38,8 +40,11 @@ def main(argv: list[str] | None = None) -> None:
 
         spark = SparkSession.builder.appName("metacohort").getOrCreate()
     if args.pipeline == "ingest":
-        placed = dict(a.split("=", 1) for a in args.alignments)
-        load_cohort(spark, args.sheet, args.out, args.contigs, placed, args.hits).orderBy("sample", "kind").show(1000, False)
+        patterns = {"contigs": args.contigs, "alignments": dict(a.split("=", 1) for a in args.alignments), "protein_hits": args.hits}
+        for name, path in (f.split("=", 1) for f in args.files):
+            table, _, part = name.partition(".")
+            patterns[table] = {**patterns.get(table, {}), part: path} if part else path
+        load_cohort(spark, args.sheet, args.out, **patterns).orderBy("sample", "kind").show(1000, False)
         return
     names = list(PIPELINES) if args.pipeline == "all" else [args.pipeline]
     for name in names:

@@ -98,3 +98,16 @@ def arg_read_mapping(alignments: DataFrame, catalogue: DataFrame) -> DataFrame:
         "sample", "aro_id", "mapped_reads", cov.alias("covered_bases"), "ref_length",
         (cov / F.col("ref_length") * F.lit(100.0)).alias("percent_covered"), "mean_mapq",
     )
+
+
+def read_arg_summary(mapping: DataFrame, catalogue: DataFrame, min_covered: float = 15.0) -> DataFrame:
+    """Resistance genes of ``mapping`` covered beyond ``min_covered`` percent, named by the catalogue, ranked by coverage then reads."""
+    m = mapping.where(F.col("percent_covered") > min_covered)
+    names = catalogue.select("aro_id", "ARO_name", "gene_family", "classes", "resistance_mechanism")
+    return m.join(names, "aro_id", "left").select(
+        "sample", F.col("aro_id").alias("aro_accession"), F.col("ARO_name").alias("aro_term"),
+        F.col("mapped_reads").alias("all_mapped_reads"), F.col("percent_covered").alias("average_percent_coverage"),
+        F.col("covered_bases").alias("average_length_coverage"), F.col("ref_length").alias("reference_length"),
+        F.col("mean_mapq").alias("average_mapq"), F.col("gene_family").alias("amr_gene_family"),
+        F.col("classes").alias("drug_class"), "resistance_mechanism",
+    ).orderBy("sample", F.col("average_percent_coverage").desc(), F.col("all_mapped_reads").desc(), "aro_accession")

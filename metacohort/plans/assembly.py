@@ -66,15 +66,7 @@ def arg_read_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_arg_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resistance genes found from reads, kept above 15% coverage, ranked by coverage then reads."""
     t = Tables(spark, tables_dir)
-    m = coverage.arg_read_mapping(t.alignments, t.catalogue).where(F.col("percent_covered") > 15)
-    names = t.catalogue.select("aro_id", "ARO_name", "gene_family", "classes", "resistance_mechanism")
-    return m.join(names, "aro_id", "left").select(
-        "sample", F.col("aro_id").alias("aro_accession"), F.col("ARO_name").alias("aro_term"),
-        F.col("mapped_reads").alias("all_mapped_reads"), F.col("percent_covered").alias("average_percent_coverage"),
-        F.col("covered_bases").alias("average_length_coverage"), F.col("ref_length").alias("reference_length"),
-        F.col("mean_mapq").alias("average_mapq"), F.col("gene_family").alias("amr_gene_family"),
-        F.col("classes").alias("drug_class"), "resistance_mechanism",
-    ).orderBy("sample", F.col("average_percent_coverage").desc(), F.col("all_mapped_reads").desc(), "aro_accession")
+    return coverage.read_arg_summary(coverage.arg_read_mapping(t.alignments, t.catalogue), t.catalogue)
 
 
 def arg_load_per_million_reads(spark: SparkSession, tables_dir: str) -> DataFrame:

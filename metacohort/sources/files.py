@@ -36,6 +36,23 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "file" if files.getFileStatus(hadoop_path).isFile() else "folder"
 
 
+def files_at(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of change (ms) of the file at ``path``, or of every file in that folder but hidden ones."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hadoop_path):
+        return []
+    depth = files.makeQualified(hadoop_path).depth()
+    listed, found = files.listFiles(hadoop_path, True), []
+    while listed.hasNext():
+        status = listed.next()
+        at = status.getPath()
+        names = str(at).split("/")[depth - at.depth() :] if at.depth() > depth else []
+        if not any(n.startswith(("_", ".")) for n in names):
+            found.append((str(at), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def listed_files(sheet: DataFrame, *keys: str) -> tuple[DataFrame, list[str]]:
     """The files that ``sheet`` lists in ``path``: rows of ``keys`` and ``file``, the name it has in a scan, and the paths.
 
@@ -108,9 +125,13 @@ def read_fastq_pairs(spark: SparkSession, sheet: DataFrame) -> Loaded:
     Malformed records, unpaired mates and pairs failing validation go to the
     quarantine with a reason.
     """
-    mates = sheet.select("sample", F.lit(1).alias("mate"), F.col("fq1").alias("path")).unionByName(
+    return read_fastq_mates(spark, sheet.select("sample", F.lit(1).alias("mate"), F.col("fq1").alias("path")).unionByName(
         sheet.select("sample", F.lit(2).alias("mate"), F.col("fq2").alias("path"))
-    )
+    ))
+
+
+def read_fastq_mates(spark: SparkSession, mates: DataFrame) -> Loaded:
+    """:func:`read_fastq_pairs` for files listed one by one (``sample``, ``mate``: 1 or 2, ``path``)."""
     files, paths = listed_files(mates, "sample", "mate")
     records = _match_files(_fastq_records(numbered_lines(spark, paths)), files)
     well_formed = (
@@ -168,20 +189,30 @@ def read_sam(spark: SparkSession, sample_files: DataFrame) -> DataFrame:
     )
 
 
-def read_hits(spark: SparkSession, sample_files: DataFrame) -> Loaded:
-    """Headerless 12-column tab-separated hits (plain or gzip) per sample; the file line (1-based) is ``hit_rank``.
+def read_hits(spark: SparkSession, sample_files: DataFrame, ranked: DataFrame | None = None) -> Loaded:
+    """Headerless 12-column tab-separated hits (plain or gzip) per sample; the line number (from 1) is ``hit_rank``.
 
-    Rows whose fields do not parse into the hit schema are quarantined.
+    The lines of a sample's files are numbered on from file to file, in name
+    order.  ``ranked`` (``sample``, ``last_rank``) gives the rank after which a
+    sample's numbers go on, for files that follow earlier ones.  Rows whose fields
+    do not parse into the hit schema are quarantined.
     """
     files, paths = listed_files(sample_files, "sample")
-    lines = _match_files(numbered_lines(spark, paths), files)
+    numbered = _match_files(numbered_lines(spark, paths), files)
+    in_order = Window.partitionBy("sample").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = numbered.groupBy("sample", "file").agg((F.max("line_no") + 1).alias("n")).select(
+        "sample", "file", F.coalesce(F.sum("n").over(in_order), F.lit(0)).alias("before")
+    )
+    if ranked is not None:
+        starts = starts.join(ranked, "sample", "left").select("sample", "file", (F.col("before") + F.coalesce("last_rank", F.lit(0))).alias("before"))
+    lines = numbered.join(starts, ["sample", "file"])
     f = F.split(F.regexp_replace("value", r"\r$", ""), "\t")
     cols = [f[i].try_cast(t).alias(n) if not isinstance(t, T.StringType) else f[i].alias(n) for i, (n, t) in enumerate(HIT_FIELDS)]
-    parsed = lines.select("sample", *cols, (F.col("line_no") + 1).alias("hit_rank"), F.size(f).alias("_n"), "value")
+    parsed = lines.select("sample", *cols, (F.col("before") + F.col("line_no") + 1).alias("hit_rank"), F.size(f).alias("_n"), "value")
     ok = F.col("_n") == len(HIT_FIELDS)
     for n, _ in HIT_FIELDS:
         ok = ok & F.col(n).isNotNull()
-    rows = parsed.where(ok).select("sample", *[n for n, _ in HIT_FIELDS], "hit_rank").dropDuplicates(["sample", "hit_rank"])
+    rows = parsed.where(ok).select("sample", *[n for n, _ in HIT_FIELDS], "hit_rank")
     bad = parsed.where(~ok).select("sample", "hit_rank", "value", F.lit("fields do not match the hit schema").alias("reason"))
     return Loaded(rows, bad)
 
@@ -216,14 +247,11 @@ def read_taxdump(spark: SparkSession, nodes_path: str, names_path: str) -> DataF
     return nodes.join(names, "taxid", "left").select("taxid", "parent", "rank", "name")
 
 
-def read_bin_files(spark: SparkSession, sample_dirs: DataFrame) -> DataFrame:
-    """Raw binner output as ``bin_lines``: every line of every file under each ``(sample, binner, path)`` folder."""
-    dirs, paths = listed_files(sample_dirs, "sample", "binner")
-    dirs = dirs.withColumnRenamed("file", "dir")
+def read_bin_files(spark: SparkSession, sample_files: DataFrame) -> DataFrame:
+    """Raw binner output as ``bin_lines``: every line of the files listed (``sample``, ``binner``, ``path``: a file or folder)."""
+    files, paths = listed_files(sample_files, "sample", "binner")
     lines = spark.read.text(paths).select(
         normalize_path(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"),
     )
-    return lines.withColumn("dir", parent_dir(F.col("file"))).join(dirs, "dir").select(
-        "sample", "binner", "file_name", "line"
-    )
+    return _match_files(lines, files).select("sample", "binner", "file_name", "line")

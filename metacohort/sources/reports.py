@@ -22,7 +22,7 @@ ABUNDANCE_SCHEMA = T.StructType([
 ])
 ELEMENT_SCHEMA = T.StructType([T.StructField("seq_name", T.StringType()), T.StructField("length", T.LongType())])
 OTHER_REPORTS = {"taxon_abundance": ABUNDANCE_SCHEMA, "plasmids": ELEMENT_SCHEMA, "viruses": ELEMENT_SCHEMA}
-CALL_COLUMNS = [("status", T.StringType()), ("seq_id", T.StringType()), ("taxid", T.LongType())]
+CALL_COLUMNS = [("status", T.StringType()), ("seq_id", T.StringType()), ("taxid", T.LongType()), ("score", T.LongType())]
 
 
 def _lines(spark: SparkSession, sample_files: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def read_result_table(spark: SparkSession, kind: str, sample_files: DataFrame) -
     lines = _lines(spark, sample_files)
     if kind == "taxon_calls":
         return lines.where(F.col("value") != "").select(
-            "sample", *[_typed(F.col("fields")[i], t).alias(n) for i, (n, t) in enumerate(CALL_COLUMNS)]
+            "sample", *[_typed(F.get("fields", F.lit(i)), t).alias(n) for i, (n, t) in enumerate(CALL_COLUMNS)]
         )
     schema = OTHER_REPORTS.get(kind) or T.StructType([f for f in SCHEMAS[kind].fields if f.name != "sample"])
     headers = lines.where(F.col("line_no") == 0).select(
@@ -60,13 +60,11 @@ def read_result_table(spark: SparkSession, kind: str, sample_files: DataFrame) -
 MANIFEST_SCHEMA = "steps array<struct<name: string, output_files: map<string, array<string>>>>"
 
 
-def merge_bin_taxonomy(spark: SparkSession, manifests: DataFrame) -> DataFrame:
-    """Bin taxonomy of every sample from its classifier manifest (``sample``, ``path``).
+def classifier_outputs(spark: SparkSession, manifests: DataFrame) -> DataFrame:
+    """The bin taxonomy files (``sample``, ``path``) that each sample's classifier manifest (``sample``, ``path``) names.
 
-    From the first step named ``classify``, every output file ending in
-    ``.<key>.summary.tsv`` (one per marker set, e.g. bacteria and archaea) is
-    loaded and the tables are stacked, repeated rows kept.  A sample without
-    such a step or files contributes no rows.
+    They are the output files of the first step named ``classify`` that end in
+    ``.<key>.summary.tsv`` (one per marker set, e.g. bacteria and archaea).
     """
     files, paths = listed_files(manifests, "sample")
     docs = spark.read.schema(MANIFEST_SCHEMA).option("multiLine", True).json(paths).select(
@@ -77,7 +75,16 @@ def merge_bin_taxonomy(spark: SparkSession, manifests: DataFrame) -> DataFrame:
     listed = outputs.select("sample", "key", F.explode("paths").alias("path")).where(
         F.col("path").endswith(F.concat(F.lit("."), F.col("key"), F.lit(".summary.tsv")))
     )
-    found = listed.select("sample", "path")
-    if not found.limit(1).collect():
+    return listed.select("sample", "path")
+
+
+def merge_bin_taxonomy(spark: SparkSession, manifests: DataFrame) -> DataFrame:
+    """Bin taxonomy of every sample from its classifier manifest (``sample``, ``path``).
+
+    The tables of all marker sets are stacked, repeated rows kept.  A sample
+    without classified bins contributes no rows.
+    """
+    found = classifier_outputs(spark, manifests)
+    if found.isEmpty():
         return spark.createDataFrame([], SCHEMAS["bin_taxonomy"])
     return read_result_table(spark, "bin_taxonomy", found).select(SCHEMAS["bin_taxonomy"].fieldNames())

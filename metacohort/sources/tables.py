@@ -54,6 +54,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("closest_genome_reference_radius", D), ("closest_genome_ani", D), ("closest_genome_af", D),
         ("classification_method", S), ("marker_set", S),
     ),
+    "gene_mapping": _schema(
+        ("sample", S), ("aro_id", S), ("mapped_reads", L), ("covered_bases", L), ("ref_length", L), ("percent_covered", D), ("mean_mapq", D)
+    ),
     "reference_sequences": _schema(("seq_id", S), ("collection", S), ("taxid", L), ("seq", S)),
     "tool_files": _schema(("sample", S), ("tool", S), ("file_name", S), ("content", S)),
     "model_calls": _schema(
@@ -71,8 +74,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one cohort table with its declared schema (no footer sampling for schema inference)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one cohort table with its declared schema (no footer sampling for schema inference).
+
+    Folders that only tell loads apart don't become columns.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)).select(SCHEMAS[name].fieldNames())
 
 
 class Tables:
