@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,11 +119,11 @@ def load_files(spark: SparkSession, out: str, table: str, listed: list[tuple[str
     reads, the reference set of alignments, the binner, the tool, or ``read`` or
     ``contig`` for taxon calls.  Nothing is read twice: see ``metacohort.sources.loads``.
     """
-    source, new = SOURCES[table], loads.new_files(spark, out, table, listed)
+    source, (new, started) = SOURCES[table], loads.new_files(spark, out, table, listed)
     if not new:
         loads.start_table(spark, out, table)
         return 0
-    before = None if not loads.loaded_files(spark, out, table).count() else getattr(Tables(spark, out), table)
+    before = getattr(Tables(spark, out), table) if started else None
     if table in SHARED and before is not None:
         raise ValueError(f"{table} is loaded already, load {', '.join(f[2] for f in new)} into a new folder")
     if before is not None:
@@ -176,9 +177,13 @@ def load_cohort(spark: SparkSession, sheet_path: str, out: str, **patterns: str
 
 
 def load_outputs(spark: SparkSession, out: str, samples: list[str], patterns: Patterns) -> int:
-    """Load new files of ``samples`` by ``patterns``, as :func:`load_cohort` does; returns the number of files."""
-    n = 0
-    for table, pattern in patterns.items():
+    """Load new files of ``samples`` by ``patterns``, as :func:`load_cohort` does; returns the number of files.
+
+    Most tables are small next to reads and alignments, so some are loaded side by side.
+    """
+
+    def load(table: str) -> int:
+        pattern = patterns[table]
         parts = pattern if isinstance(pattern, dict) else {"": pattern}
         names = [""] if table in SHARED else samples
         listed = [(s, part, p.replace("{sample}", s)) for s in names for part, p in parts.items()]
@@ -186,8 +191,10 @@ def load_outputs(spark: SparkSession, out: str, samples: list[str], patterns: Pa
             manifests = [(s, path) for s, _, path in listed if files.path_kind(spark, path)]
             named = reports.classifier_outputs(spark, spark.createDataFrame(manifests, "sample string, path string")).distinct() if manifests else None
             listed = [(r.sample, "", r.path) for r in named.collect()] if manifests else []
-        n += load_files(spark, out, table, listed)
-    return n
+        return load_files(spark, out, table, listed)
+
+    with ThreadPoolExecutor(4) as pool:
+        return sum(pool.map(load, patterns))
 
 
 def loaded_rows(spark: SparkSession, out: str, kinds: list[str]) -> DataFrame:

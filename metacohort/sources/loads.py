@@ -54,16 +54,16 @@ def rejected_records(spark: SparkSession, out: str, table: str) -> DataFrame:
     return _of_loads(spark, out, "rejected", table, REJECTED)
 
 
-def new_files(spark: SparkSession, out: str, table: str, listed: list[tuple[str, str, str]]) -> list[File]:
-    """The files under ``listed`` paths (``sample``, ``part``, ``path``) that ``table`` hasn't loaded.
+def new_files(spark: SparkSession, out: str, table: str, listed: list[tuple[str, str, str]]) -> tuple[list[File], bool]:
+    """The files under ``listed`` paths (``sample``, ``part``, ``path``) that ``table`` hasn't loaded, and if it has loaded any.
 
     Raises ValueError if a loaded file has changed since, as its old rows can't be told from others.
     """
-    known = {r.path: (r.size, r.changed) for r in loaded_files(spark, out, table).collect()}
+    known = {r.path: (r.size, r.changed) for r in loaded_files(spark, out, table).collect()} if _loads(spark, out, table) else {}
     found = [(sample, part, *f) for sample, part, path in listed for f in files_at(spark, path)]
     if changed := sorted({path for _, _, path, *now in found if known.get(path, tuple(now)) != tuple(now)}):
         raise ValueError(f"changed since they were loaded, load them into a new folder: {', '.join(changed)}")
-    return sorted({f for f in found if f[2] not in known})
+    return sorted({f for f in found if f[2] not in known}), bool(known)
 
 
 def add_load(out: str, table: str, files: list[File], rows: DataFrame, rejected: DataFrame, partition_by: tuple[str, ...]) -> None:
