@@ -43,11 +43,16 @@ def _strip_first(text: Column, literal: str) -> Column:
     return F.when(at > 0, F.concat(text.substr(F.lit(1), at - 1), text.substr(at + len(literal), F.lit(1 << 30)))).otherwise(text)
 
 
+def bin_key(name: Column) -> Column:
+    """The bin that a quality report's ``Name`` stands for: the first ``.fa`` in it is the file's ending."""
+    return _strip_first(name, ".fa")
+
+
 def bin_summary(scores: DataFrame, quality: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Full outer join on ``(sample, bin)`` of the consolidation, quality and taxonomy reports."""
     s = scores.dropDuplicates(["sample", "bin"]).select("sample", "bin", "bin_score", "contigs")
     q = quality.dropDuplicates(["sample", "Name"]).select(
-        "sample", _strip_first(F.col("Name"), ".fa").alias("bin"),
+        "sample", bin_key(F.col("Name")).alias("bin"),
         F.col("Completeness").alias("completeness"), F.col("Contamination").alias("contamination"),
         F.col("Genome_Size").alias("genome_size"), F.col("Contig_N50").alias("contig_n50"),
         F.col("GC_Content").alias("gc_content"),

@@ -1,84 +1,61 @@
-"""Predict bin completeness and contamination from composition and marker features with a trained model.
+"""Predict the completeness and contamination that a quality report would give a bin.
 
-Features are computed per bin with Spark (size, contig count, N50, GC,
-genes, coding density, distinct / total / duplicated markers) and two
-random-forest regressors (Spark ML) are fitted on bins whose quality report
-gives the answer; every bin then gets a prediction.
+The consolidation report estimates both from single-copy markers.  A line fitted
+over the bins that have a quality report turns these estimates into the report's
+scale.  Each bin is predicted by the line through all other bins, so every
+prediction is held out; sums over all bins, less a bin's own part, give its line.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metacohort.operators.contigs import n50_by
+from metacohort.operators.bins import bin_key
 
-FEATURES = ["genome_size", "n_contigs", "contig_n50", "gc_content", "n_genes", "coding_density",
-            "markers_distinct", "markers_total", "markers_duplicated",
-            "scg_completeness", "scg_redundancy", "unique_scgs", "redundant_scgs"]
-SCORE_FEATURES = {"SCG_completeness": "scg_completeness", "SCG_redundancy": "scg_redundancy",
-                  "unique_SCGs": "unique_scgs", "redundant_SCGs": "redundant_scgs"}
+#: What is predicted, and the marker estimate that it is predicted from.
+TARGETS = {"completeness": "SCG_completeness", "contamination": "SCG_redundancy"}
 
 
-def bin_features(bin_contigs: DataFrame, contigs: DataFrame, genes: DataFrame, scores: DataFrame | None = None) -> DataFrame:
-    """Per ``(sample, bin)``: the model's input features.
+def reported(quality: DataFrame) -> DataFrame:
+    """One row per bin of the quality report: ``sample``, ``bin`` and both values."""
+    named = quality.select("sample", bin_key(F.col("Name")).alias("bin"), "Completeness", "Contamination")
+    return named.groupBy("sample", "bin").agg(F.avg("Completeness").alias("completeness"), F.avg("Contamination").alias("contamination"))
 
-    ``scores`` (the consolidation report) adds its single-copy-marker
-    estimates; bins it does not cover get 0 there.
-    """
-    bc = bin_contigs.select("sample", "bin", "contig").distinct()
-    seqs = contigs.dropDuplicates(["sample", "contig"]).select(
-        "sample", "contig", F.length("seq").cast("long").alias("length"),
-        F.regexp_count("seq", F.lit("[GC]")).alias("gc"), F.regexp_count("seq", F.lit("[ACGT]")).alias("acgt"),
-    )
-    per_contig = bc.join(seqs, ["sample", "contig"])
-    size = per_contig.groupBy("sample", "bin").agg(
-        F.sum("length").alias("genome_size"), F.count(F.lit(1)).alias("n_contigs"),
-        (F.sum("gc") / F.sum("acgt")).alias("gc_content"),
-    )
-    n50 = n50_by(per_contig, ["sample", "bin"]).withColumnRenamed("n50", "contig_n50")
-    g = genes.dropDuplicates(["sample", "gene"]).select("sample", "contig", (F.col("end") - F.col("start") + 1).alias("glen"), "marker")
-    per_gene = bc.join(g, ["sample", "contig"])
-    gene_stats = per_gene.groupBy("sample", "bin").agg(
-        F.count(F.lit(1)).alias("n_genes"), F.sum("glen").alias("_coding"),
-        F.countDistinct("marker").alias("markers_distinct"), F.count("marker").alias("markers_total"),
-    )
-    dup = per_gene.where(F.col("marker").isNotNull()).groupBy("sample", "bin", "marker").count().where(F.col("count") > 1)
-    dups = dup.groupBy("sample", "bin").agg(F.count(F.lit(1)).alias("markers_duplicated"))
-    out = size.join(n50, ["sample", "bin"], "left").join(gene_stats, ["sample", "bin"], "left").join(dups, ["sample", "bin"], "left")
-    filled = {c: 0 for c in ["n_genes", "_coding", "markers_distinct", "markers_total", "markers_duplicated"]}
-    out = out.fillna(filled)
-    if scores is not None:
-        sc = scores.dropDuplicates(["sample", "bin"]).select("sample", "bin", *[F.col(c).alias(n) for c, n in SCORE_FEATURES.items()])
-        out = out.join(sc, ["sample", "bin"], "left")
-    else:
-        out = out.select("*", *[F.lit(None).alias(n) for n in SCORE_FEATURES.values()])
-    return out.select(
-        "sample", "bin", *[F.col(c).cast("double").alias(c) for c in FEATURES if c != "coding_density"],
-        (F.col("_coding") / F.col("genome_size")).cast("double").alias("coding_density"),
-    ).fillna(0.0)
+
+def _line(n: Column, x: Column, y: Column, xx: Column, xy: Column, at: Column) -> Column:
+    """The value at ``at`` of the least-squares line with these sums; their mean if all ``x`` agree, 0 without any."""
+    spread = n * xx - x * x
+    slope = F.when(spread > 1e-9 * F.greatest(n * xx, F.lit(1.0)), (n * xy - x * y) / spread).otherwise(0.0)
+    return F.when(n > 0, (y - slope * x) / n + slope * at).otherwise(0.0)
 
 
-def fit_and_predict(features: DataFrame, labels: DataFrame, seed: int = 7, trees: int = 60) -> DataFrame:
-    """Fit on bins with known completeness (``labels``: sample, bin, completeness, contamination); predict all bins."""
-    data = features.join(labels, ["sample", "bin"], "left")
-    train = data.where(F.col("completeness").isNotNull() & F.col("contamination").isNotNull())
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    out = data
-    for target in ("completeness", "contamination"):
-        model = Pipeline(stages=[
-            assembler,
-            RandomForestRegressor(featuresCol="features", labelCol=target, predictionCol=f"predicted_{target}",
-                                  numTrees=trees, maxDepth=5, seed=seed),
-        ]).fit(train)
-        out = model.transform(out).drop("features")
-    def clip(c):
-        return F.least(F.greatest(F.col(c), F.lit(0.0)), F.lit(100.0))
+def predict_quality(scores: DataFrame, quality: DataFrame) -> DataFrame:
+    """Per row of ``scores``: ``sample``, ``bin``, ``completeness`` (0 to 100) and ``contamination`` (0 or more).
 
-    return out.select(
-        "sample", "bin", clip("predicted_completeness").alias("predicted_completeness"),
-        clip("predicted_contamination").alias("predicted_contamination"), "completeness", "contamination",
-    )
+    A bin without a report is predicted by all that have one; a missing estimate counts as 0.
+    """
+    data = scores.select("sample", "bin", *[F.coalesce(F.col(x), F.lit(0.0)).alias(f"x_{y}") for y, x in TARGETS.items()])
+    data = data.join(reported(quality), ["sample", "bin"], "left")
+    bins = data.dropDuplicates(["sample", "bin"])
+    parts = {}
+    for y in TARGETS:
+        known, x = F.col(y).isNotNull(), F.col(f"x_{y}")
+        parts[y] = [F.when(known, v).otherwise(0.0) for v in (F.lit(1.0), x, F.col(y), x * x, x * F.col(y))]
+    sums = bins.agg(*[F.coalesce(F.sum(v), F.lit(0.0)).alias(f"{y}{k}") for y, values in parts.items() for k, v in enumerate(values)]).first()
+    found = {}
+    for y, values in parts.items():
+        others = [F.lit(sums[f"{y}{k}"]) - v for k, v in enumerate(values)]
+        found[y] = F.greatest(F.round(_line(*others, F.col(f"x_{y}")), 6), F.lit(0.0))
+    return data.select("sample", "bin", F.least(found["completeness"], F.lit(100.0)).alias("completeness"), found["contamination"].alias("contamination"))
+
+
+def held_out_error(predicted: DataFrame, quality: DataFrame) -> DataFrame:
+    """Per predicted ``value``: bins with a report, mean absolute error, and that of always giving their mean."""
+    both = predicted.dropDuplicates(["sample", "bin"]).join(reported(quality).toDF("sample", "bin", *[f"true_{y}" for y in TARGETS]), ["sample", "bin"])
+    means = both.agg(*[F.avg(f"true_{y}").alias(y) for y in TARGETS]).first()
+    rows = F.inline(F.array(*[
+        F.struct(F.lit(y).alias("value"), F.abs(F.col(y) - F.col(f"true_{y}")).alias("error"), F.abs(F.col(f"true_{y}") - F.lit(means[y])).alias("error_of_mean"))
+        for y in TARGETS
+    ]))
+    return both.select(rows).groupBy("value").agg(F.count("error").alias("bins"), F.avg("error").alias("error"), F.avg("error_of_mean").alias("error_of_mean"))

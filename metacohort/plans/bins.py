@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metacohort.operators import abundance, bins, binning, consolidate, contigs as ctg, coverage, dereplicate, hits, reads as rd
+from metacohort.operators import abundance, bins, binning, consolidate, contigs as ctg, coverage, dereplicate, hits, quality_model, reads as rd
 from metacohort.sources.tables import Tables
 
 
@@ -93,18 +93,9 @@ def tetranucleotide_binning(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def learned_bin_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Completeness and contamination of every candidate bin predicted by a model fitted on the quality report."""
-    from pyspark.sql import functions as F
-
-    from metacohort.operators import quality_model
-
+    """Completeness and contamination of every scored bin, predicted from the bins that have a quality report."""
     t = Tables(spark, tables_dir)
-    membership = bins.bin_membership(t.bin_lines)
-    features = quality_model.bin_features(membership, t.contigs, t.genes, t.bin_scores)
-    labels = bins.bin_summary(t.bin_scores, t.bin_quality, t.bin_taxonomy).groupBy("sample", "bin").agg(
-        F.avg("completeness").alias("completeness"), F.avg("contamination").alias("contamination")
-    )
-    return quality_model.fit_and_predict(features, labels)
+    return quality_model.predict_quality(t.bin_scores, t.bin_quality)
 
 
 def bin_relative_abundance(spark: SparkSession, tables_dir: str) -> DataFrame:

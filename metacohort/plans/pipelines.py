@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metacohort.operators import abundance, bins as bn, catalogue as cat, consolidate, contigs as ctg, coverage, dereplicate
-from metacohort.operators import hits, mapping, orfs, reads as rd, taxonomy as tax
+from metacohort.operators import abundance, binning, bins as bn, catalogue as cat, consolidate, contigs as ctg, coverage, dereplicate
+from metacohort.operators import hits, mapping, orfs, quality_model, reads as rd, taxonomy as tax
 from metacohort.plans import assembly, reads, resistance
 from metacohort.plans.resistance import labels_from
 from metacohort.sources import sinks
@@ -118,7 +118,8 @@ def run_assembly(spark: SparkSession, tables_dir: str, out: str) -> None:
     t = Tables(spark, tables_dir)
     put = _Outputs(spark, out)
     put(("contig_depth",), sinks.write_table, coverage.contig_coverage(t.contigs, t.alignments))
-    placed = mapping.as_alignment_records(assembly.map_reads_to_contigs(spark, tables_dir))
+    clean = rd.clean_pairs(t.read_pairs, t.alignments)
+    placed = mapping.as_alignment_records(mapping.map_mates(clean, t.contigs), clean, t.contigs)
     put(("read_placements",), sinks.write_table, placed)
     genes = orfs.find_orfs(t.contigs)
     put(("proteins",), sinks.write_fasta, genes, ["sample"], header="gene", seq="protein")
@@ -155,6 +156,12 @@ def run_bins(spark: SparkSession, tables_dir: str, out: str) -> None:
         for f in SCHEMAS["bin_quality"].fields
     ]
     put(("bin_quality",), sinks.write_table, bn.marker_quality(chosen, t.contigs, t.genes).select(layout))
+    predicted = quality_model.predict_quality(t.bin_scores, t.bin_quality)
+    put(("predicted_quality",), sinks.write_table, predicted)
+    put(("predicted_quality_error",), sinks.write_sorted_report, quality_model.held_out_error(predicted, t.bin_quality), ["value"])
+    by_composition = binning.tetranucleotide_bins(t.contigs, coverage.contig_coverage(t.contigs, t.alignments))
+    put(("composition_bins",), sinks.write_table, by_composition)
+    put(("graph_bins",), sinks.write_table, binning.label_propagation_bins(t.contigs, t.genes))
     put(("bin_taxonomy",), sinks.write_table, bn.taxonomy_report(t.bin_taxonomy), "csv")
     put(("bin_summary",), sinks.write_table, summary, "csv")
     put(("mags",), sinks.write_table, mags, "csv")

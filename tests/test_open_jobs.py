@@ -112,25 +112,35 @@ def test_tool_report_summaries(spark):
     assert [r.orf_id for r in rgi.mag_arg_summary(mags, details).collect()] == ["d", "b", "a", "c"]
 
 
-def test_learned_completeness_beats_the_mean_on_held_out_bins(spark):
+def test_predicted_bin_quality_is_held_out_and_close(spark):
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    t_genes, t_contigs = load(spark, d, "genes"), load(spark, d, "contigs")
-    from metacohort.operators import bins as ops
-
-    membership = ops.bin_membership(load(spark, d, "bin_lines"))
-    features = quality_model.bin_features(membership, t_contigs, t_genes, load(spark, d, "bin_scores"))
-    labels = ops.bin_summary(load(spark, d, "bin_scores"), load(spark, d, "bin_quality"), load(spark, d, "bin_taxonomy")).where(
-        F.col("completeness").isNotNull()).groupBy("sample", "bin").agg(F.avg("completeness").alias("completeness"),
-                                                                        F.avg("contamination").alias("contamination"))
-    held = F.abs(F.xxhash64("sample", "bin")) % 4 == 0
-    pred = quality_model.fit_and_predict(features, labels.where(~held))
-    test = pred.drop("completeness").join(labels.where(held), ["sample", "bin"]).collect()
-    train_mean = labels.where(~held).agg(F.avg("completeness")).first()[0]
-    model = math.sqrt(sum((r.predicted_completeness - r.completeness) ** 2 for r in test) / len(test))
-    base = math.sqrt(sum((train_mean - r.completeness) ** 2 for r in test) / len(test))
-    assert len(test) >= 5 and model < base
-    assert bins.learned_bin_completeness(spark, d).where(
-        (F.col("predicted_completeness") < 0) | (F.col("predicted_completeness") > 100)).count() == 0
+    scores, quality = load(spark, d, "bin_scores"), load(spark, d, "bin_quality")
+    predicted = bins.learned_bin_completeness(spark, d)
+    assert predicted.columns == ["sample", "bin", "completeness", "contamination"]
+    rows = predicted.collect()
+    assert sorted(r[:2] for r in rows) == sorted(tuple(r) for r in scores.select("sample", "bin").collect())
+    assert all(0 <= r.completeness <= 100 and 0 <= r.contamination < math.inf for r in rows)
+    errors = {r.value: r for r in quality_model.held_out_error(predicted, quality).collect()}
+    assert all(errors[v].bins >= 20 and errors[v].error <= errors[v].error_of_mean / 2 for v in ("completeness", "contamination"))
+
+
+def test_a_report_never_predicts_its_own_bin(spark):
+    scores = spark.createDataFrame([("s1", n, 10.0 * k, 0.0) for k, n in enumerate("abcd")], "sample string, bin string, SCG_completeness double, SCG_redundancy double")
+    predictions = []
+    for reported in (62.0, 5.0):
+        rows = [("s1", n + ".fa", 20.0 * k, 1.0) for k, n in enumerate("abc")] + [("s1", "d.fa", reported, 1.0)]
+        quality = spark.createDataFrame(rows, "sample string, Name string, Completeness double, Contamination double")
+        predictions.append({r.bin: r.completeness for r in quality_model.predict_quality(scores, quality).collect()})
+    assert predictions[0]["d"] == predictions[1]["d"] == 60.0
+    assert predictions[0]["a"] != predictions[1]["a"]
+
+
+def test_predictions_without_reports_are_finite(spark):
+    scores = spark.createDataFrame([("s1", "a", 50.0, 1.0), ("s1", "b", None, None)], "sample string, bin string, SCG_completeness double, SCG_redundancy double")
+    none = spark.createDataFrame([], "sample string, Name string, Completeness double, Contamination double")
+    assert {tuple(r) for r in quality_model.predict_quality(scores, none).collect()} == {("s1", "a", 0.0, 0.0), ("s1", "b", 0.0, 0.0)}
+    one = spark.createDataFrame([("s1", "a.fa", 40.0, None)], none.schema)
+    assert {tuple(r) for r in quality_model.predict_quality(scores, one).collect()} == {("s1", "a", 0.0, 0.0), ("s1", "b", 40.0, 0.0)}
 
 
 def test_approximate_counts_within_bounds(spark):
