@@ -59,13 +59,13 @@ def line_keys(docs: DataFrame, min_words: int) -> DataFrame:
                     halves += [mix(first.hash(a, a + size) + tag), mix(first.hash(b - size, b) + tag + np.uint64(1))]
                 of_long = iter(_signed(np.stack(halves, axis=1)[long]))
                 yield pd.DataFrame({
-                    "doc_id": f["doc_id"].to_numpy(np.int64)[done + text], "line": line.astype(np.int32),
+                    "doc_id": f["doc_id"].to_numpy(np.int64)[done + text], "doc": f["doc"].to_numpy(np.int64)[done + text], "line": line.astype(np.int32),
                     "hash": _signed(first.hash(a, b)), "check": _signed(second.hash(a, b)),
                     "halves": [next(of_long) if x else None for x in long.tolist()],
                 })
                 done += len(texts)
 
-    return docs.mapInPandas(batches, "doc_id long, line int, hash long, check long, halves array<long>")
+    return docs.mapInPandas(batches, "doc_id long, doc long, line int, hash long, check long, halves array<long>")
 
 
 def variants(docs: DataFrame, min_words: int) -> DataFrame:
@@ -73,7 +73,7 @@ def variants(docs: DataFrame, min_words: int) -> DataFrame:
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            done, ids, wanted = 0, f["doc_id"].to_numpy(np.int64), f["lines"].tolist()
+            done, ids, docs, wanted = 0, f["doc_id"].to_numpy(np.int64), f["doc"].to_numpy(np.int64), f["lines"].tolist()
             for texts in in_groups(f["text"].tolist()):
                 text, line, a, b, hashers = _lines(texts, min_words)
                 asked = {(k, n) for k in range(len(texts)) for n in wanted[done + k]}
@@ -88,41 +88,42 @@ def variants(docs: DataFrame, min_words: int) -> DataFrame:
                     keys.append(np.concatenate([h.hash(a, b), before + after * powers(h.base, len(h.sums))[out]]))
                 row = np.concatenate([np.arange(len(a)), row])
                 yield pd.DataFrame({
-                    "doc_id": ids[done + text[row]], "line": line[row].astype(np.int32),
+                    "doc_id": ids[done + text[row]], "doc": docs[done + text[row]], "line": line[row].astype(np.int32),
                     "key": _signed(keys[0]), "check": _signed(keys[1]),
                     "left_out": np.concatenate([np.full(len(a), WHOLE), out]).astype(np.int32),
                 })
                 done += len(texts)
 
-    return docs.mapInPandas(batches, "doc_id long, line int, key long, check long, left_out int")
+    return docs.mapInPandas(batches, "doc_id long, doc long, line int, key long, check long, left_out int")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
-    """Lines of ``docs`` (``doc_id``, ``text``) to drop: ``doc_id``, ``line`` (from 0), distinct.
+def _named(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``doc``, which tells texts that share an id apart; all other columns lie in ``row``."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"), *([F.struct(*rest).alias("row")] if rest else []))
 
-    A line goes if an earlier one, by document id and then line number, has the
-    same words, or if both have at least ``min_words`` words and differ by one
-    that is changed, added or missing.  Lines without words stay.
-    """
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    lines = materialize(line_keys(texts, min_words), "line_keys")
-    place = F.struct("doc_id", "line")
+
+def _repeated(texts: DataFrame, placed: DataFrame, min_words: int) -> DataFrame:
+    """Lines to drop (``doc_id``, ``doc``, ``line``) of ``texts``; ``placed`` are the same rows, dealt by ``doc``."""
+    lines = materialize(line_keys(texts.select("doc_id", "doc", "text"), min_words), "line_keys")
+    place = F.struct("doc_id", "doc", "line")
     firsts = lines.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     firsts = materialize(firsts, "first_lines")
-    copies = lines.join(firsts.where("n > 1"), ["hash", "check"]).where(place > F.col("first")).select("doc_id", "line")
+    copies = lines.join(firsts.where("n > 1"), ["hash", "check"]).where(place > F.col("first")).select("doc_id", "doc", "line")
     halves = lines.where("halves IS NOT NULL").join(firsts, ["hash", "check"]).where(place == F.col("first")).select(
-        "doc_id", "line", "hash", F.explode(F.array_distinct("halves")).alias("half")
+        "doc", "line", "hash", F.explode(F.array_distinct("halves")).alias("half")
     )
     shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a < b").select("half")
-    asked = halves.join(shared, "half").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    keys = variants(texts.join(materialize(asked, "lines_with_shared_half"), "doc_id"), min_words)
+    asked = halves.join(shared, "half").groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    keys = variants(placed.hint("merge").join(materialize(asked, "lines_with_shared_half"), "doc"), min_words)
     # whole lines come first within a key, then variants by the word left out
     by_key = Window.partitionBy("key", "check")
+    order = ["doc_id", "doc", "line"]
     met = keys.select(
-        "doc_id", "line", "left_out",
-        F.first(place).over(by_key.orderBy("left_out", "doc_id", "line")).alias("first"),
-        F.first("left_out").over(by_key.orderBy("left_out", "doc_id", "line")).alias("first_kind"),
-        F.first(place).over(Window.partitionBy("key", "check", "left_out").orderBy("doc_id", "line")).alias("first_alike"),
+        *order, "left_out",
+        F.first(place).over(by_key.orderBy("left_out", *order)).alias("first"),
+        F.first("left_out").over(by_key.orderBy("left_out", *order)).alias("first_kind"),
+        F.first(place).over(Window.partitionBy("key", "check", "left_out").orderBy(*order)).alias("first_alike"),
         F.min(F.when(F.col("left_out") != WHOLE, place)).over(by_key.orderBy(F.desc("left_out"))).alias("first_variant"),
     )
     earlier = (
@@ -130,27 +131,43 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
         | (F.col("first_alike") < place)
         | ((F.col("left_out") == WHOLE) & (F.col("first_variant") < place))
     )
-    return copies.unionByName(met.where(earlier).select("doc_id", "line")).distinct()
+    return copies.unionByName(met.where(earlier).select(*order)).distinct()
+
+
+def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
+    """Lines of ``docs`` (``doc_id``, ``text``) to drop: ``doc_id``, ``line`` (from 0), distinct.
+
+    A line goes if an earlier one, by document id and then line number, has the
+    same words, or if both have at least ``min_words`` words and differ by one
+    that is changed, added or missing.  Lines without words stay.
+    """
+    texts = _named(docs.select("doc_id", "text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
+    return _repeated(texts, texts, min_words).select("doc_id", "line").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds, and ``n_dropped``, the number of them.
 
     A text that loses all its lines becomes empty.  Rows without an id or text
-    stay as they are; rows that share an id are one document and lose the same
-    lines; all other columns are kept.
+    stay as they are; equal rows are one document and lose the same lines, while
+    different texts of one id are told apart; all other columns are kept, whatever
+    their names.
     """
 
     @F.pandas_udf("array<boolean>")
     def flags(lines: pd.Series) -> pd.Series:
         return pd.Series([np.isin(np.arange(max(x) + 1), x) for x in lines])
 
-    gone = repeated_lines(docs, min_words).groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    gone = materialize(gone.select(F.col("doc_id").alias("_id"), flags("lines").alias("_gone"), F.size("lines").cast("long").alias("_n")), "dropped_lines")
-    left = F.filter(F.split("text", "\n"), lambda line, k: ~F.coalesce(F.get("_gone", k), F.lit(False)))
-    joined = docs.join(gone, F.col("doc_id") == F.col("_id"), "left")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    return joined.withColumn("text", text).withColumn("n_dropped", F.coalesce("_n", F.lit(0).cast("long"))).drop("_id", "_gone", "_n")
+    named = _named(docs)
+    # finding variants and dropping lines read one shuffle of the texts
+    placed = named.repartition("doc")
+    gone = _repeated(named.where("doc_id IS NOT NULL AND text IS NOT NULL"), placed, min_words).groupBy("doc").agg(F.collect_list("line").alias("lines"))
+    gone = gone.select("doc", flags("lines").alias("gone"), F.size("lines").cast("long").alias("n"))
+    joined = placed.hint("merge").join(gone, "doc", "left")
+    left = F.filter(F.split("text", "\n"), lambda line, k: ~F.coalesce(F.get("gone", k), F.lit(False)))
+    kept = {"doc_id": F.col("doc_id"), "text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))}
+    columns = [kept[c].alias(c) if c in kept else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return joined.select(*columns, F.coalesce("n", F.lit(0).cast("long")).alias("n_dropped"))
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

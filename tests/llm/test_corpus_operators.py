@@ -114,6 +114,13 @@ def test_repeated_lines_match_a_direct_search(docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_texts_that_share_an_id_lose_their_own_lines(spark):
+    rows = [(1, "Read more", 1, "a"), (2, "Read more\nonly here", 2, "b"), (2, "only there\nRead more", 3, "c"), (None, "Read more", 4, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, doc string")
+    left = {tuple(r) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert left == {(1, "Read more", 1, "a", 0), (2, "only here", 2, "b", 1), (2, "only there", 3, "c", 1), (None, "Read more", 4, "d", 0)}
+
+
 def test_short_lines_go_only_when_repeated_exactly(spark):
     texts = ["Read more\nall about the red fox", "Read  more\nRead less\n\nall about the red dog", "Read more\nall about the red fox"]
     cleaned = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
