@@ -35,6 +35,7 @@ from metacohort.sources.scratch import materialize
 
 BITS = 1024
 BLOCK = 2000  # documents of a large cluster that are compared with as many others in one task
+BLOCK_GRAMS = 1_000_000  # n-grams that these documents have together
 COMMON = 20_000  # n-grams that may be moved to the end of the order
 
 
@@ -223,7 +224,8 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
         "doc_id", "n", "bits", F.explode(F.array(F.xxhash64("key", band), F.xxhash64("key", band + 1))).alias("block")
     )
     clusters = materialize(connected(_possible_links(blocks, near)), "possible_groups")
-    parts = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    sized = clusters.join(first.select(F.col("first").alias("node"), "n"), "node")
+    parts = sized.groupBy("component").agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n") / BLOCK_GRAMS)).alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     placed = clusters.join(parts, "component").select(F.col("node").alias("doc_id"), "component", part.alias("part"), other.alias("other"))
