@@ -177,12 +177,14 @@ def decode(ids: np.ndarray, table: list[bytes]) -> str:
     return b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_texts(docs: DataFrame, model_file: str, keep_words: bool = True) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``restored`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``restored`` tells whether decoding the ids gives the text again; only a
     text that holds the space mark itself doesn't.  Null and empty texts have no
-    ids; repeated rows are encoded alike; other columns are ignored.
+    ids; repeated rows are encoded alike; other columns are ignored.  With
+    ``keep_words``, Python workers keep the words they know (some 300 MB) for the
+    next task, which is faster; without, they free that memory for other work.
     """
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,6 +200,8 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
                     "restored": [decode(i, table) == t for i, t in zip(ids, texts)],
                 })
                 start += len(texts)
+        if not keep_words:
+            store._clear()
 
     return docs.select("doc_id", "text").mapInPandas(batches, "doc_id long, ids array<int>, n_tokens long, restored boolean")
 
