@@ -31,9 +31,9 @@ from metacohort.llm.word_hashes import Rolling, mix
 from metacohort.sources.scratch import materialize
 
 #: Phrases in one trie, at most; each takes some 40 bytes, and ten times as much while the trie is built.
-TRIE_SIZE = 500_000
+TRIE_SIZE = 150_000
 #: Tries that a task holds at once; beyond them, the texts are read again.
-TRIES = 8
+TRIES = 24
 #: Longer phrases that a task gathers before it counts them and sends them on.
 GATHERED = 2_000_000
 
