@@ -35,7 +35,7 @@ from metacohort.sources.scratch import materialize
 
 BITS = 1024
 BLOCK = 2000  # documents of a large cluster that are compared with as many others in one task
-BLOCK_GRAMS = 1_000_000  # n-grams that these documents have together
+BLOCK_GRAMS = 4_000_000  # n-grams that these documents have together
 COMMON = 20_000  # n-grams that may be moved to the end of the order
 
 
