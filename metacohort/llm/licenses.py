@@ -22,7 +22,7 @@ from metacohort.llm.text import read_table
 #: Words that name a licence wherever they stand together, and its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Labels and templates of licence notices and texts.
+#: Labels and templates of licence notices and texts, in lower case without punctuation.
 TEMPLATES = {
     "mit-notice": "<<optional>>this <<any 4>><<end>> released under the <<optional>>terms of the<<end>> mit license",
     "mit-text": """permission is hereby granted free of charge to any person obtaining a copy of this software and associated
@@ -30,12 +30,20 @@ TEMPLATES = {
         to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to
         whom the software is furnished to do so subject to the following conditions the above copyright notice and this
         permission notice <<optional>>including the next paragraph<<end>> shall be included in all copies or substantial
-        portions of the software""",
-    "isc-text": """permission to use copy modify and or distribute this software for any purpose with or without fee is hereby
-        granted provided that the above copyright notice and this permission notice appear in all copies""",
-    "bsd-text": """redistribution and use in source and binary forms with or without modification are permitted provided that the
-        following conditions are met <<any 2>> redistributions of source code must retain the above copyright notice this
-        list of conditions and the following disclaimer""",
+        portions of the software the software is provided as is without warranty of any kind express or implied including but
+        not limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event
+        shall <<any 12>> be liable for any claim damages or other liability whether in an action of contract tort or otherwise
+        arising from out of or in connection with the software or the use or other dealings in the software""",
+    "isc-text": """permission to use copy modify and <<optional>>or<<end>> distribute this software for any purpose with or without
+        fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies the
+        software is provided as is and <<any 12>> disclaims all warranties with regard to this software including all implied
+        warranties of merchantability and fitness in no event shall <<any 12>> be liable for any special direct indirect or
+        consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of
+        contract negligence or other tortious action arising out of or in connection with the use or performance of this
+        software""",
+    "bsd-2-clause-text": "<<bsd conditions>> <<bsd disclaimer>>",
+    "bsd-3-clause-text": """<<bsd conditions>> <<any 1>> neither the name of <<any 12>> nor the names of <<any 8>> may be used to endorse
+        or promote products derived from this software without specific prior written permission <<bsd disclaimer>>""",
     "apache-2.0": "licensed under the apache license version 2 0 <<optional>>the license<<end>>",
     "gpl-2.0": "<<optional>>the terms of<<end>> the gnu general public license <<optional>>as published by the free software foundation either<<end>> version 2",
     "gpl-3.0": "<<optional>>the terms of<<end>> the gnu general public license <<optional>>as published by the free software foundation either<<end>> version 3",
@@ -43,6 +51,21 @@ TEMPLATES = {
     "cc-by-nc-4.0": "licensed under <<optional>>a<<end>> <<optional>>creative commons<<end>> cc by nc 4 0",
 }
 
+#: Wording that several templates share.
+SHARED = {
+    "<<bsd conditions>>": """redistribution and use in source and binary forms with or without modification are permitted provided
+        that the following conditions are met <<any 1>> redistributions of source code must retain the above copyright notice
+        this list of conditions and the following disclaimer <<any 1>> redistributions in binary form must reproduce the above
+        copyright notice this list of conditions and the following disclaimer in the documentation and or other materials
+        provided with the distribution""",
+    "<<bsd disclaimer>>": """this software is provided by <<any 12>> as is and any express or implied warranties including but not
+        limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event
+        shall <<any 12>> be liable for any direct indirect incidental special exemplary or consequential damages including but
+        not limited to procurement of substitute goods or services loss of use data or profits or business interruption
+        however caused and on any theory of liability whether in contract strict liability or tort including negligence or
+        otherwise arising in any way out of the use of this software even if advised of the possibility of such damage""",
+}
+
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _IS_WORD = np.array([bool(_WORD.match(bytes([b]))) for b in range(256)])
 
@@ -51,6 +74,11 @@ class Automaton:
     """States are places in the template; ``moves[s]`` maps a word to the next state."""
 
     def __init__(self, template: str):
+        for name, wording in SHARED.items():
+            template = template.replace(name, wording)
+        fixed = re.sub(r"(?s)<<optional>>.*?<<end>>|<<[^>]*>>", " ", template)
+        #: Words that every match holds, long ones first.
+        self.needed = sorted(set(fixed.encode().split()), key=len, reverse=True)
         self.moves: list[dict[bytes, int]] = [{}]
         self.free: list[bool] = [False]  # states that any word may leave, to the next state
         self.skips: list[set[int]] = [set()]
@@ -92,7 +120,8 @@ class Automaton:
     def accepts(self, words: list[bytes], at: int) -> bool:
         """Whether the template's wording starts at word ``at``."""
         states = self.starts
-        for word in words[at:]:
+        for k in range(at, len(words)):
+            word = words[k]
             states = self._closure({m[word] for s in states if word in (m := self.moves[s])} | {s + 1 for s in states if self.free[s]})
             if self.last in states:
                 return True
@@ -119,8 +148,8 @@ def scan(text: str | None, templates: dict[str, str] = TEMPLATES) -> tuple:
     """
     raw = (text or "").encode("utf-8", "surrogatepass").lower()  # of bytes, lower() changes A-Z alone
     n = _count_words(raw)
-    # every phrase and template has one of these words
-    if b"licens" not in raw and b"permission" not in raw and b"redistribution" not in raw:
+    possible = {label: a for label, a in _compiled(tuple(templates.items())).items() if all(w in raw for w in a.needed)}
+    if not possible and not any(all(w in raw for w in phrase.encode().split()) for phrase in PHRASES):
         return n, 0, None, None, "", "", 0.0
     words = _WORD.findall(raw)
     at: dict[bytes, list[int]] = {}
@@ -134,7 +163,7 @@ def scan(text: str | None, templates: dict[str, str] = TEMPLATES) -> tuple:
         if found:
             base.add(label)
     full = set()
-    for label, automaton in _compiled(tuple(templates.items())).items():
+    for label, automaton in possible.items():
         starts = range(n) if automaton.first is None else (k for w in automaton.first for k in at.get(w, ()))
         if any(automaton.accepts(words, k) for k in starts):
             full.add(label)
@@ -146,7 +175,7 @@ SCHEMA = "doc_id long, n_words long, n_base long, first_word long, last_word lon
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """``scan`` for every row of ``docs`` (``doc_id``, ``text``); null texts have no words, other columns are ignored."""
+    """``scan`` for every row of ``docs`` (``doc_id``, ``text``); null texts have no words, repeated rows are scanned each time, other columns are ignored."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:

@@ -43,6 +43,11 @@ def first_difference(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     return ends.where("c > 0 AND r > 0").select("conv_id", "parts_at")
 
 
+def _escaped(text: Column) -> Column:
+    """``text`` with a backslash more between any ``<`` and ``|``, so that it can't hold a turn marker."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def _rendered(role: Column, text: Column) -> Column:
     return F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit(END))
 
@@ -55,7 +60,8 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     ``loss_start`` up to but without ``loss_end`` (equal where none do).  Read in
     the order of ``turn``, a part's rows are its text.  Conversations that only
     one side has are left out; equal sides give a prompt alone; repeated turns
-    count once; other columns are ignored.
+    count once; other columns are ignored.  ``<|`` in a role or text becomes
+    ``<\\|``, and ``<\\|`` gets another backslash, so no text starts or ends a turn.
     """
     chosen, rejected = _turns(chosen), _turns(rejected)
     parts_at = first_difference(chosen, rejected)
@@ -64,7 +70,8 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     bad = rejected.join(parts_at, "conv_id").where(~shared).withColumn("part", F.lit("rejected"))
     trained = (F.col("part") != "prompt") & (F.col("role") == "assistant")
     header = F.char_length("role") + len(HEADER.format(role=""))
-    return good.unionByName(bad).select(
+    turns = good.unionByName(bad).withColumns({"role": _escaped(F.col("role")), "text": _escaped(F.col("text"))})
+    return turns.select(
         "conv_id", "part", "turn",
         _rendered(F.col("role"), F.col("text")).alias("rendered"),
         F.when(trained, header).otherwise(F.lit(0)).alias("loss_start"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -45,16 +45,24 @@ def schema(length: int, small: bool) -> pa.Schema:
     return pa.schema([("input_ids", pa.list_(pa.uint16() if small else pa.uint32(), length)), ("mask", pa.list_(pa.bool_(), length)), ("documents", pa.list_(document))])
 
 
+def cutter(whole: list[str]) -> Callable[[str], list[str]]:
+    """Cuts texts into pieces that can be encoded one by one; strings in ``whole`` are pieces of their own."""
+    if not whole:
+        return _PIECE.findall
+    kept = re.compile("(" + "|".join(re.escape(t) for t in sorted(whole, key=len, reverse=True)) + ")")
+    return lambda text: [p for k, part in enumerate(kept.split(text)) for p in ([part] if k % 2 else _PIECE.findall(part))]
+
+
 @lru_cache(maxsize=2)
-def _store(tokenizer_file: str) -> tuple[PieceStore, bool]:
-    """A store of encoded pieces, and whether all ids fit in two bytes: once per Python worker."""
+def _store(tokenizer_file: str) -> tuple[PieceStore, Callable[[str], list[str]], bool]:
+    """A store of encoded pieces, what cuts texts into them, and whether all ids fit in two bytes: once per Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     store = PieceStore(lambda pieces: (e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
-    return store, tokenizer.get_vocab_size() <= 65_536
+    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    return store, cutter(added), tokenizer.get_vocab_size() <= 65_536
 
 
 class SequenceWriter:
@@ -121,19 +129,20 @@ def write_sequences(docs: DataFrame, tokenizer_file: str, length: int = LENGTH)
 
     Returns a row per file: ``path`` and ``start``, the number of ids in the
     files before it.  Repeated rows are written each time; a null ``doc_id``
-    comes first; other columns are ignored.
+    comes first; other columns are ignored.  A special token spelt out in a
+    text gets its own id, as the tokenizer gives it.
     """
     folder = fresh_scratch_path(docs.sparkSession, "sequences")
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        (store, small), path, writer = _store(tokenizer_file), None, None
+        (store, cut, small), path, writer = _store(tokenizer_file), None, None
         for f in frames:
             ids = iter(f["doc_id"].astype("Int64").array)
             for texts in in_groups(f["text"].tolist()):
                 if writer is None:
                     path, stream = create(folder, ".arrow")
                     writer = SequenceWriter(stream, length, small=small)
-                for tokens in store.lookup([_PIECE.findall(t) for t in texts]):
+                for tokens in store.lookup([cut(t) for t in texts]):
                     doc_id = next(ids)
                     writer.add(None if doc_id is pd.NA else int(doc_id), np.append(tokens, np.int32(END_ID)))
         if writer is not None:

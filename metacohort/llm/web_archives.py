@@ -86,8 +86,24 @@ def _digits(value: str | None) -> int | None:
     return int(value) if value and re.fullmatch("[0-9]+", value) else None
 
 
+def _sha1(value: str | None) -> str | None:
+    """The hex form of a ``sha1:`` digest in base 32 or hex; None for other kinds; raises for a broken one."""
+    kind, _, digits = (value or "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    raw = bytes.fromhex(digits) if len(digits) == 40 else base64.b32decode(digits.upper())
+    if len(raw) != 20:
+        raise ValueError(value)
+    return raw.hex()
+
+
 def parse_record(record: bytes) -> tuple:
-    """A row of ``RECORD_SCHEMA``; ``problem`` names the first check that the record fails, else it is null."""
+    """A row of ``RECORD_SCHEMA``; ``problem`` names the first check that the record fails, else it is null.
+
+    The payload is what follows the HTTP header in records that hold an HTTP
+    message, and the whole block in others.  Lengths and digests are checked
+    where a record states them; a digest it leaves out is worked out.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.split(b"\r\n")
     headers = _headers(lines)
@@ -100,18 +116,25 @@ def parse_record(record: bytes) -> tuple:
     elif length is None or len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         problem = "length"
     block = rest[:-4] if length is None else rest[:length]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    size = _digits(_headers(http.split(b"\r\n")[1:]).get("content-length"))
-    digest = headers.get("warc-payload-digest", "").removeprefix("sha1:")
+    revisit, payload, size = headers.get("warc-type") == "revisit", block, None
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+        size = _digits(_headers(http.split(b"\r\n")[1:]).get("content-length"))
     try:
-        digest = base64.b32decode(digest).hex()
+        digest = _sha1(headers.get("warc-payload-digest"))
+        whole = _sha1(headers.get("warc-block-digest"))
     except ValueError:
+        digest = whole = None
+        problem = problem or "digest"
+    if whole and whole != hashlib.sha1(block).hexdigest():
         problem = problem or "digest"
-    if headers.get("warc-type") != "revisit":
-        if problem is None and size != len(payload):
-            problem = "payload length"
-        if problem is None and hashlib.sha1(payload).hexdigest() != digest:
-            problem = "digest"
+    if not revisit:
+        if size not in (None, len(payload)):
+            problem = problem or "payload length"
+        found = hashlib.sha1(payload).hexdigest()
+        if digest not in (None, found):
+            problem = problem or "digest"
+        size, digest = len(payload) if size is None else size, digest or found
     strip = lambda name: headers[name].strip("<>") if name in headers else None
     return strip("warc-record-id"), headers.get("warc-type"), headers.get("warc-target-uri"), strip("warc-refers-to"), payload, size, digest, problem
 
