@@ -1,30 +1,32 @@
 """Group documents whose word n-grams overlap by a given Jaccard similarity.
 
-The overlaps are those of a document-by-n-gram matrix with itself, worked out
-in blocks that size bounds keep small:
+The overlaps are those of a sparse document-by-n-gram matrix with itself,
+multiplied in blocks of documents that are worth comparing:
 
 1. Two similar sets share one of the first few n-grams of either, in any fixed
    order; how few follows from the set's size.  N-grams of short words and
    those that many texts share come last in the order, so they rarely bring
    documents together.
-2. Documents that share such an n-gram form a block, split further by set
-   size.  A block's product is taken on bit vectors that hold every n-gram's
-   parity: they differ in no more bits than the sets do in n-grams, so pairs
-   that differ too much are discarded without touching the sets.
-3. What is left falls into small clusters.  There the sets themselves decide,
-   again in blocks, and links make the groups.
-
-A block hands on only the links that connect its documents, never all pairs,
-and documents with equal sets are compared once.
+2. Documents that share such an n-gram and are of similar size are held
+   together by bit vectors of every n-gram's parity: these differ in no more
+   bits than the sets do in n-grams, so what differs too much is parted without
+   touching the sets.
+3. What is left falls into small clusters.  Blocks of a cluster's rows of the
+   matrix are multiplied, which counts the n-grams that each pair shares; pairs
+   with fewer than their sizes ask for are discarded, the rest are links.
+
+Large groups are split into parts, and every two parts are compared in a task
+of their own.  A block hands on only the links that connect its documents,
+never all pairs, and documents with equal sets are compared once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metacohort.functions.components import connected
@@ -34,7 +36,8 @@ from metacohort.llm.word_hashes import mix, words
 from metacohort.sources.scratch import materialize
 
 BITS = 1024
-BLOCK = 2000  # documents of a large cluster that are compared with as many others in one task
+SIDE = 8000  # documents of a large group whose bits are compared with as many others in one task
+BLOCK = 2000  # documents of a large cluster that are multiplied with as many others in one task
 BLOCK_GRAMS = 4_000_000  # n-grams that these documents have together
 COMMON = 20_000  # n-grams that may be moved to the end of the order
 
@@ -84,13 +87,73 @@ class Similarity:
         """Whether sets of sizes ``a`` and ``b`` can be similar if they differ in ``differ`` n-grams at least."""
         return (100 + self.percent) * differ <= (100 - self.percent) * (a + b)
 
-    def holds(self, a: np.ndarray, b: np.ndarray) -> bool:
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * shared >= self.percent * (len(a) + len(b) - shared)
+    def enough(self, shared, a, b):
+        """Whether sets of sizes ``a`` and ``b`` that share so many n-grams are similar."""
+        return (100 + self.percent) * shared >= self.percent * (a + b)
 
 
-def connecting_links(size: np.ndarray, bits: np.ndarray, near: Similarity, sure: Callable[[int, int], bool]) -> list[tuple[int, int]]:
-    """Links that connect all similar rows; rows come in ascending ``size``."""
+def overlaps(sets: list[np.ndarray], left: int, panel: int = 1024) -> np.ndarray:
+    """How many n-grams the first ``left`` sets share with each of the others, or all with all if these are all.
+
+    Multiplies the sparse incidence matrix of ``sets`` by its transpose.  Equal
+    columns count as one with a weight; columns of few entries add to the pairs
+    they name, full ones are multiplied as dense panels.  Columns of one entry
+    are left out, so a set's overlap with itself lacks the n-grams it has alone.
+    """
+    m, right = len(sets), left if left < len(sets) else 0
+    size = np.array([len(s) for s in sets])
+    kind = np.float32 if size.max(initial=0) < 1 << 24 else np.float64  # whole numbers stay exact
+    row, gram = np.repeat(np.arange(m), size), np.concatenate(sets)
+    order = np.argsort(gram, kind="stable")
+    row, gram = row[order], gram[order]
+    begin = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])[: len(gram)])
+    count = np.diff(np.append(begin, len(gram)))
+    begin, count = begin[count > 1], count[count > 1]
+    # two sums of hashed row numbers tell columns apart
+    running = [np.append(np.uint64(0), np.cumsum(mix(np.arange(m, dtype=np.uint64) + np.uint64(salt))[row])) for salt in (1 << 32, 1 << 33)]
+    column = np.stack([r[begin + count] - r[begin] for r in running], axis=1)
+    _, at, weight = np.unique(column, axis=0, return_index=True, return_counts=True)
+    begin, count = begin[at], count[at]
+    shared = np.zeros((left, m - right), kind)
+    light = count <= m // 12
+    for c in np.unique(count[light]):
+        here = np.flatnonzero(count == c)
+        for part in np.array_split(here, -(-len(here) * c * c // 1_000_000)):
+            rows = row[begin[part, None] + np.arange(c)]
+            i, j = np.repeat(rows, c, axis=1).ravel(), np.tile(rows, c).ravel()
+            ours = (i < left) & (j >= right)
+            np.add.at(shared, (i[ours], j[ours] - right), np.repeat(weight[part], c * c)[ours].astype(kind))
+    full = np.flatnonzero(~light)
+    for k in range(0, len(full), panel):
+        part = full[k : k + panel]
+        entries = np.repeat(begin[part] - np.cumsum(count[part]) + count[part], count[part]) + np.arange(count[part].sum())
+        block = np.zeros((m, len(part)), kind)
+        block[row[entries], np.repeat(np.arange(len(part)), count[part])] = 1
+        shared += (block[:left] * weight[part].astype(kind)) @ block[right:].T
+    return shared
+
+
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Entries (row, column) of a boolean matrix that connect all rows and columns that its entries connect."""
+    rows, columns = np.ones(linked.shape[0], bool), np.ones(linked.shape[1], bool)
+    links = []
+    for start in range(len(rows)):
+        todo = [start] if rows[start] else []
+        rows[start] = False
+        while todo:
+            i = todo.pop()
+            for j in np.flatnonzero(linked[i] & columns):
+                columns[j] = False
+                links.append((i, int(j)))
+                new = np.flatnonzero(linked[:, j] & rows)
+                rows[new] = False
+                links += [(int(k), int(j)) for k in new]
+                todo += new.tolist()
+    return links
+
+
+def connecting_links(size: np.ndarray, bits: np.ndarray, near: Similarity) -> list[tuple[int, int]]:
+    """Links that connect all rows that may be similar by their ``bits``; rows come in ascending ``size``."""
     label, links = np.arange(len(size)), []
     low = np.searchsorted(size, -(-size * near.percent // 100))
     for i in range(1, len(size)):
@@ -99,12 +162,9 @@ def connecting_links(size: np.ndarray, bits: np.ndarray, near: Similarity, sure:
         if len(at):
             at = at[near.may(size[at], size[i], np.bitwise_count(bits[at] ^ bits[i]).sum(axis=1, dtype=np.int64))]
         while len(at):
-            if sure(i, at[0]):
-                links.append((i, int(at[0])))
-                label[label == label[at[0]]] = label[i]
-                at = at[label[at] != label[i]]
-            else:
-                at = at[1:]
+            links.append((i, int(at[0])))
+            label[label == label[at[0]]] = label[i]
+            at = at[label[at] != label[i]]
     return links
 
 
@@ -120,12 +180,13 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
                 common = found[count >= max(4, len(texts) // 100)]
                 sums = lambda salt: [int(mix(s + np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for s in sets]
                 yield pd.DataFrame({
-                    "doc_id": f["doc_id"].to_numpy(np.int64)[done : done + len(texts)], "n": [len(s) for s in sets], "a": sums(1), "b": sums(2),
+                    "doc_id": f["doc_id"].to_numpy(np.int64)[done : done + len(texts)], "text_hash": f["text_hash"].to_numpy(np.int64)[done : done + len(texts)],
+                    "n": [len(s) for s in sets], "a": sums(1), "b": sums(2),
                     "common": [common.view(np.int64)] + [np.empty(0, np.int64)] * (len(texts) - 1),
                 })
                 done += len(texts)
 
-    return docs.mapInPandas(batches, "doc_id long, n long, a long, b long, common array<long>")
+    return docs.mapInPandas(batches, "doc_id long, text_hash long, n long, a long, b long, common array<long>")
 
 
 def _firsts(docs: DataFrame, n: int, near: Similarity, common: np.ndarray) -> DataFrame:
@@ -143,17 +204,18 @@ def _firsts(docs: DataFrame, n: int, near: Similarity, common: np.ndarray) -> Da
                     late = last[np.searchsorted(last, s)] == s
                     keys.append(np.concatenate([s[~late], s[late]])[: near.first(len(s)) if len(s) else 0].view(np.int64))
                     bits.append(parity(s).tobytes())
-                yield pd.DataFrame({"doc_id": f["doc_id"].to_numpy(np.int64)[done : done + len(texts)], "keys": keys, "bits": bits})
+                here = slice(done, done + len(texts))
+                yield f[["doc_id", "text_hash"]].iloc[here].assign(keys=keys, bits=bits)
                 done += len(texts)
 
-    return docs.mapInPandas(batches, "doc_id long, keys array<long>, bits binary")
+    return docs.mapInPandas(batches, "doc_id long, text_hash long, keys array<long>, bits binary")
 
 
 def _possible_links(blocks: DataFrame, near: Similarity) -> DataFrame:
     """Links by parity bits within every ``block``; rows of a block lie together, by size."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, size = rows["doc_id"].to_numpy(), rows["n"].to_numpy()
+        ids, size = rows["node"].to_numpy(), rows["n"].to_numpy()
         bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
         block = rows["block"].to_numpy()
         start = np.flatnonzero(np.diff(block, prepend=block[0] - 1))
@@ -165,7 +227,7 @@ def _possible_links(blocks: DataFrame, near: Similarity) -> DataFrame:
             i = i[near.may(size[i], size[i + lag], np.bitwise_count(bits[i] ^ bits[i + lag]).sum(axis=1, dtype=np.int64))]
             links.append(np.stack([ids[i], ids[i + lag]], axis=1))
         for a, m in zip(start[length > 8], length[length > 8]):
-            found = connecting_links(size[a : a + m], bits[a : a + m], near, lambda i, j: True)
+            found = connecting_links(size[a : a + m], bits[a : a + m], near)
             links.append(ids[a + np.array(found, np.int64).reshape(-1, 2)])
         return pd.DataFrame(np.concatenate(links), columns=["u", "v"]).drop_duplicates()
 
@@ -180,23 +242,33 @@ def _possible_links(blocks: DataFrame, near: Similarity) -> DataFrame:
         if rest is not None and len(rest):
             yield compare(rest)
 
-    return blocks.repartition("block").sortWithinPartitions("block", "n", "doc_id").mapInPandas(batches, "u long, v long")
+    return blocks.repartition("block").sortWithinPartitions("block", "n", "node").mapInPandas(batches, "u long, v long")
 
 
 def _sure_links(members: DataFrame, n: int, near: Similarity) -> DataFrame:
-    """Links by the sets themselves within every (``component``, ``left``, ``right``)."""
+    """Links by shared n-grams between the parts ``left`` and ``right`` of every ``component``."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("part", kind="stable")
         sets = [s for texts in in_groups(rows["text"].tolist()) for s in ngrams(texts, n)]
-        order = np.argsort([len(s) for s in sets], kind="stable")
-        sets, ids = [sets[k] for k in order], rows["doc_id"].to_numpy()[order]
-        size, bits = np.array([len(s) for s in sets]), np.stack([parity(s, 2 * BITS) for s in sets])
-        found = connecting_links(size, bits, near, lambda i, j: near.holds(sets[i], sets[j]))
-        return pd.DataFrame(ids[np.array(found, np.int64).reshape(-1, 2)], columns=["u", "v"])
+        ids, size = rows["node"].to_numpy(), np.array([len(s) for s in sets])
+        left = int((rows["part"] == rows["left"]).sum())  # all rows, if both parts are the same
+        right = left if left < len(ids) else 0
+        shared = overlaps(sets, left)
+        linked = np.stack([near.enough(shared[i].astype(np.int64), size[i], size[right:]) for i in range(left)]) if left else np.empty((0, 0), bool)
+        links = np.array(spanning_links(linked), np.int64).reshape(-1, 2)
+        return pd.DataFrame({"u": ids[links[:, 0]], "v": ids[right + links[:, 1]]})
 
     return members.groupBy("component", "left", "right").applyInPandas(compare, "u long, v long")
 
 
+def _paired_parts(parts: Column, node: Column) -> Column:
+    """A row's ``part`` of so many, once for each part that it is compared with: structs of part, left and right."""
+    part = F.pmod(F.xxhash64(node), parts)
+    pair = lambda other: F.struct(part.alias("part"), F.least(part, other).alias("left"), F.greatest(part, other).alias("right"))
+    return F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), pair)
+
+
 def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     """Every document's group: ``doc_id``, ``n_shingles`` (its set's size), ``component_id``.
 
@@ -204,34 +276,36 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     ``percent`` of the union of their distinct word ``n``-grams; a group is all
     that links reach, named by its smallest id.  A text of fewer words is one
     n-gram; a text without words and a null text have none and stay alone.
-    Rows without an id are left out, equal rows of one id count once, and other
-    columns are ignored.
+    Rows without an id are left out, equal rows of one id count once, different
+    texts of one id are documents of their own, and other columns are ignored.
     """
     near = Similarity(percent)
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
     sets = materialize(_sets(docs, n), "ngram_sets")
     common = sets.select(F.explode("common").alias("gram")).groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(COMMON)
-    first = sets.where("n > 0").groupBy("a", "b", "n").agg(F.min("doc_id").alias("first"))
-    first = materialize(first, "distinct_sets")
+    first = sets.where("n > 0").groupBy("a", "b", "n").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    first = materialize(first.select("a", "b", "n", "first.*", F.monotonically_increasing_id().alias("node")), "distinct_sets")
     grams = np.array([r.gram for r in common.collect()], np.int64).view(np.uint64)
-    keyed = _firsts(docs, n, near, grams).join(first.select(F.col("first").alias("doc_id"), "n"), "doc_id").dropDuplicates(["doc_id"])
+    text_key = ["doc_id", "text_hash"]
+    keyed = _firsts(docs, n, near, grams).join(first.select(*text_key, "node", "n"), text_key).drop(*text_key).dropDuplicates(["node"])
     keyed = materialize(keyed, "first_ngrams")
-    keys = keyed.select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
+    keys = keyed.select("node", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     # similar sets have sizes in the same band or in neighbouring ones
     band = F.floor(F.log(F.col("n")) / float(np.log(100 / percent) + 0.01))
-    blocks = keys.join(shared, "key").join(keyed.select("doc_id", "n", "bits"), "doc_id").select(
-        "doc_id", "n", "bits", F.explode(F.array(F.xxhash64("key", band), F.xxhash64("key", band + 1))).alias("block")
-    )
+    pairs = _paired_parts(F.ceil(F.col("holders") / SIDE), F.col("node"))
+    blocks = keys.join(shared, "key").join(keyed.select("node", "n", "bits"), "node")
+    blocks = blocks.select("node", "n", "bits", "key", band.alias("band"), F.explode(pairs).alias("p"))
+    block = lambda b: F.xxhash64("key", b, "p.left", "p.right")
+    blocks = blocks.select("node", "n", "bits", F.explode(F.array(block(F.col("band")), block(F.col("band") + 1))).alias("block"))
     clusters = materialize(connected(_possible_links(blocks, near)), "possible_groups")
-    sized = clusters.join(first.select(F.col("first").alias("node"), "n"), "node")
+    sized = clusters.join(first.select("node", "n", *text_key), "node")
     parts = sized.groupBy("component").agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n") / BLOCK_GRAMS)).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    placed = clusters.join(parts, "component").select(F.col("node").alias("doc_id"), "component", part.alias("part"), other.alias("other"))
-    placed = placed.select("doc_id", "component", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"))
-    groups = connected(_sure_links(docs.join(materialize(placed, "blocks"), "doc_id"), n, near))
-    named = first.join(groups, first["first"] == groups["node"], "left").select("a", "b", "n", F.coalesce("component", "first").alias("component_id"))
+    placed = sized.join(parts, "component").select("node", *text_key, "component", F.inline(_paired_parts(F.col("parts"), F.col("node"))))
+    groups = connected(_sure_links(docs.join(materialize(placed, "blocks"), text_key), n, near))
+    names = groups.join(first.select("node", "doc_id"), "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = first.join(groups.join(names, "component"), "node", "left").select("a", "b", "n", F.coalesce("component_id", "doc_id").alias("component_id"))
     known = sets.select("doc_id", "a", "b", "n").distinct().join(named, ["a", "b", "n"], "left")
     return known.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 

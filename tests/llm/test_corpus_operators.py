@@ -90,6 +90,27 @@ def test_groups_match_all_pairs(docs, empty):
     assert ngram_join.similar_groups(empty).count() == 0
 
 
+def test_overlaps_are_those_of_all_pairs():
+    rng = np.random.default_rng(2)
+    for width in (30, 3000):  # mostly full columns, mostly columns of few entries
+        sets = [np.unique(rng.integers(0, width, rng.integers(0, 60))).astype(np.uint64) for _ in range(90)]
+        every = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+        others = ~np.eye(90, dtype=bool)
+        assert (ngram_join.overlaps(sets, 90, panel=7) == every)[others].all()
+        assert (ngram_join.overlaps(sets, 40, panel=7) == every[:40, 40:]).all()
+    assert ngram_join.overlaps([np.empty(0, np.uint64)] * 2, 2).tolist() == [[0, 0], [0, 0]]
+
+
+def test_split_groups_and_shared_ids_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SIDE", 8)
+    monkeypatch.setattr(ngram_join, "BLOCK", 5)
+    words = [f"w{k}" for k in range(200)]  # made-up texts: each differs from the next in one word
+    texts = [" ".join([f"x{i}" if i < k else w for i, w in enumerate(words)]) for k in range(40)]
+    rows = [(100 + k, t) for k, t in enumerate(texts)] + [(7, "quite another text"), (7, texts[20] + " end"), (8, "quite  another TEXT")]
+    got = {tuple(r) for r in ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(100 + k, 198, 7) for k in range(40)} | {(7, 1, 7), (7, 199, 7), (8, 1, 7)}
+
+
 def test_repeated_lines_match_a_direct_search(docs, empty):
     seen, expected = [], set()
     for r in docs.orderBy("doc_id").collect():
