@@ -109,10 +109,9 @@ def overlaps(sets: list[np.ndarray], left: int, panel: int = 1024) -> np.ndarray
     begin = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])[: len(gram)])
     count = np.diff(np.append(begin, len(gram)))
     begin, count = begin[count > 1], count[count > 1]
-    # two sums of hashed row numbers tell columns apart
-    running = [np.append(np.uint64(0), np.cumsum(mix(np.arange(m, dtype=np.uint64) + np.uint64(salt))[row])) for salt in (1 << 32, 1 << 33)]
-    column = np.stack([r[begin + count] - r[begin] for r in running], axis=1)
-    _, at, weight = np.unique(column, axis=0, return_index=True, return_counts=True)
+    # sums of hashed row numbers tell columns apart
+    sums = np.append(np.uint64(0), np.cumsum(mix(mix(np.arange(1, m + 1, dtype=np.uint64)))[row]))
+    _, at, weight = np.unique(sums[begin + count] - sums[begin], return_index=True, return_counts=True)
     begin, count = begin[at], count[at]
     shared = np.zeros((left, m - right), kind)
     light = count <= m // 12
