@@ -1,8 +1,8 @@
 """Taxonomic calls for reads and contigs by translated k-mers and the lowest common ancestor.
 
 Sequences are translated in six frames; their amino-acid k-mers (stops and
-unknown residues excluded) are equi-joined with the k-mers of reference
-proteins labelled with taxids.  For each sequence the taxa sharing the most
+unknown residues excluded), packed into numbers, are equi-joined with those of
+reference proteins labelled with taxids.  For each sequence the taxa sharing the most
 distinct k-mers win, and the call is their lowest common ancestor: the
 deepest node on which all their root-to-node lineages agree, found by
 aggregation, so a k-mer shared by many taxa never gathers them in one row.  Sequences with
@@ -14,21 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metacohort.functions.peptides import peptide_kmers
 from metacohort.functions.seq import six_frame_translations
 
 K = 12
-AMINO = "ACDEFGHIKLMNPQRSTVWY"
-
-
-def protein_kmers(df: DataFrame, col: str, k: int, keep: list[str]) -> DataFrame:
-    """Every amino-acid k-mer without stop or unknown residue, one row each."""
-    pattern = f"(?=([{AMINO}]{{{k}}}))"
-    return df.select(*keep, F.explode(F.regexp_extract_all(F.col(col), F.lit(pattern), 1)).alias("kmer"))
 
 
 def reference_index(reference: DataFrame, k: int = K) -> DataFrame:
     """Distinct ``(kmer, taxid)`` of reference proteins ``(protein, taxid)``."""
-    return protein_kmers(reference, "protein", k, ["taxid"]).distinct()
+    return peptide_kmers(reference, "protein", k, ["taxid"]).select("kmer", "taxid").distinct()
 
 
 def classify(seqs: DataFrame, index: DataFrame, lineages: DataFrame, k: int = K) -> DataFrame:
@@ -38,9 +32,11 @@ def classify(seqs: DataFrame, index: DataFrame, lineages: DataFrame, k: int = K)
     Output: ``sample, seq_kind, status, seq_id, taxid, score`` (score = shared k-mers of the winners).
     """
     keys = ["sample", "seq_kind", "seq_id"]
-    frames = seqs.select(*keys, F.explode(six_frame_translations(F.col("dna"))).alias("aa"))
-    kmers = protein_kmers(frames, "aa", k, keys).distinct()
-    shared = kmers.join(index, "kmer").groupBy(*keys, "taxid").agg(F.count(F.lit(1)).alias("score"))
+    frames = seqs.select(*keys, F.concat_ws("*", six_frame_translations(F.col("dna"))).alias("aa"))
+    kmers = peptide_kmers(frames, "aa", k, keys).drop("pos")
+    # k-mers that a sequence repeats count once; few are left to compare after the join
+    found = kmers.join(index, "kmer").select(*keys, "taxid", "kmer").distinct()
+    shared = found.groupBy(*keys, "taxid").agg(F.count(F.lit(1)).alias("score"))
     best = shared.withColumn("_top", F.max("score").over(Window.partitionBy(*keys))).where(F.col("score") == F.col("_top"))
     with_lineage = best.join(lineages.select("taxid", "lineage").where(F.col("lineage").isNotNull()), "taxid")
     # The LCA without gathering the tied lineages: at each depth, count the tied lineages reaching it and
