@@ -97,11 +97,11 @@ def _select_group(pdf: pd.DataFrame) -> pd.DataFrame:
         lengths[c] = int(ln)
         markers[c] = list(ms) if ms is not None else []
     rows = greedy_select(members, lengths, markers)
-    return pd.DataFrame(
-        {"sample": [sample] * len(rows), "bin": [r[0] for r in rows], "contig": [r[1] for r in rows],
-         "score": [float(r[2]) for r in rows]},
-        columns=["sample", "bin", "contig", "score"],
-    )
+    # a group without a selected bin has no rows to tell the columns' types by
+    return pd.DataFrame({
+        "sample": pd.Series([sample] * len(rows), dtype=object), "bin": pd.Series([r[0] for r in rows], dtype=object),
+        "contig": pd.Series([r[1] for r in rows], dtype=object), "score": pd.Series([r[2] for r in rows], dtype=float),
+    })
 
 
 def consolidate_bins(membership: DataFrame, genes: DataFrame, contigs: DataFrame) -> DataFrame:
