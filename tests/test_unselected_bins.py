@@ -27,3 +27,7 @@ def cohort(spark, tmp_path_factory):
 def test_consolidate_bins(spark, cohort):
     rows = bins.consolidate_bins(spark, cohort).collect()
     assert [(r.sample, r.bin, r.contig, round(r.score, 6)) for r in rows] == [("s1", "metabat_bin_1", "k1_1", 0.019608)]
+
+
+def test_bin_marker_quality(spark, cohort):
+    assert [(r.sample, r.bin) for r in bins.bin_marker_quality(spark, cohort).collect()] == [("s1", "metabat_bin_1")]
