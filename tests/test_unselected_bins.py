@@ -31,3 +31,7 @@ def test_consolidate_bins(spark, cohort):
 
 def test_bin_marker_quality(spark, cohort):
     assert [(r.sample, r.bin) for r in bins.bin_marker_quality(spark, cohort).collect()] == [("s1", "metabat_bin_1")]
+
+
+def test_bin_relative_abundance(spark, cohort):
+    assert [(r.sample, r.bin) for r in bins.bin_relative_abundance(spark, cohort).collect()] == [("s1", "metabat_bin_1")]
