@@ -35,3 +35,7 @@ def test_bin_marker_quality(spark, cohort):
 
 def test_bin_relative_abundance(spark, cohort):
     assert [(r.sample, r.bin) for r in bins.bin_relative_abundance(spark, cohort).collect()] == [("s1", "metabat_bin_1")]
+
+
+def test_dereplicate_mags(spark, cohort):
+    assert [(r.sample, r.bin) for r in bins.dereplicate_mags(spark, cohort).collect()] == [("s1", "metabat_bin_1")]
