@@ -39,3 +39,7 @@ def test_bin_relative_abundance(spark, cohort):
 
 def test_dereplicate_mags(spark, cohort):
     assert [(r.sample, r.bin) for r in bins.dereplicate_mags(spark, cohort).collect()] == [("s1", "metabat_bin_1")]
+
+
+def test_mag_resistance_profile(spark, cohort):
+    assert [(r.sample, r.bin) for r in bins.mag_resistance_profile(spark, cohort).collect()] == [("s1", "metabat_bin_1")]
