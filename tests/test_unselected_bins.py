@@ -43,3 +43,7 @@ def test_dereplicate_mags(spark, cohort):
 
 def test_mag_resistance_profile(spark, cohort):
     assert [(r.sample, r.bin) for r in bins.mag_resistance_profile(spark, cohort).collect()] == [("s1", "metabat_bin_1")]
+
+
+def test_mag_sequences_export(spark, cohort):
+    assert [(r.sample, r.bin, r.contig) for r in bins.mag_sequences_export(spark, cohort).collect()] == [("s1", "metabat_bin_1", "k1_1")]
