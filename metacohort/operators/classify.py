@@ -2,7 +2,8 @@
 
 Sequences are translated in six frames; their amino-acid k-mers (stops and
 unknown residues excluded), packed into numbers, are equi-joined with those of
-reference proteins labelled with taxids.  For each sequence the taxa sharing the most
+reference proteins labelled with taxids; a filter drops most others before they
+are shuffled.  For each sequence the taxa sharing the most
 distinct k-mers win, and the call is their lowest common ancestor: the
 deepest node on which all their root-to-node lineages agree, found by
 aggregation, so a k-mer shared by many taxa never gathers them in one row.  Sequences with
@@ -14,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metacohort.functions.filters import number_filter
 from metacohort.functions.peptides import peptide_kmers
 from metacohort.functions.seq import six_frame_translations
+from metacohort.sources.scratch import materialize
 
 K = 12
 
@@ -33,12 +36,15 @@ def classify(seqs: DataFrame, index: DataFrame, lineages: DataFrame, k: int = K)
     """
     keys = ["sample", "seq_kind", "seq_id"]
     frames = seqs.select(*keys, F.concat_ws("*", six_frame_translations(F.col("dna"))).alias("aa"))
-    kmers = peptide_kmers(frames, "aa", k, keys).drop("pos")
+    index = materialize(index, "taxon_kmers")
+    kmers = peptide_kmers(frames, "aa", k, keys, number_filter(index, "kmer")).drop("pos")
     # k-mers that a sequence repeats count once; few are left to compare after the join
-    found = kmers.join(index, "kmer").select(*keys, "taxid", "kmer").distinct()
+    # k-mers take many times the room of the proteins that Spark knows the size of, so they are never broadcast
+    found = kmers.join(index.hint("merge"), "kmer").select(*keys, "taxid", "kmer").distinct()
     shared = found.groupBy(*keys, "taxid").agg(F.count(F.lit(1)).alias("score"))
     best = shared.withColumn("_top", F.max("score").over(Window.partitionBy(*keys))).where(F.col("score") == F.col("_top"))
     with_lineage = best.join(lineages.select("taxid", "lineage").where(F.col("lineage").isNotNull()), "taxid")
+    with_lineage = materialize(with_lineage, "best_taxa")
     # The LCA without gathering the tied lineages: at each depth, count the tied lineages reaching it and
     # check they agree on the node there; agreement runs from the root down, so the deepest such depth is the LCA.
     tied = with_lineage.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max("score").alias("score"))
