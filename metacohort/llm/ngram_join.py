@@ -10,7 +10,8 @@ multiplied in blocks of documents that are worth comparing:
 2. Documents that share such an n-gram and are of similar size are held
    together by bit vectors of every n-gram's parity: these differ in no more
    bits than the sets do in n-grams, so what differs too much is parted without
-   touching the sets.
+   touching the sets.  Larger sets have longer vectors, as short ones would be
+   full and tell nothing.
 3. What is left falls into small clusters.  Blocks of a cluster's rows of the
    matrix are multiplied, which counts the n-grams that each pair shares; pairs
    with fewer than their sizes ask for are discarded, the rest are links.
@@ -22,7 +23,7 @@ never all pairs, and documents with equal sets are compared once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,12 +31,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metacohort.functions.components import connected
+from metacohort.functions.filters import number_filter
 from metacohort.llm.pieces import in_groups
 from metacohort.llm.text import read_table
 from metacohort.llm.word_hashes import mix, words
 from metacohort.sources.scratch import materialize
 
-BITS = 1024
+BITS = 1024  # of a small set's parity
+MOST_BITS = 8192
+FEW = 64  # holders of an n-gram that are compared without regard to size
 SIDE = 8000  # documents of a large group whose bits are compared with as many others in one task
 BLOCK = 2000  # documents of a large cluster that are multiplied with as many others in one task
 BLOCK_GRAMS = 4_000_000  # n-grams that these documents have together
@@ -68,7 +72,10 @@ def ngrams(texts: list[str], n: int) -> list[np.ndarray]:
 
 
 def parity(grams: np.ndarray, bits: int = BITS) -> np.ndarray:
-    """One bit per hash class: set if an odd number of ``grams`` falls there."""
+    """One bit per hash class: set if an odd number of ``grams`` falls there.
+
+    The two halves of a vector differ where one of half the length is set.
+    """
     odd = np.bincount((grams >> np.uint64(20)).astype(np.int64) & (bits - 1), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
@@ -87,11 +94,41 @@ class Similarity:
         """Whether sets of sizes ``a`` and ``b`` can be similar if they differ in ``differ`` n-grams at least."""
         return (100 + self.percent) * differ <= (100 - self.percent) * (a + b)
 
+    def bits(self, n: int) -> int:
+        """Length of the parity of ``n`` n-grams: sets of this size that aren't similar mostly differ in more bits than ``may`` allows."""
+        allowed = 2 * n * (100 - self.percent) / (100 + self.percent)
+        return min(MOST_BITS, max(BITS, 1 << int(allowed / 0.4).bit_length()))
+
     def enough(self, shared, a, b):
         """Whether sets of sizes ``a`` and ``b`` that share so many n-grams are similar."""
         return (100 + self.percent) * shared >= self.percent * (a + b)
 
 
+class Parities:
+    """Parity vectors of different lengths; two are compared at the length of the shorter one."""
+
+    def __init__(self, vectors: list[bytes]):
+        self.length = np.array([len(v) // 8 for v in vectors])
+        self.folded: dict[int, np.ndarray] = {}
+        length, rows = int(self.length.max()), None
+        while length >= self.length.min():
+            rows = np.zeros((len(vectors), length), np.uint64) if rows is None else rows[:, :length] ^ rows[:, length:]
+            own = np.flatnonzero(self.length == length)
+            rows[own] = np.frombuffer(b"".join([vectors[i] for i in own]), np.uint64).reshape(len(own), length)
+            self.folded[length] = rows
+            length //= 2
+
+    def differ(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """In how many bits the vectors ``i`` differ from the vectors ``j``."""
+        shorter = np.minimum(self.length[i], self.length[j])
+        out = np.zeros(len(shorter), np.int64)
+        for length, rows in self.folded.items():
+            at = np.flatnonzero(shorter == length)
+            if len(at):
+                out[at] = np.bitwise_count(rows[i[at]] ^ rows[j[at]]).sum(axis=1, dtype=np.int64)
+        return out
+
+
 def overlaps(sets: list[np.ndarray], left: int, panel: int = 1024) -> np.ndarray:
     """How many n-grams the first ``left`` sets share with each of the others, or all with all if these are all.
 
@@ -151,15 +188,15 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def connecting_links(size: np.ndarray, bits: np.ndarray, near: Similarity) -> list[tuple[int, int]]:
-    """Links that connect all rows that may be similar by their ``bits``; rows come in ascending ``size``."""
+def connecting_links(size: np.ndarray, bits: Parities, near: Similarity, start: int = 0) -> list[tuple[int, int]]:
+    """Links that connect all rows that may be similar by their ``bits``, from ``start`` on; rows come in ascending ``size``."""
     label, links = np.arange(len(size)), []
     low = np.searchsorted(size, -(-size * near.percent // 100))
     for i in range(1, len(size)):
         at = np.arange(low[i], i)
         at = at[label[at] != label[i]]
         if len(at):
-            at = at[near.may(size[at], size[i], np.bitwise_count(bits[at] ^ bits[i]).sum(axis=1, dtype=np.int64))]
+            at = at[near.may(size[at], size[i], bits.differ(start + at, np.full(len(at), start + i)))]
         while len(at):
             links.append((i, int(at[0])))
             label[label == label[at[0]]] = label[i]
@@ -202,7 +239,7 @@ def _firsts(docs: DataFrame, n: int, near: Similarity, common: np.ndarray) -> Da
                 for s in ngrams(texts, n):
                     late = last[np.searchsorted(last, s)] == s
                     keys.append(np.concatenate([s[~late], s[late]])[: near.first(len(s)) if len(s) else 0].view(np.int64))
-                    bits.append(parity(s).tobytes())
+                    bits.append(parity(s, near.bits(len(s))).tobytes())
                 here = slice(done, done + len(texts))
                 yield f[["doc_id", "text_hash"]].iloc[here].assign(keys=keys, bits=bits)
                 done += len(texts)
@@ -215,7 +252,7 @@ def _possible_links(blocks: DataFrame, near: Similarity) -> DataFrame:
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         ids, size = rows["node"].to_numpy(), rows["n"].to_numpy()
-        bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
+        bits = Parities(rows["bits"].tolist())
         block = rows["block"].to_numpy()
         start = np.flatnonzero(np.diff(block, prepend=block[0] - 1))
         length = np.diff(np.append(start, len(block)))
@@ -223,10 +260,10 @@ def _possible_links(blocks: DataFrame, near: Similarity) -> DataFrame:
         small = np.repeat(length <= 8, length)
         for lag in range(1, 8):
             i = np.flatnonzero((block[lag:] == block[:-lag]) & small[lag:])
-            i = i[near.may(size[i], size[i + lag], np.bitwise_count(bits[i] ^ bits[i + lag]).sum(axis=1, dtype=np.int64))]
+            i = i[near.may(size[i], size[i + lag], np.maximum(bits.differ(i, i + lag), size[i + lag] - size[i]))]
             links.append(np.stack([ids[i], ids[i + lag]], axis=1))
         for a, m in zip(start[length > 8], length[length > 8]):
-            found = connecting_links(size[a : a + m], bits[a : a + m], near)
+            found = connecting_links(size[a : a + m], bits, near, a)
             links.append(ids[a + np.array(found, np.int64).reshape(-1, 2)])
         return pd.DataFrame(np.concatenate(links), columns=["u", "v"]).drop_duplicates()
 
@@ -261,6 +298,13 @@ def _sure_links(members: DataFrame, n: int, near: Similarity) -> DataFrame:
     return members.groupBy("component", "left", "right").applyInPandas(compare, "u long, v long")
 
 
+def _in_series(test: Callable[[np.ndarray], np.ndarray]) -> Callable[[pd.Series], pd.Series]:
+    def tested(numbers: pd.Series) -> pd.Series:
+        return pd.Series(test(numbers.to_numpy()))
+
+    return tested
+
+
 def _paired_parts(parts: Column, node: Column) -> Column:
     """A row's ``part`` of so many, once for each part that it is compared with: structs of part, left and right."""
     part = F.pmod(F.xxhash64(node), parts)
@@ -291,18 +335,23 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     keyed = materialize(keyed, "first_ngrams")
     keys = keyed.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    # similar sets have sizes in the same band or in neighbouring ones
+    # similar sets have sizes in the same band or in neighbouring ones; a few holders are one block whatever their sizes
     band = F.floor(F.log(F.col("n")) / float(np.log(100 / percent) + 0.01))
+    bands = F.when(F.col("holders") > FEW, F.array(band, band + 1)).otherwise(F.array(F.lit(-1).cast("long")))
     pairs = _paired_parts(F.ceil(F.col("holders") / SIDE), F.col("node"))
     blocks = keys.join(shared, "key").join(keyed.select("node", "n", "bits"), "node")
-    blocks = blocks.select("node", "n", "bits", "key", band.alias("band"), F.explode(pairs).alias("p"))
-    block = lambda b: F.xxhash64("key", b, "p.left", "p.right")
-    blocks = blocks.select("node", "n", "bits", F.explode(F.array(block(F.col("band")), block(F.col("band") + 1))).alias("block"))
+    blocks = blocks.select("node", "n", "bits", "key", bands.alias("bands"), F.explode(pairs).alias("p"))
+    block = F.transform("bands", lambda b: F.xxhash64("key", b, "p.left", "p.right"))
+    blocks = blocks.select("node", "n", "bits", F.explode(block).alias("block"))
     clusters = materialize(connected(_possible_links(blocks, near)), "possible_groups")
     sized = clusters.join(first.select("node", "n", *text_key), "node")
     parts = sized.groupBy("component").agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n") / BLOCK_GRAMS)).alias("parts"))
     placed = sized.join(parts, "component").select("node", *text_key, "component", F.inline(_paired_parts(F.col("parts"), F.col("node"))))
-    groups = connected(_sure_links(docs.join(materialize(placed, "blocks"), text_key), n, near))
+    placed = materialize(placed, "blocks")
+    # most texts are in no cluster and are spared the shuffle
+    number = F.col("text_hash").bitwiseAND((1 << 63) - 1)
+    may_be_placed = F.pandas_udf(_in_series(number_filter(placed.select(number.alias("number")), "number")), "boolean")
+    groups = connected(_sure_links(docs.where(may_be_placed(number)).join(placed, text_key), n, near))
     names = groups.join(first.select("node", "doc_id"), "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = first.join(groups.join(names, "component"), "node", "left").select("a", "b", "n", F.coalesce("component_id", "doc_id").alias("component_id"))
     known = sets.select("doc_id", "a", "b", "n").distinct().join(named, ["a", "b", "n"], "left")
