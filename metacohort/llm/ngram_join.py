@@ -331,7 +331,7 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     first = materialize(first.select("a", "b", "n", "first.*", F.monotonically_increasing_id().alias("node")), "distinct_sets")
     grams = np.array([r.gram for r in common.collect()], np.int64).view(np.uint64)
     text_key = ["doc_id", "text_hash"]
-    keyed = _firsts(docs, n, near, grams).join(first.select(*text_key, "node", "n"), text_key).drop(*text_key).dropDuplicates(["node"])
+    keyed = _firsts(docs, n, near, grams).join(first.select(*text_key, "node", "n"), text_key).dropDuplicates(text_key).drop(*text_key)
     keyed = materialize(keyed, "first_ngrams")
     keys = keyed.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
