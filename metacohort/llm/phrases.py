@@ -2,13 +2,16 @@
 
 A phrase can only be frequent if its parts are.  So phrases grow word by word:
 
-1. The frequent phrases of one length form double-array tries of bounded size.  A
-   bounded number of them is broadcast for each reading of the texts.
-2. Every task walks all positions of its texts through a trie at once, level by
-   level, counts the phrases it arrives at and lists those that one more word
-   makes of them.
-3. The counts of all tasks are summed.  Longer phrases seen often enough, whose
-   last words are frequent as well, are the next length's candidates.
+1. The frequent phrases of one length are dealt by their ids among double-array
+   tries of bounded size, and a bounded number of these is broadcast.
+2. Every task looks each place of its texts up in the one trie that would hold the
+   phrase there.  It lists the phrases of one more word whose first and last words
+   are both frequent, or belong to a trie that wasn't sent.
+3. The counts of all tasks are summed.  Phrases seen often enough are the next
+   length's.
+
+So the texts are read once for each length, and a place costs the same however many
+phrases there are.
 """
 
 from __future__ import annotations
@@ -19,7 +22,6 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -32,7 +34,7 @@ from metacohort.sources.scratch import materialize
 
 #: Phrases in one trie, at most; each takes some 40 bytes, and ten times as much while the trie is built.
 TRIE_SIZE = 150_000
-#: Tries that a task holds at once; beyond them, the texts are read again.
+#: Tries that a task holds; phrases of further ones count as frequent until the counts are summed.
 TRIES = 24
 #: Longer phrases that a task gathers before it counts them and sends them on.
 GATHERED = 2_000_000
@@ -72,72 +74,74 @@ def _joined(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
     return mix(head * np.uint64(3) + mix(tail))
 
 
+def _counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of every id and how often it occurs there; now and then an id comes in several parts.
+
+    Sorting numbers is much faster than sorting their places, so each place stands in the low bits of its id.
+    """
+    low = np.uint64((1 << len(ids).bit_length()) - 1)
+    order = (np.sort(ids & ~low | np.arange(len(ids), dtype=np.uint64)) & low).astype(np.int64)
+    ids = ids[order]
+    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])[: len(ids)])
+    return order[first], np.diff(first, append=len(ids))
+
+
 def _word_counts(docs: DataFrame) -> DataFrame:
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for w, langs in _grouped(f):
-                ids, at, n = np.unique(w.ids, return_index=True, return_counts=True)
+                at, n = _counted(w.ids)
                 found = [w.data[a:b].decode("utf-8", "surrogatepass") for a, b in zip(w.start[at].tolist(), w.end[at].tolist())]
                 if found:
-                    yield pd.DataFrame({"lang": np.array(langs, object)[w.text[at]], "phrase": found, "id": ids.view(np.int64), "n": n})
+                    yield pd.DataFrame({"lang": np.array(langs, object)[w.text[at]], "phrase": found, "id": w.ids[at].view(np.int64), "n": n})
 
     counted = docs.mapInPandas(batches, "lang string, phrase string, id long, n long")
     return counted.groupBy("lang", "phrase", "id").agg(F.sum("n").alias("n"))
 
 
-def _walk(docs: DataFrame, sent: list[Broadcast], longer: bool) -> DataFrame:
-    """Count the phrases of some tries (``head``: their id, ``tail``: null) and, if asked, those a word ``longer`` (``head``, ``tail``: ids)."""
+def _trie(phrases: DataFrame, length: int) -> Trie:
+    return Trie(phrases.select(*[F.col("words")[k] for k in range(length)]).toPandas().to_numpy(np.int64).view(np.uint64))
+
+
+def _longer_phrases(docs: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
+    """Count what one more word makes of ``phrases`` of ``length`` words: ``head`` and ``tail`` (ids of all words but the last or first), ``n``.
 
-    def grown(parts: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    All phrases with both parts in ``phrases`` are there, and some others if these need more than ``TRIES`` tries.
+    """
+    tries = max(1, -(-phrases.count() // TRIE_SIZE))
+    parts = [phrases.where(F.pmod("id", F.lit(tries)) == k) for k in range(min(tries, TRIES))]
+    sent = [docs.sparkSession.sparkContext.broadcast(_trie(part, length)) for part in parts]
+
+    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
         head, tail = (np.concatenate(x) for x in zip(*parts))
-        _, at, n = np.unique(_joined(head, tail), return_index=True, return_counts=True)
-        return pd.DataFrame({"head": head[at].view(np.int64), "tail": pd.array(tail[at].view(np.int64), "Int64"), "n": n})
+        at, n = _counted(_joined(head, tail))
+        return pd.DataFrame({"head": head[at].view(np.int64), "tail": tail[at].view(np.int64), "n": n})
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tries = [(*s.value, np.zeros(len(s.value[1]), np.int64)) for s in sent]
+        held = [s.value for s in sent]
         parts, waiting = [], 0
         for f in frames:
             for w, _ in _grouped(f):
                 name = w.ids
-                for _ in range(tries[0][0].length - 1 if longer else 0):
+                for _ in range(length - 1):
                     name = _joined(name[:-1], name[1:])
-                for trie, _, counts in tries:
-                    at, phrase = trie.find(w.ids, w.piece)
-                    counts += np.bincount(phrase, minlength=len(counts))
-                    if longer:
-                        at = at[at + trie.length < len(w.ids)]
-                        at = at[w.piece[at] == w.piece[at + trie.length]]
-                        parts.append((name[at], name[at + 1]))
-                        waiting += len(at)
+                of_trie = name.view(np.int64) % tries
+                frequent = of_trie >= len(held)
+                for k, trie in enumerate(held):
+                    frequent[trie.find(w.ids, w.piece, np.flatnonzero(of_trie == k))[0]] = True
+                at = np.flatnonzero(frequent[:-1] & frequent[1:])
+                at = at[w.piece[at] == w.piece[at + length]]
+                parts.append((name[at], name[at + 1]))
+                waiting += len(at)
                 if waiting >= GATHERED:
-                    yield grown(parts)
+                    yield summed(parts)
                     parts, waiting = [], 0
         if waiting:
-            yield grown(parts)
-        for _, ids, counts in tries:
-            seen = np.flatnonzero(counts)
-            yield pd.DataFrame({"head": ids[seen], "tail": pd.array([None] * len(seen), "Int64"), "n": counts[seen]})
+            yield summed(parts)
 
     return docs.mapInPandas(batches, "head long, tail long, n long").groupBy("head", "tail").agg(F.sum("n").alias("n"))
 
 
-def _trie(phrases: DataFrame, length: int) -> tuple[Trie, np.ndarray]:
-    """The trie of ``phrases`` and the id of each."""
-    rows = phrases.select("id", *[F.col("words")[k] for k in range(length)]).toPandas().to_numpy(np.int64)
-    return Trie(rows[:, 1:].view(np.uint64)), rows[:, 0].copy()
-
-
-def _count_and_grow(docs: DataFrame, phrases: DataFrame, length: int, min_count: int, longer: bool) -> DataFrame:
-    """``_walk`` with all ``phrases``; longer ones only from ``min_count`` on."""
-    tries, found = max(1, -(-phrases.count() // TRIE_SIZE)), []
-    for k in range(0, tries, TRIES):
-        parts = [phrases.where(F.pmod("id", F.lit(tries)) == j) for j in range(k, min(k + TRIES, tries))]
-        sent = [docs.sparkSession.sparkContext.broadcast(_trie(part, length)) for part in parts]
-        walked = _walk(docs, sent, longer)
-        found.append(materialize(walked.where((F.col("n") >= min_count) | F.col("tail").isNull()), "phrases"))
-    return reduce(DataFrame.unionByName, found)
-
-
 def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``max_words`` words with at least ``min_count`` occurrences, and the words of each language.
 
@@ -154,18 +158,16 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -
     none = F.array().cast("array<long>")
     level = words.where(F.col("n") >= min_count).withColumns({"words": F.array("id"), "heads": none, "tails": none})
     levels = [level]
-    for length in range(1, max_words + 1):
-        found = _count_and_grow(docs, level, length, min_count, length < max_words)
-        if length > 1:
-            counts = found.where("tail IS NULL").groupBy(F.col("head").alias("id")).agg(F.sum("n").alias("n"))
-            levels.append(materialize(level.drop("n").join(counts, "id"), "counted_phrases"))
+    for length in range(1, max_words):
+        found = _longer_phrases(docs, level, length).where(F.col("n") >= min_count)
         head = level.select("lang", F.col("id").alias("head"), F.col("phrase").alias("first"), F.col("words").alias("before"), "heads")
         tail = level.select(F.col("id").alias("tail"), F.substring_index("phrase", " ", -1).alias("last"), F.element_at("words", -1).alias("word"), "tails")
-        level = found.where("tail IS NOT NULL").join(head, "head").join(tail, "tail").select(
+        level = found.join(head, "head").join(tail, "tail").select(
             "lang", F.concat_ws(" ", "first", "last").alias("phrase"), joined("head", "tail").alias("id"), "n", F.array_append("before", F.col("word")).alias("words"),
             F.array_append("heads", F.col("head")).alias("heads"), F.array_prepend("tails", F.col("tail")).alias("tails"),
         )
-        level = materialize(level, "phrase_candidates")
+        level = materialize(level, "frequent_phrases")
+        levels.append(level)
     return reduce(DataFrame.unionByName, levels), words
 
 

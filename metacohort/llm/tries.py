@@ -69,18 +69,16 @@ class Trie:
     def _slot(self, base: np.ndarray, code: np.ndarray) -> np.ndarray:
         return (base + code * _SPREAD) & self.mask
 
-    def find(self, text: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where phrases start in ``text`` (symbols) within one ``piece``, and which phrases."""
-        code = np.searchsorted(self.symbols, text)
-        code[code == len(self.symbols)] = 0
-        known = self.symbols[code] == text if len(self.symbols) else np.zeros(len(text), bool)
-        at = np.arange(max(0, len(text) - self.length + 1))
-        at = at[piece[at] == piece[at + self.length - 1]]
+    def find(self, text: np.ndarray, piece: np.ndarray, at: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Where phrases start in ``text`` (symbols) within one ``piece``, and which phrases; only places ``at`` are tried, if given."""
+        at = np.arange(max(0, len(text) - self.length + 1)) if at is None else at
+        at = at[piece[at] == piece[at + self.length - 1]] if len(self.symbols) else at[:0]
         state = np.zeros(len(at), np.int64)
         for k in range(self.length):
-            on = known[at + k]
-            at, state = at[on], state[on]
-            symbol = code[at + k]
+            symbol = np.searchsorted(self.symbols, text[at + k])
+            symbol[symbol == len(self.symbols)] = 0
+            on = self.symbols[symbol] == text[at + k]
+            at, state, symbol = at[on], state[on], symbol[on]
             base = self.first[state] + (symbol & self.deal[state])
             slot = self._slot(self.base[base].astype(np.int64), symbol)
             on = self.check[slot] == base

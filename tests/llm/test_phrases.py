@@ -56,6 +56,18 @@ def test_several_tries_find_what_one_finds(spark, monkeypatch):
     assert {tuple(r) for r in phrases.collocations(docs).collect()} == expected(rows, 3, 10, 2000)
 
 
+def test_texts_are_read_once_for_each_length_however_many_tries_there_are(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(d, "en", " ".join(rng.choices("abcdefgh", k=30)), 1, 1) for d in range(60)]
+    docs, readings = spark.createDataFrame(rows, SCHEMA), []
+    read = type(docs).mapInPandas
+    monkeypatch.setattr(type(docs), "mapInPandas", lambda *a, **k: readings.append(1) or read(*a, **k))
+    monkeypatch.setattr(phrases, "TRIE_SIZE", 10)
+    monkeypatch.setattr(phrases, "TRIES", 2)
+    assert {tuple(r) for r in phrases.collocations(docs).collect()} == expected(rows, 3, 10, 2000)
+    assert len(readings) == 3
+
+
 def test_an_empty_table_has_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
