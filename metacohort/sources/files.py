@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metacohort.operators.reads import invalid_pairs, pair_is_valid
+from metacohort.sources.scratch import materialize
 from metacohort.sources.tables import HIT_FIELDS
 
 
@@ -73,7 +74,7 @@ def normalize_path(path: Column) -> Column:
 
 def parent_dir(path: Column) -> Column:
     """The folder part of a path."""
-    return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
 
 
 def _match_files(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -82,20 +83,25 @@ def _match_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return keyed.join(files.withColumnRenamed("file", "_key"), "_key").drop("_key")
 
 
+def _lines_and_splits(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Lines of text files, and for every split of a file its number of lines (``size``) and of those before it (``before``)."""
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"), "value"
+    )
+    splits = lines.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("size"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return lines, splits.select("*", normalize_path(F.col("_path")).alias("file"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+
+
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """``lines`` with what ``splits`` tell of theirs, and ``line_no`` from ``before`` on; lines aren't shuffled for it, as splits are few."""
+    found = lines.join(F.broadcast(splits), ["_path", "_block"])
+    return found.withColumn("line_no", F.col("before") + F.col("_id") - F.col("_first")).drop("_path", "_block", "_id", "_first", "size", "before")
+
+
 def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Lines of text files as ``(file, line_no, value)`` with 0-based line numbers inside each file."""
-    raw = spark.read.text(paths).select(
-        normalize_path(F.col("_metadata.file_path")).alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("_id"),
-        "value",
-    )
-    splits = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return raw.join(offsets.select("file", "block", "_offset", "_first"), ["file", "block"]).select(
-        "file", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"), "value"
-    )
+    return _numbered(*_lines_and_splits(spark, paths)).select("file", "line_no", "value")
 
 
 @dataclass
@@ -108,14 +114,14 @@ class Loaded:
 
 def _fastq_records(lines: DataFrame) -> DataFrame:
     rec = lines.select(
-        "file", F.floor(F.col("line_no") / 4).alias("record"), (F.col("line_no") % 4).alias("field"),
+        "sample", "mate", "file", F.floor(F.col("line_no") / 4).alias("record"), (F.col("line_no") % 4).alias("field"),
         F.regexp_replace("value", r"\r$", "").alias("value"),
     )
-    per = rec.groupBy("file", "record").agg(
+    per = rec.groupBy("sample", "mate", "file", "record").agg(
         *[F.max(F.when(F.col("field") == i, F.col("value"))).alias(n) for i, n in enumerate(["head", "seq", "plus", "qual"])]
     )
     read_id = F.regexp_replace(F.regexp_extract("head", r"^@(\S+)", 1), r"/[12]$", "")
-    return per.select("file", "record", read_id.alias("read_id"), "head", "seq", "plus", "qual")
+    return per.select("sample", "mate", read_id.alias("read_id"), "head", "seq", "plus", "qual")
 
 
 def read_fastq_pairs(spark: SparkSession, sheet: DataFrame) -> Loaded:
@@ -131,15 +137,19 @@ def read_fastq_pairs(spark: SparkSession, sheet: DataFrame) -> Loaded:
 
 
 def read_fastq_mates(spark: SparkSession, mates: DataFrame) -> Loaded:
-    """:func:`read_fastq_pairs` for files listed one by one (``sample``, ``mate``: 1 or 2, ``path``)."""
+    """:func:`read_fastq_pairs` for files listed one by one (``sample``, ``mate``: 1 or 2, ``path``).
+
+    Records are kept with the job's state, so that nothing later reads the files again.
+    """
     files, paths = listed_files(mates, "sample", "mate")
-    records = _match_files(_fastq_records(numbered_lines(spark, paths)), files)
+    lines, splits = _lines_and_splits(spark, paths)
+    records = materialize(_fastq_records(_numbered(lines, _match_files(splits, files))), "fastq_records")
     well_formed = (
         F.col("head").startswith("@") & F.col("plus").startswith("+") & F.col("seq").isNotNull()
         & F.col("qual").isNotNull() & (F.col("read_id") != "")
     )
     bad_records = records.where(~F.coalesce(well_formed, F.lit(False))).select(
-        "sample", "read_id", F.lit("malformed FASTQ record").alias("reason"), "file", "record"
+        "sample", "read_id", F.lit("malformed FASTQ record").alias("reason")
     )
     good = records.where(well_formed)
     m1 = good.where(F.col("mate") == 1).select("sample", "read_id", F.col("seq").alias("seq1"), F.col("qual").alias("qual1"))
@@ -150,7 +160,7 @@ def read_fastq_mates(spark: SparkSession, mates: DataFrame) -> Loaded:
     )
     complete = pairs.where(F.col("seq1").isNotNull() & F.col("seq2").isNotNull())
     invalid = invalid_pairs(complete).select("sample", "read_id", "reason")
-    quarantine = bad_records.select("sample", "read_id", "reason").unionByName(unpaired).unionByName(invalid)
+    quarantine = bad_records.unionByName(unpaired).unionByName(invalid)
     return Loaded(complete.where(pair_is_valid()).dropDuplicates(["sample", "read_id"]), quarantine)
 
 
@@ -195,23 +205,26 @@ def read_hits(spark: SparkSession, sample_files: DataFrame, ranked: DataFrame |
     The lines of a sample's files are numbered on from file to file, in name
     order.  ``ranked`` (``sample``, ``last_rank``) gives the rank after which a
     sample's numbers go on, for files that follow earlier ones.  Rows whose fields
-    do not parse into the hit schema are quarantined.
+    do not parse into the hit schema are quarantined.  Parsed lines are kept with the job's
+    state, so that nothing later reads the files again.
     """
     files, paths = listed_files(sample_files, "sample")
-    numbered = _match_files(numbered_lines(spark, paths), files)
+    lines, splits = _lines_and_splits(spark, paths)
+    splits = _match_files(splits, files)
     in_order = Window.partitionBy("sample").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = numbered.groupBy("sample", "file").agg((F.max("line_no") + 1).alias("n")).select(
-        "sample", "file", F.coalesce(F.sum("n").over(in_order), F.lit(0)).alias("before")
+    starts = splits.groupBy("sample", "file").agg(F.max(F.col("before") + F.col("size")).alias("n")).select(
+        "sample", "file", F.coalesce(F.sum("n").over(in_order), F.lit(0)).alias("start")
     )
     if ranked is not None:
-        starts = starts.join(ranked, "sample", "left").select("sample", "file", (F.col("before") + F.coalesce("last_rank", F.lit(0))).alias("before"))
-    lines = numbered.join(starts, ["sample", "file"])
+        starts = starts.join(ranked, "sample", "left").select("sample", "file", (F.col("start") + F.coalesce("last_rank", F.lit(0))).alias("start"))
+    lines = _numbered(lines, splits.join(starts, ["sample", "file"]))
     f = F.split(F.regexp_replace("value", r"\r$", ""), "\t")
-    cols = [f[i].try_cast(t).alias(n) if not isinstance(t, T.StringType) else f[i].alias(n) for i, (n, t) in enumerate(HIT_FIELDS)]
-    parsed = lines.select("sample", *cols, (F.col("before") + F.col("line_no") + 1).alias("hit_rank"), F.size(f).alias("_n"), "value")
+    cols = [F.get(f, i).try_cast(t).alias(n) if not isinstance(t, T.StringType) else F.get(f, i).alias(n) for i, (n, t) in enumerate(HIT_FIELDS)]
+    parsed = lines.select("sample", *cols, (F.col("start") + F.col("line_no") + 1).alias("hit_rank"), F.size(f).alias("_n"), "value")
     ok = F.col("_n") == len(HIT_FIELDS)
     for n, _ in HIT_FIELDS:
         ok = ok & F.col(n).isNotNull()
+    parsed = materialize(parsed.withColumn("value", F.when(~ok, F.col("value"))), "parsed_hits")
     rows = parsed.where(ok).select("sample", *[n for n, _ in HIT_FIELDS], "hit_rank")
     bad = parsed.where(~ok).select("sample", "hit_rank", "value", F.lit("fields do not match the hit schema").alias("reason"))
     return Loaded(rows, bad)

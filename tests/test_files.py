@@ -84,6 +84,19 @@ def test_hits_round_trip_over_many_splits(spark, sf_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_loaded_rows_do_not_read_the_files_again(spark):
+    d = _tmp("read-once-")
+    # Made-up reads and hits.
+    for name, text in (("1.fq", "@r1\nACGT\n+\nIIII\n"), ("2.fq", "@r1\nTTTT\n+\nIIII\n"), ("hits.tsv", "q\tt\t90\t9\t0\t0\t1\t9\t1\t9\t0.1\t50\n")):
+        with open(os.path.join(d, name), "w") as f:
+            f.write(text)
+    reads = files.read_fastq_pairs(spark, spark.createDataFrame([("a", f"{d}/1.fq", f"{d}/2.fq")], "sample string, fq1 string, fq2 string"))
+    hits = files.read_hits(spark, spark.createDataFrame([("a", f"{d}/hits.tsv")], "sample string, path string"))
+    for loaded in (reads, hits):
+        assert loaded.rows.count() == 1 and loaded.quarantine.count() == 0
+        assert not [f for df in (loaded.rows, loaded.quarantine) for f in df.inputFiles() if d in f]
+
+
 def test_contigs_fasta_round_trip(spark, sf_dir):
     contigs = load(spark, sf_dir, "contigs")
     out = os.path.join(_tmp("fasta-"), "out")
